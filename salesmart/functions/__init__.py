@@ -20,6 +20,8 @@ from salesmart.functions.calendar import (
     WEEKDAYS,
     calendar_date,
     calendar_month,
+    hour_start,
+    ntz_epoch_micros,
     weekday_name,
     weekday_position,
 )
@@ -41,6 +43,8 @@ __all__ = [
     "WEEKDAYS",
     "calendar_date",
     "calendar_month",
+    "hour_start",
+    "ntz_epoch_micros",
     "weekday_name",
     "weekday_position",
     "in_millions",

@@ -141,7 +141,19 @@ def stage_transactions(
     """Clean raw transactions into staged transactions (one row per survivor)."""
     t = tokenize_transactions(raw, tokens)
     t = dedup_keep_first(t, ["txn_id"], ["line_no"])
-    t = drop_incomplete(t, CRITICAL_COLUMNS)
+    return clean_first_copies(t, rates, comma=comma, default_rate=default_rate)
+
+
+def clean_first_copies(
+    first: DataFrame,
+    rates: DataFrame,
+    *,
+    comma: str = "strip",
+    default_rate: float = 1.0,
+) -> DataFrame:
+    """Cleaning steps after dedup, for tokenized first copies: drop critical
+    NULLs, normalise status, parse time and amount, convert to USD."""
+    t = drop_incomplete(first, CRITICAL_COLUMNS)
     t = with_status(t)
     t = with_parsed_ts(t).where(F.col("ts").isNotNull())
     t = with_parsed_amount(t, comma).where(F.col("amount").isNotNull())

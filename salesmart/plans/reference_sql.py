@@ -121,3 +121,14 @@ STAGED_PRODUCTS_SQL = STAGED_CTES + "SELECT * FROM stg_prod"
 REGION_MAP_SQL = STAGED_CTES + "SELECT * FROM region_map"
 FACT_TRANSACTIONS_SQL = STAGED_CTES + "SELECT * FROM fact"
 AGG_DAILY_SQL = STAGED_CTES + "SELECT * FROM agg_daily"
+
+# Query name -> reference SQL, for the queries whose result SQL can state.
+QUERIES: dict[str, str] = {
+    "stage_transactions": STAGED_TRANSACTIONS_SQL,
+    "stage_customers": STAGED_CUSTOMERS_SQL,
+    "stage_products": STAGED_PRODUCTS_SQL,
+    "load_region_map": REGION_MAP_SQL,
+    "build_fact_transactions": FACT_TRANSACTIONS_SQL,
+    "build_agg_daily": AGG_DAILY_SQL,
+    "daily_mart_refresh": AGG_DAILY_SQL,
+}

@@ -67,12 +67,14 @@ class MartLocations:
         return f"{self.root}/incremental"
 
 
-def mart_locations(spark: SparkSession, raw_dir: str) -> MartLocations:
-    """Stable folders for the mart built from ``raw_dir`` under the shared folder.
+def mart_locations(spark: SparkSession, raw_dir: str, job: str = "mart") -> MartLocations:
+    """Stable folders for ``job`` over the mart built from ``raw_dir``, under
+    the shared folder.
 
-    The same raw folder always maps to the same mart folder, so a rerun
-    replaces its earlier outputs instead of adding a copy.
+    The same raw folder and job always map to the same folder, so a rerun
+    replaces its earlier outputs instead of adding a copy, while different
+    jobs never write into each other's folders.
     """
     source = raw_dir.rstrip("/") if "://" in raw_dir else os.path.abspath(raw_dir)
     key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return MartLocations(f"{shared_dir(spark)}/salesmart/mart-{key}")
+    return MartLocations(f"{shared_dir(spark)}/salesmart/mart-{key}/{job}")
