@@ -31,24 +31,30 @@ def category_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def _full_grid(df: DataFrame, row_key: str, col_key: str) -> DataFrame:
-    """Every (row_key, col_key) pair of the distinct values in ``df``.
-
-    The column keys are gathered into one array by a scalar subquery and
-    exploded against the distinct row keys, so the grid needs no cross join.
-    Use the side with few values (regions, categories) as ``col_key``.
+def _complete_matrix(cells: DataFrame, row_key: str, col_key: str, measure: str, zero) -> DataFrame:
+    """Every (row_key, col_key) pair of an aggregated matrix in long form, with
+    ``zero`` for the empty cells.
+
+    Both the grid and the values come from ``cells`` (one row per non-empty
+    cell), so the report rows are aggregated once; the repeated references
+    to ``cells`` reuse its shuffle. The column keys (regions, categories: few
+    values) are gathered into one array by a scalar subquery and exploded
+    against the distinct row keys, so the grid needs no cross join.
     """
-    col_values = df.select(F.array_sort(F.collect_set(col_key))).scalar()
-    return df.select(row_key).distinct().select(row_key, F.explode(col_values).alias(col_key))
+    col_values = cells.select(F.array_sort(F.collect_set(col_key))).scalar()
+    grid = cells.select(row_key).distinct().select(row_key, F.explode(col_values).alias(col_key))
+    return grid.join(cells, [row_key, col_key], "left").select(
+        row_key,
+        col_key,
+        F.coalesce(F.col(measure), F.lit(zero)).alias(measure),
+    )
 
 
 def region_by_source(report: DataFrame) -> DataFrame:
     """USD per (region, marketing source), every pair present, empty cells 0."""
-    sums = report.groupBy("region", "marketing_source").agg(F.sum("amount_usd").alias("total_usd"))
-    grid = _full_grid(report, "marketing_source", "region")
-    return grid.join(sums, ["region", "marketing_source"], "left").select(
-        "region", "marketing_source", F.coalesce(F.col("total_usd"), F.lit(0.0)).alias("total_usd")
-    )
+    cells = report.groupBy("region", "marketing_source").agg(F.sum("amount_usd").alias("total_usd"))
+    full = _complete_matrix(cells, "marketing_source", "region", "total_usd", 0.0)
+    return full.select("region", "marketing_source", "total_usd")
 
 
 def region_totals(report: DataFrame) -> DataFrame:
@@ -79,11 +85,9 @@ def weekday_sales(report: DataFrame) -> DataFrame:
 
 def country_by_category(report: DataFrame) -> DataFrame:
     """Row counts per (country, category), every pair present, empty cells 0."""
-    counts = report.groupBy("country", "category").agg(F.count(F.lit(1)).alias("n"))
-    grid = _full_grid(report, "country", "category")
-    return grid.join(counts, ["country", "category"], "left").select(
-        "country", "category", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
-    )
+    cells = report.groupBy("country", "category").agg(F.count(F.lit(1)).alias("n"))
+    full = _complete_matrix(cells, "country", "category", "n", 0)
+    return full.select("country", "category", F.col("n").cast("long"))
 
 
 def matrix_shape(report: DataFrame) -> DataFrame:

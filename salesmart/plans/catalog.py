@@ -9,6 +9,8 @@ folder per job, replacing what an earlier run wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from salesmart.plans import jobs
 from salesmart.plans.incremental import IncrementalFact
 from salesmart.plans.inputs import MartInputs
 from salesmart.sources import raw as raw_source
-from salesmart.sources.locations import mart_locations
+from salesmart.sources.locations import MartLocations, mart_locations
 from salesmart.sources.outputs import read_outputs, write_csv_table
 from salesmart.streaming import hourly, ingest
 
@@ -39,6 +41,14 @@ def _loc(spark: SparkSession, raw_dir: str, job: str):
     return mart_locations(spark, raw_dir, job)
 
 
+def _fresh_loc(spark: SparkSession, raw_dir: str, job: str):
+    """A new folder per call, for jobs whose state (stream checkpoints, seen
+    ids, commit markers) must describe this run only. Rerunning the same
+    stream or batch sequence against that folder resumes where it stopped."""
+    base = mart_locations(spark, raw_dir, job)
+    return MartLocations(f"{base.root}/run-{uuid.uuid4().hex[:12]}")
+
+
 def _published(spark: SparkSession, raw_dir: str, job: str) -> dict[str, DataFrame]:
     """Stage and publish the mart for ``job``; returns the written outputs."""
     loc = _loc(spark, raw_dir, job)
@@ -129,7 +139,7 @@ def mart_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def incremental_fact_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fact table maintained by merging landed batches by ``txn_id``."""
-    loc = _loc(spark, raw_dir, "incremental_fact_upsert")
+    loc = _fresh_loc(spark, raw_dir, "incremental_fact_upsert")
     return IncrementalFact(spark, raw_dir, loc.incremental).run()
 
 
@@ -138,24 +148,22 @@ def incremental_fact_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def streaming_fact_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fact rows appended by the streaming ingest (all available input)."""
-    loc = _loc(spark, raw_dir, "streaming_fact_ingest")
-    sink = f"{loc.streams}/fact"
-    ingest.run_fact_ingest(spark, raw_dir, sink, f"{loc.streams}/fact_checkpoint")
-    return spark.read.parquet(sink)
+    loc = _fresh_loc(spark, raw_dir, "streaming_fact_ingest")
+    sink = ingest.run_fact_ingest(spark, raw_dir, loc.streams, f"{loc.streams}/checkpoint")
+    return sink.result(spark)
 
 
 def streaming_agg_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """agg_daily maintained from the transaction stream."""
-    loc = _loc(spark, raw_dir, "streaming_agg_daily")
-    target = f"{loc.streams}/agg_daily"
-    ingest.run_agg_daily(spark, raw_dir, target, f"{loc.streams}/agg_checkpoint")
-    return ingest.latest_version(spark, target)
+    loc = _fresh_loc(spark, raw_dir, "streaming_agg_daily")
+    sink = ingest.run_agg_daily(spark, raw_dir, loc.streams, f"{loc.streams}/checkpoint")
+    return sink.result(spark)
 
 
 def streaming_hourly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Hourly windows from the stream with a 48-hour arrival allowance."""
-    loc = _loc(spark, raw_dir, "streaming_hourly_sales")
-    handler = hourly.run_hourly_sales(spark, raw_dir, f"{loc.streams}/hourly", f"{loc.streams}/hourly_checkpoint")
+    loc = _fresh_loc(spark, raw_dir, "streaming_hourly_sales")
+    handler = hourly.run_hourly_sales(spark, raw_dir, loc.streams, f"{loc.streams}/checkpoint")
     return handler.result(spark)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import cleaning, distributions, mart, quality, reports
+from salesmart.operators.util import materialize
 from salesmart.sources import raw as raw_source
 from salesmart.sources.outputs import FACT_SCHEMA, read_csv_table, read_outputs, write_outputs
 from salesmart.sources.staging import read_staging, write_staging
@@ -66,9 +67,17 @@ def publish_mart(spark: SparkSession, staging_dir: str, raw_dir: str, output_dir
     return read_outputs(spark, output_dir)
 
 
-def build_reports(fact: DataFrame, agg_daily: DataFrame) -> dict[str, DataFrame]:
-    """Every report table from the published fact table and daily aggregate."""
+def build_reports(fact: DataFrame, agg_daily: DataFrame, *, share_inputs: bool = True) -> dict[str, DataFrame]:
+    """Every report table from the published fact table and daily aggregate.
+
+    With ``share_inputs`` the report rows and the daily aggregate are written
+    once to the checkpoint folder and every report reads that copy, instead
+    of each report re-reading and re-filtering the published files.
+    """
     report = mart.report_rows(fact)
+    if share_inputs:
+        report = materialize(report)
+        agg_daily = materialize(agg_daily)
     return {
         "category_summary": reports.category_summary(report),
         "region_by_source": reports.region_by_source(report),

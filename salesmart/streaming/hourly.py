@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import hour_start, ntz_epoch_micros
-from salesmart.streaming.ingest import cleaned_stream
+from salesmart.operators import cleaning
+from salesmart.sources import raw as raw_source
+from salesmart.streaming.ingest import FirstCopySink, run_stream
 
 WINDOW_COLUMNS = "window_start timestamp_ntz, n bigint, total_usd double, late_n bigint"
 
@@ -48,11 +50,12 @@ def _windowed(batch: DataFrame, allowance_hours: int) -> DataFrame:
     )
 
 
-class HourlyWindows:
+class HourlyWindows(FirstCopySink):
     """foreachBatch handler keeping open windows and emitting closed ones."""
 
-    def __init__(self, root: str, allowance_hours: int = 48):
-        self.root = root.rstrip("/")
+    def __init__(self, root: str, rates: DataFrame, allowance_hours: int = 48):
+        super().__init__(root)
+        self.rates = rates
         self.allowance = allowance_hours
 
     @property
@@ -79,7 +82,8 @@ class HourlyWindows:
             return empty, None
         return prior.where(F.col("v") == newest).drop("v"), newest
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, firsts: DataFrame, batch_id: int) -> None:
+        batch = cleaning.clean_first_copies(firsts, self.rates).select("ts", "landed_at", "amount_usd")
         spark = batch.sparkSession
         prev, _ = self._previous(spark, batch_id)
         prev = prev.persist()
@@ -108,7 +112,7 @@ class HourlyWindows:
         still_open.write.mode("overwrite").parquet(f"{self.state_root}/v={batch_id}")
         prev.unpersist()
 
-    def flush(self, spark: SparkSession) -> None:
+    def finish(self, spark: SparkSession) -> None:
         """End of a bounded input: emit the windows still open as final."""
         prev, newest = self._previous(spark, 1 << 62)
         if newest is None:
@@ -132,16 +136,10 @@ class HourlyWindows:
 
 
 def run_hourly_sales(
-    spark: SparkSession, raw_dir: str, root: str, checkpoint_dir: str, *, allowance_hours: int = 48, available_now: bool = True
+    spark: SparkSession, raw_dir: str, root: str, checkpoint_dir: str, *, allowance_hours: int = 48, **kw
 ) -> HourlyWindows:
     """Run the hourly stream; with ``available_now`` process all input, then
     emit the remaining open windows."""
-    handler = HourlyWindows(root, allowance_hours)
-    rows = cleaned_stream(spark, raw_dir).select("ts", "landed_at", "amount_usd")
-    writer = rows.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-        handler.flush(spark)
+    handler = HourlyWindows(root, raw_source.read_rates(spark, raw_dir), allowance_hours)
+    run_stream(spark, raw_dir, handler, checkpoint_dir, **kw)
     return handler

@@ -1,26 +1,32 @@
-"""Transactions read as a stream, cleaned, deduplicated keep-first and
+"""Transactions read as a stream, deduplicated keep-first, cleaned and
 enriched, with checkpointed, restartable sinks.
 
-Keep-first across micro-batches is a stateful operator keyed by ``txn_id``:
-its state remembers that an id was seen (rejected first copies included), so
-a copy arriving days later is still dropped, with no lateness cutoff. Within a
-batch the copy with the smallest ``line_no`` wins. State lives in the
-checkpoint's state store, so each batch touches only its own keys.
+Keep-first across micro-batches runs inside the JVM as a streaming
+aggregation keyed by ``txn_id`` in update mode: its state holds, per id, the
+copy with the smallest ``line_no`` (``min_by``) and the largest ``line_no``
+seen. An id therefore stays known forever (rejected first copies included), so
+a copy arriving days later is still dropped, with no lateness cutoff.
+Map-side partial aggregation keeps a hot id to one row per task.
+
+Update mode re-emits an id whenever a later copy touches it. The sink
+therefore keeps a high-water mark: the largest ``line_no`` of all earlier
+batches. Transactions are read in ``line_no`` order, so an id whose first copy
+is above the mark was first seen in this batch, and only those rows go on.
+The mark is stored per batch id and written after the batch's output, so a
+replayed batch sees the same mark and writes the same files.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesmart.operators import cleaning, mart
 from salesmart.sources import raw as raw_source
 
+RAW_TXN_COLUMNS = [c for c, _ in raw_source.RAW_SCHEMAS["transactions"]]
 RAW_TXN_DDL = ", ".join(f"{c} {t}" for c, t in raw_source.RAW_SCHEMAS["transactions"])
 
 
@@ -46,38 +52,51 @@ def raw_transaction_stream(spark: SparkSession, raw_dir: str, files_per_trigger:
     return cleaning.tokenize_transactions(stream)
 
 
-def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-``line_no`` row of an id the first time it is seen."""
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[[pdf["line_no"].idxmin()]]
-        if best is None or row["line_no"].iloc[0] < best["line_no"].iloc[0]:
-            best = row
-    if state.exists:
-        return
-    state.update((True,))
-    if best is not None:
-        yield best
-
-
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Keep-first by ``txn_id`` across the whole stream (NULL ids are one key)."""
-    return stream.groupBy("txn_id").applyInPandasWithState(
-        _keep_first, stream.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+def first_copy_updates(stream: DataFrame) -> DataFrame:
+    """Per ``txn_id`` touched by a batch: its first copy so far and the largest
+    ``line_no`` seen (streaming aggregation, update mode, NULL ids one key)."""
+    return stream.groupBy("txn_id").agg(
+        F.min_by(F.struct(*RAW_TXN_COLUMNS), F.col("line_no")).alias("_first"),
+        F.max("line_no").alias("_last_line"),
     )
 
 
-def cleaned_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged transactions as a stream (keep-first, then the cleaning rules)."""
-    rates = raw_source.read_rates(spark, raw_dir)
-    return cleaning.clean_first_copies(first_copies(raw_transaction_stream(spark, raw_dir)), rates)
+class FirstCopySink:
+    """foreachBatch base: turns the update stream into the rows whose id was
+    first seen in the batch, then hands them to ``process``."""
 
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
 
-def enriched_stream(spark: SparkSession, raw_dir: str, dims: dict[str, DataFrame]) -> DataFrame:
-    """The cleaned stream joined with static dimensions into fact rows."""
-    return mart.build_fact(cleaned_stream(spark, raw_dir), dims["products"], dims["customers"], dims["country_region"])
+    @property
+    def marks(self) -> str:
+        return f"{self.root}/marks"
+
+    def _mark_before(self, spark: SparkSession, batch_id: int):
+        try:
+            marks = spark.read.parquet(self.marks)
+        except Exception:
+            return None
+        return marks.where(F.col("v") < batch_id).select(F.max("mark")).first()[0]
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        prev = self._mark_before(spark, batch_id)
+        firsts = updates.select("_first.*") if prev is None else updates.where(
+            F.col("_first.line_no") > F.lit(prev)
+        ).select("_first.*")
+        self.process(firsts, batch_id)
+        batch_max = updates.select(F.max("_last_line")).first()[0]
+        mark = max(x for x in (prev, batch_max, -1) if x is not None)
+        spark.range(1).select(F.lit(mark).cast("long").alias("mark")).write.mode("overwrite").parquet(
+            f"{self.marks}/v={batch_id}"
+        )
+
+    def process(self, firsts: DataFrame, batch_id: int) -> None:
+        raise NotImplementedError
+
+    def finish(self, spark: SparkSession) -> None:
+        """Called once a bounded input is exhausted."""
 
 
 def static_dimensions(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -88,51 +107,100 @@ def static_dimensions(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]
     }
 
 
-def run_fact_ingest(spark: SparkSession, raw_dir: str, sink_dir: str, checkpoint_dir: str, *, available_now: bool = True):
-    """Append cleaned, enriched fact rows to a Parquet sink.
-
-    The file sink and the checkpoint make the output exactly-once: a restart
-    resumes from the last committed batch without losing or repeating rows.
-    Returns the started query (already finished when ``available_now``).
-    """
-    fact = enriched_stream(spark, raw_dir, static_dimensions(spark, raw_dir))
-    writer = fact.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
+class FactAppender(FirstCopySink):
+    """Cleans and enriches new first copies and writes them as the batch's
+    slice of the fact table (one folder per batch id, replaced on replay)."""
+
+    def __init__(self, root: str, rates: DataFrame, dims: dict[str, DataFrame]):
+        super().__init__(root)
+        self.rates, self.dims = rates, dims
+
+    @property
+    def fact(self) -> str:
+        return f"{self.root}/fact"
+
+    def rows(self, firsts: DataFrame) -> DataFrame:
+        staged = cleaning.clean_first_copies(firsts, self.rates)
+        return mart.build_fact(staged, self.dims["products"], self.dims["customers"], self.dims["country_region"])
+
+    def process(self, firsts: DataFrame, batch_id: int) -> None:
+        self.rows(firsts).write.mode("overwrite").parquet(f"{self.fact}/batch={batch_id}")
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        from salesmart.sources.outputs import FACT_SCHEMA
+
+        try:
+            return spark.read.parquet(self.fact).drop("batch")
+        except Exception:
+            return spark.createDataFrame([], FACT_SCHEMA)
+
+
+class AggDailyMaintainer(FactAppender):
+    """Keeps agg_daily current: each batch's new fact rows are aggregated and
+    added to the previous version, published as version ``v=<batch id>``."""
+
+    @property
+    def versions(self) -> str:
+        return f"{self.root}/agg_daily"
+
+    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        try:
+            versions = spark.read.parquet(self.versions)
+        except Exception:
+            return None
+        newest = versions.where(F.col("v") < batch_id).select(F.max("v")).first()[0]
+        if newest is None:
+            return None
+        return versions.where(F.col("v") == newest).drop("v")
+
+    def process(self, firsts: DataFrame, batch_id: int) -> None:
+        spark = firsts.sparkSession
+        fresh = mart.build_agg_daily(self.rows(firsts))
+        prev = self._previous(spark, batch_id)
+        merged = fresh if prev is None else prev.unionByName(fresh)
+        total = merged.groupBy(*mart.AGG_KEYS).agg(
+            F.sum("n_transactions").cast("long").alias("n_transactions"), F.sum("total_usd").alias("total_usd")
+        )
+        total.write.mode("overwrite").parquet(f"{self.versions}/v={batch_id}")
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        from salesmart.sources.outputs import AGG_DAILY_SCHEMA
+
+        latest = self._previous(spark, 1 << 62)
+        return latest if latest is not None else spark.createDataFrame([], AGG_DAILY_SCHEMA)
+
+
+def run_stream(
+    spark: SparkSession,
+    raw_dir: str,
+    sink: FirstCopySink,
+    checkpoint_dir: str,
+    *,
+    available_now: bool = True,
+    files_per_trigger: int = 1,
+):
+    """Start the keep-first update stream into ``sink``; with
+    ``available_now`` process all available input, stop, and finish."""
+    updates = first_copy_updates(raw_transaction_stream(spark, raw_dir, files_per_trigger))
+    writer = updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     q = writer.start()
     if available_now:
         q.awaitTermination()
+        sink.finish(spark)
     return q
 
 
-def _publish_snapshot(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The complete aggregate is rewritten per batch id; replaying a batch
-        # rewrites the same version, so a restart never double-counts.
-        batch.write.mode("overwrite").parquet(f"{target}/v={batch_id}")
-
-    return write
-
+def run_fact_ingest(spark: SparkSession, raw_dir: str, root: str, checkpoint_dir: str, **kw) -> FactAppender:
+    """Append cleaned, enriched fact rows batch by batch under ``root``."""
+    sink = FactAppender(root, raw_source.read_rates(spark, raw_dir), static_dimensions(spark, raw_dir))
+    run_stream(spark, raw_dir, sink, checkpoint_dir, **kw)
+    return sink
 
-def latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """The newest ``v=<batch>`` version under ``root``."""
-    versions = spark.read.parquet(root)
-    newest = versions.select(F.max("v")).scalar()
-    return versions.where(F.col("v") == newest).drop("v")
 
-
-def run_agg_daily(spark: SparkSession, raw_dir: str, target: str, checkpoint_dir: str, *, available_now: bool = True):
+def run_agg_daily(spark: SparkSession, raw_dir: str, root: str, checkpoint_dir: str, **kw) -> AggDailyMaintainer:
     """Maintain agg_daily from the stream: late rows update their own date
-    however late they land, and re-sent copies never count (keep-first state).
-    Each batch publishes the full aggregate as a new version."""
-    fact = enriched_stream(spark, raw_dir, static_dimensions(spark, raw_dir))
-    agg = mart.build_agg_daily(fact)
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(_publish_snapshot(target))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    however late they land; re-sent copies never count."""
+    sink = AggDailyMaintainer(root, raw_source.read_rates(spark, raw_dir), static_dimensions(spark, raw_dir))
+    run_stream(spark, raw_dir, sink, checkpoint_dir, **kw)
+    return sink
