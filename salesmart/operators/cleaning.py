@@ -4,8 +4,8 @@ Transactions go through these steps, in this order:
 
 1. null tokens become NULL in every text column;
 2. keep-first dedup by ``txn_id`` (smallest ``line_no`` wins, NULL ids form
-   one group), before any validation, so a broken first copy loses the
-   transaction even when a later copy is good;
+   one group; ``line_no`` is unique), before any validation, so a broken
+   first copy loses the transaction even when a later copy is good;
 3. drop rows missing ``customer_id``, ``product_id``, ``ts`` or ``amount``;
 4. normalise ``status`` by an exact map;
 5. parse ``ts`` (drop failures), then parse ``amount`` (drop failures);
@@ -67,6 +67,19 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
     return df.withColumn("_keep_rank", F.row_number().over(w)).where(F.col("_keep_rank") == 1).drop("_keep_rank")
 
 
+def keep_first_by_unique_order(df: DataFrame, key: str, order_col: str) -> DataFrame:
+    """Keep, per ``key``, the row with the smallest ``order_col``, when
+    ``order_col`` is unique (NULL keys form one group).
+
+    A hash aggregate finds each key's first ``order_col`` (map-side partial
+    aggregation, so a hot key costs one row per task), and a left-semi join on
+    the unique ``order_col`` keeps those rows: no row is sorted by the key and
+    no join key is hot. When the list of first rows is small, adaptive
+    execution broadcasts it and the rows are not shuffled at all.
+    """
+    return df.join(first_rows_by_key(df, key, order_col), order_col, "left_semi")
+
+
 def first_rows_by_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """The ``order_col`` value of the first row of each ``key`` (NULL keys form one
     group), as a one-column frame. A hash aggregate with map-side partial
@@ -140,7 +153,7 @@ def stage_transactions(
 ) -> DataFrame:
     """Clean raw transactions into staged transactions (one row per survivor)."""
     t = tokenize_transactions(raw, tokens)
-    t = dedup_keep_first(t, ["txn_id"], ["line_no"])
+    t = keep_first_by_unique_order(t, "txn_id", "line_no")
     return clean_first_copies(t, rates, comma=comma, default_rate=default_rate)
 
 

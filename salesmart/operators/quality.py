@@ -86,7 +86,7 @@ def duplicate_txn_count(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
 
 def critical_null_counts(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """Four rows ``(position, column_name, nulls)`` after keep-first dedup."""
-    deduped = cleaning.dedup_keep_first(cleaning.tokenize_transactions(raw, tokens), ["txn_id"], ["line_no"])
+    deduped = cleaning.keep_first_by_unique_order(cleaning.tokenize_transactions(raw, tokens), "txn_id", "line_no")
     wide = deduped.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cleaning.CRITICAL_COLUMNS])
     long = _stack(wide, [(c, c) for c in cleaning.CRITICAL_COLUMNS], "column_name", "nulls", "bigint")
     pos = F.array_position(F.array(*[F.lit(c) for c in cleaning.CRITICAL_COLUMNS]), F.col("column_name"))
@@ -97,7 +97,7 @@ def parse_failure_counts(raw: DataFrame, tokens=NULL_TOKENS, comma: str = "strip
     """One row: rows with an unparseable ``ts``, then, among the rest, rows
     with an unparseable ``amount`` (after dedup and the critical-null drop)."""
     t = cleaning.tokenize_transactions(raw, tokens)
-    t = cleaning.drop_incomplete(cleaning.dedup_keep_first(t, ["txn_id"], ["line_no"]), cleaning.CRITICAL_COLUMNS)
+    t = cleaning.drop_incomplete(cleaning.keep_first_by_unique_order(t, "txn_id", "line_no"), cleaning.CRITICAL_COLUMNS)
     parser = parse_amount if comma == "strip" else parse_amount_decimal_comma
     bad_ts = parse_timestamp("ts").isNull()
     return t.agg(
@@ -110,7 +110,7 @@ def status_counts(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """``(rank, status, n)`` of the normalised status after dedup and the
     critical-null drop, before time and amount parsing."""
     t = cleaning.tokenize_transactions(raw, tokens)
-    t = cleaning.drop_incomplete(cleaning.dedup_keep_first(t, ["txn_id"], ["line_no"]), cleaning.CRITICAL_COLUMNS)
+    t = cleaning.drop_incomplete(cleaning.keep_first_by_unique_order(t, "txn_id", "line_no"), cleaning.CRITICAL_COLUMNS)
     counts = cleaning.with_status(t).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     return ranked_top(counts, [F.desc("n"), F.asc("status")]).select(F.col("rank").cast("int"), "status", "n")
 

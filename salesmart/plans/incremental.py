@@ -79,7 +79,7 @@ class IncrementalFact:
         if batch in self.committed():
             return
         rows = landed.where(F.col("batch") == batch).drop("batch")
-        firsts = cleaning.dedup_keep_first(rows, ["txn_id"], ["line_no"])
+        firsts = cleaning.keep_first_by_unique_order(rows, "txn_id", "line_no")
         seen = self._read("seen")
         if seen is not None:
             earlier = seen.where(F.col("batch") < batch).select(F.col("txn_id").alias("_seen_id"))
