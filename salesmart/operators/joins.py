@@ -67,3 +67,59 @@ def lookup(
     r = right.withColumnRenamed(on, "_lookup_key")
     joined = df.join(r, df[on].eqNullSafe(r["_lookup_key"]), "left")
     return joined.drop("_lookup_key")
+
+
+# A key is hot when it holds at least this share of the rows; at most
+# 1 / HOT_SHARE keys can qualify, which bounds what is collected and broadcast.
+HOT_SHARE = 0.002
+
+
+def hot_keys(df: DataFrame, on: str, share: float = HOT_SHARE) -> list:
+    """Keys of ``df`` holding at least ``share`` of its rows (NULL excluded).
+
+    One aggregation with map-side partial counts; at most ``1 / share`` keys
+    reach the driver.
+    """
+    counts = df.where(F.col(on).isNotNull()).groupBy(on).count()
+    total = df.select(F.count(F.lit(1))).scalar()
+    hot = counts.where(F.col("count") >= F.greatest(F.lit(1), total * F.lit(share)))
+    return [r[0] for r in hot.select(on).collect()]
+
+
+SALTS = 32
+
+
+def lookup_salting_hot_keys(
+    df: DataFrame,
+    dim: DataFrame,
+    on: str,
+    *,
+    share: float = HOT_SHARE,
+    salts: int = SALTS,
+    keys: list | None = None,
+) -> DataFrame:
+    """``lookup`` that spreads hot keys over ``salts`` shuffle partitions.
+
+    Keys holding at least ``share`` of ``df`` (a guest account, a best seller)
+    get a salt, a hash of the whole row modulo ``salts`` (deterministic, so a
+    retried task gives every row the same salt); their dimension rows are
+    repeated once per salt. All other keys, NULL included, keep salt 0. The
+    join on (key, salt) then equals a plain left join, while no partition
+    holds more than about ``1 / salts`` of a hot key's rows. The repeated
+    dimension rows are bounded by ``salts / share`` times the rows per key.
+    ``keys`` may be given when the hot keys are already known.
+    """
+    check_collisions(df, dim, [on])
+    if keys is None:
+        keys = hot_keys(df, on, share)
+    if not keys:
+        return lookup(df, dim, on, broadcast=False)
+    hot_df = F.coalesce(F.col(on).isin(keys), F.lit(False))
+    salted = df.withColumn(
+        "_salt", F.when(hot_df, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(salts))).otherwise(0)
+    )
+    hot_dim = F.coalesce(F.col(on).isin(keys), F.lit(False))
+    spread = dim.withColumn(
+        "_salt", F.explode(F.when(hot_dim, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    )
+    return salted.join(spread, [on, "_salt"], "left").drop("_salt")

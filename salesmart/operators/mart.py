@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import hot_keys, lookup, lookup_salting_hot_keys
 
 FACT_COLUMNS: tuple[str, ...] = (
     "txn_id",
@@ -43,14 +43,21 @@ AGG_KEYS: tuple[str, ...] = ("date", "region", "country", "category")
 REPORT_REQUIRED: tuple[str, ...] = ("amount_usd", "category", "region", "marketing_source", "country")
 
 
-def join_products(txns: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``category`` and ``price_list`` on ``product_id``."""
-    return lookup(txns, products.select("product_id", "category", "price_list"), "product_id", broadcast=False)
+def join_products(txns: DataFrame, products: DataFrame, *, hot: list | None = None) -> DataFrame:
+    """Add ``category`` and ``price_list`` on ``product_id``; ``hot`` lists
+    product ids whose rows are salted over several partitions."""
+    dim = products.select("product_id", "category", "price_list")
+    if hot:
+        return lookup_salting_hot_keys(txns, dim, "product_id", keys=hot)
+    return lookup(txns, dim, "product_id", broadcast=False)
 
 
-def join_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``country``, ``marketing_source`` and ``signup_ts`` on ``customer_id``."""
+def join_customers(df: DataFrame, customers: DataFrame, *, hot: list | None = None) -> DataFrame:
+    """Add ``country``, ``marketing_source`` and ``signup_ts`` on
+    ``customer_id``; ``hot`` lists customer ids whose rows are salted."""
     dim = customers.select("customer_id", "country", "marketing_source", "signup_ts")
+    if hot:
+        return lookup_salting_hot_keys(df, dim, "customer_id", keys=hot)
     return lookup(df, dim, "customer_id", broadcast=False)
 
 
@@ -60,14 +67,28 @@ def join_region(df: DataFrame, region_map: DataFrame, unknown: str = "Unknown")
     return joined.withColumn("region", F.coalesce(F.col("region"), F.lit(unknown)))
 
 
-def enrich(txns: DataFrame, products: DataFrame, customers: DataFrame, region_map: DataFrame) -> DataFrame:
-    """Staged transactions joined with every dimension (all columns kept)."""
-    return join_region(join_customers(join_products(txns, products), customers), region_map)
+def enrich(
+    txns: DataFrame, products: DataFrame, customers: DataFrame, region_map: DataFrame, *, isolate_hot: bool = False
+) -> DataFrame:
+    """Staged transactions joined with every dimension (all columns kept).
 
+    With ``isolate_hot`` the product and customer ids that hold a large share
+    of the transactions are found first (one scan of each key column) and
+    their rows are salted over several shuffle partitions (see
+    ``lookup_salting_hot_keys``); this suits staged tables read from storage.
+    Without it, adaptive execution splits skewed partitions at run time.
+    """
+    hot_products = hot_keys(txns, "product_id") if isolate_hot else None
+    hot_customers = hot_keys(txns, "customer_id") if isolate_hot else None
+    with_products = join_products(txns, products, hot=hot_products)
+    return join_region(join_customers(with_products, customers, hot=hot_customers), region_map)
 
-def build_fact(txns: DataFrame, products: DataFrame, customers: DataFrame, region_map: DataFrame) -> DataFrame:
+
+def build_fact(
+    txns: DataFrame, products: DataFrame, customers: DataFrame, region_map: DataFrame, *, isolate_hot: bool = False
+) -> DataFrame:
     """The fifteen-column transaction fact table."""
-    return enrich(txns, products, customers, region_map).select(*FACT_COLUMNS)
+    return enrich(txns, products, customers, region_map, isolate_hot=isolate_hot).select(*FACT_COLUMNS)
 
 
 def build_agg_daily(fact: DataFrame) -> DataFrame:

@@ -278,9 +278,14 @@ def duplicate_conflicts(raw: DataFrame, tokens=NULL_TOKENS, comma: str = "strip"
     """Ids whose copies disagree with the first copy, which columns differ, and
     whether the first copy or some later copy would survive cleaning.
 
-    Copies are compared with the first copy (joined back on ``txn_id`` for
-    repeated ids only), and the result is aggregated per id with partial
-    aggregation, so a hot id never lands whole in one task.
+    One aggregation per id, with map-side partial aggregation, so a hot id
+    never lands whole in one task and nothing is joined back:
+
+    - a column differs from the first copy exactly when its copies hold two
+      or more distinct values (NULL counting as a value), i.e. when the
+      smallest and largest wrapped value differ;
+    - the first copy survives when the row with the smallest ``line_no`` does;
+    - some later copy survives when more copies survive than the first alone.
     """
     t = cleaning.tokenize_transactions(raw, tokens).where(F.col("txn_id").isNotNull())
     parser = parse_amount if comma == "strip" else parse_amount_decimal_comma
@@ -290,34 +295,23 @@ def duplicate_conflicts(raw: DataFrame, tokens=NULL_TOKENS, comma: str = "strip"
         & parse_timestamp("ts").isNotNull()
         & parser("amount").isNotNull()
     )
-    t = t.withColumn("_ok", survives)
-    first = t.groupBy("txn_id").agg(
+    per = t.withColumn("_ok", survives).groupBy("txn_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min_by(F.struct(*DUPLICATE_COMPARED, "_ok", "line_no"), F.col("line_no")).alias("_first"),
-    ).where(F.col("copies") > 1)
-    joined = t.join(first, "txn_id")
-    diff_flags = [
-        F.max((~F.col(c).eqNullSafe(F.col("_first")[c])).cast("int")).alias(f"_d_{c}") for c in DUPLICATE_COMPARED
-    ]
-    per = joined.groupBy("txn_id").agg(
-        F.first("copies").alias("copies"),
-        F.first(F.col("_first")["line_no"]).alias("first_line_no"),
-        F.first(F.col("_first")["_ok"]).alias("first_survives"),
-        F.max((F.col("_ok") & (F.col("line_no") != F.col("_first")["line_no"])).cast("int")).alias("_later_ok"),
-        *diff_flags,
+        F.min("line_no").alias("first_line_no"),
+        F.min_by("_ok", "line_no").alias("first_survives"),
+        F.count_if("_ok").alias("_n_ok"),
+        *[(F.min(F.struct(c)) != F.max(F.struct(c))).alias(f"_d_{c}") for c in DUPLICATE_COMPARED],
     )
     differing = F.filter(
-        F.array(*[F.when(F.col(f"_d_{c}") == 1, F.lit(c)) for c in DUPLICATE_COMPARED]),
+        F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in DUPLICATE_COMPARED]),
         lambda x: x.isNotNull(),
     )
-    return per.select(
-        "txn_id",
-        "copies",
-        "first_line_no",
-        differing.alias("differing"),
-        "first_survives",
-        (F.col("_later_ok") == 1).alias("later_survives"),
-    ).where(F.size("differing") > 0)
+    later = (F.col("_n_ok") - F.col("first_survives").cast("int")) > 0
+    return (
+        per.where(F.col("copies") > 1)
+        .select("txn_id", "copies", "first_line_no", differing.alias("differing"), "first_survives", later.alias("later_survives"))
+        .where(F.size("differing") > 0)
+    )
 
 
 def amount_parse_audit(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:

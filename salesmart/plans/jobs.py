@@ -48,9 +48,20 @@ def load_staged(spark: SparkSession, staging_dir: str, raw_dir: str) -> dict[str
     return tables
 
 
-def build_mart(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Fact table and daily aggregate from the staged tables."""
-    fact = mart.build_fact(tables["transactions"], tables["products"], tables["customers"], tables["country_region"])
+def build_mart(tables: dict[str, DataFrame], *, isolate_hot: bool = True) -> dict[str, DataFrame]:
+    """Fact table and daily aggregate from the staged tables.
+
+    The staged tables are read from storage, so finding hot product and
+    customer ids is a cheap scan of two columns; their rows are salted over
+    several partitions.
+    """
+    fact = mart.build_fact(
+        tables["transactions"],
+        tables["products"],
+        tables["customers"],
+        tables["country_region"],
+        isolate_hot=isolate_hot,
+    )
     return {"fact_transactions": fact, "agg_daily": mart.build_agg_daily(fact)}
 
 

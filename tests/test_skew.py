@@ -56,3 +56,20 @@ def test_hot_keys(spark):
     assert (dup["raw_rows"], dup["distinct_ids"], dup["repeated_ids"]) == (3000, 2001, 1)
     q = {r["reason"] for r in catalog.reject_quarantine(spark, folder).collect()}
     assert q == {"duplicate"}
+
+
+def test_salted_lookup_equals_left_join(spark):
+    from salesmart.operators.joins import lookup, lookup_salting_hot_keys
+    from tests.compare import assert_same_rows
+
+    # Made-up rows: key "h" holds most rows, some keys are NULL, and the
+    # dimension repeats one hot and one cold key.
+    facts = spark.createDataFrame(
+        [(i, "h" if i % 4 else (None if i % 8 == 0 else f"k{i % 5}")) for i in range(400)], "id int, key string"
+    )
+    dim = spark.createDataFrame(
+        [("h", "x"), ("h", "y"), ("k1", "a"), ("k2", "b"), ("k2", "c"), ("zz", "q")], "key string, val string"
+    )
+    plain = lookup(facts, dim, "key", broadcast=False).toPandas()
+    salted = lookup_salting_hot_keys(facts, dim, "key", share=0.1, salts=8).toPandas()
+    assert_same_rows(salted[plain.columns.tolist()], plain)
