@@ -36,11 +36,20 @@ def refund_features(staged: DataFrame, products: DataFrame, customers: DataFrame
         F.broadcast(regions), "country", "left"
     )
     usd = F.col("amount_usd")
+    # Fold free-text values onto a bounded vocabulary so the one-hot width
+    # does not grow with the data: a campaign string counts as its channel
+    # ("ads?utm_source=..." is "ads"), and case is ignored.
+    folded = {
+        "category": F.lower(F.trim("category")),
+        "region": F.col("region"),
+        "currency": F.upper(F.trim("currency")),
+        "marketing_source": F.lower(F.split(F.trim("marketing_source"), "[?]").getItem(0)),
+    }
     return t.select(
         "line_no",
         "txn_id",
         "status",
-        *[F.coalesce(F.col(c), F.lit("missing")).alias(c) for c in REFUND_CATEGORICAL],
+        *[F.coalesce(folded[c], F.lit("missing")).alias(c) for c in REFUND_CATEGORICAL],
         F.log1p(F.abs(usd)).alias("log_abs_usd"),
         (usd < 0).cast("double").alias("is_negative"),
         F.hour("ts").cast("double").alias("hour"),
