@@ -3,8 +3,8 @@ sales forecast per region.
 
 Features are built with DataFrame expressions; training uses Spark ML
 (distributed logistic regression) or, for the per-region forecast, a small
-least-squares fit per region over its daily series (one row per day, so a
-group is bounded by the length of the history, not by the data volume).
+robust fit per region over its daily series (one row per day, so a group is
+bounded by the length of the history, not by the data volume).
 """
 
 from __future__ import annotations
@@ -100,45 +100,50 @@ def refund_risk(features: DataFrame, max_iter: int = 50, reg: float = 0.01) -> t
 # --- daily sales forecast ------------------------------------------------------
 
 
-def _design(t: np.ndarray, dow: np.ndarray) -> np.ndarray:
-    cols = [np.ones_like(t, dtype=float), t.astype(float)]
-    for d in range(2, 8):
-        cols.append((dow == d).astype(float))
-    return np.column_stack(cols)
+def _weekday_profile(y: pd.Series, weeks: int) -> pd.Series:
+    """Median of each weekday over the last ``weeks`` weeks of a daily series."""
+    last = y.iloc[-7 * weeks :]
+    prof = last.groupby(last.index.dayofweek).median()
+    return prof.reindex(range(7)).fillna(float(last.median()) if len(last) else 0.0)
 
 
-def _fit_region(pdf: pd.DataFrame, horizon: int, holdout: int) -> pd.DataFrame:
-    """Trend plus weekday least squares for one region's daily series."""
+def _fit_region(pdf: pd.DataFrame, horizon: int, holdout: int, weeks: int) -> pd.DataFrame:
+    """Weekday-median model for one region's daily series.
+
+    Daily totals are heavy-tailed (bulk orders), so the model is the median
+    of each weekday over the trailing ``weeks`` weeks, robust to single huge
+    days. Days without sales count as 0. ``holdout_mae`` is the mean absolute
+    error on the last ``holdout`` days of a model fitted without them.
+    """
     pdf = pdf.sort_values("date")
-    start = pd.Timestamp(pdf["date"].min())
-    days = pd.date_range(start, pd.Timestamp(pdf["date"].max()), freq="D")
-    y = pdf.set_index(pd.to_datetime(pdf["date"]))["total_usd"].reindex(days, fill_value=0.0).to_numpy()
-    t = np.arange(len(days))
-    dow = days.dayofweek.to_numpy() + 1
-    x = _design(t, dow)
-    # Held-out error: fit without the last ``holdout`` days and score them.
+    idx = pd.to_datetime(pdf["date"])
+    days = pd.date_range(idx.min(), idx.max(), freq="D")
+    y = pd.Series(pdf["total_usd"].to_numpy(dtype="float64"), index=idx).reindex(days, fill_value=0.0)
     mae = np.nan
-    if len(days) > 2 * holdout:
-        coef_h, *_ = np.linalg.lstsq(x[:-holdout], y[:-holdout], rcond=None)
-        mae = float(np.mean(np.abs(x[-holdout:] @ coef_h - y[-holdout:])))
-    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+    if len(y) > 2 * holdout:
+        train, test = y.iloc[:-holdout], y.iloc[-holdout:]
+        prof = _weekday_profile(train, weeks)
+        mae = float(np.mean(np.abs(prof.loc[test.index.dayofweek].to_numpy() - test.to_numpy())))
+    prof = _weekday_profile(y, weeks)
     future = pd.date_range(days[-1] + pd.Timedelta(days=1), periods=horizon, freq="D")
-    tf = np.arange(len(days), len(days) + horizon)
-    yf = _design(tf, future.dayofweek.to_numpy() + 1) @ coef
     return pd.DataFrame(
         {
             "region": pdf["region"].iloc[0],
             "date": future.date,
             "horizon_day": np.arange(1, horizon + 1, dtype="int32"),
-            "forecast_usd": yf.astype(float),
+            "forecast_usd": prof.loc[future.dayofweek].to_numpy(dtype="float64"),
             "holdout_mae": mae,
         }
     )
 
 
-def daily_sales_forecast(agg_daily: DataFrame, horizon: int = 28, holdout: int = 28) -> DataFrame:
-    """Per region: the next ``horizon`` days of USD sales from a trend plus
-    weekday model fitted on the region's daily totals from agg_daily."""
+def daily_sales_forecast(agg_daily: DataFrame, horizon: int = 28, holdout: int = 28, weeks: int = 12) -> DataFrame:
+    """Per region: the next ``horizon`` days of USD sales from a weekday-median
+    model of the region's daily totals in agg_daily.
+
+    Spark sums agg_daily to one row per region and day; each region's series
+    (one row per day, bounded by the length of the history) is then fitted in
+    its own task."""
     daily = agg_daily.groupBy("region", "date").agg(F.sum("total_usd").alias("total_usd"))
     schema = "region string, date date, horizon_day int, forecast_usd double, holdout_mae double"
-    return daily.groupBy("region").applyInPandas(lambda pdf: _fit_region(pdf, horizon, holdout), schema)
+    return daily.groupBy("region").applyInPandas(lambda pdf: _fit_region(pdf, horizon, holdout, weeks), schema)
