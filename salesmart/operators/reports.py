@@ -247,6 +247,14 @@ def status_mix_by_category(fact: DataFrame) -> DataFrame:
     return per.select("category", "status", "n", "total_usd", (F.col("n") / cat_total).alias("share"))
 
 
+def daily_status_mix(staged: DataFrame) -> DataFrame:
+    """Per date and normalised status: rows, USD and the status's share of the
+    day's rows, to watch refund and cancellation rates over time."""
+    per = staged.groupBy("date", "status").agg(F.count(F.lit(1)).alias("n"), F.sum("amount_usd").alias("total_usd"))
+    day_total = F.sum("n").over(Window.partitionBy("date"))
+    return per.select("date", "status", "n", "total_usd", (F.col("n") / day_total).alias("share"))
+
+
 def top_products_by_category(report: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` products with the most USD in each category (ties by id)."""
     per = report.groupBy("category", "product_id").agg(F.sum("amount_usd").alias("total_usd"))

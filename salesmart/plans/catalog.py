@@ -355,6 +355,11 @@ def status_mix_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.status_mix_by_category(_inputs(spark, raw_dir).fact)
 
 
+def daily_status_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per day and status: transactions, USD and share of the day's rows."""
+    return reports.daily_status_mix(_inputs(spark, raw_dir).transactions)
+
+
 def top_products_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.top_products_by_category(_inputs(spark, raw_dir).report)
 

@@ -517,6 +517,12 @@ FROM (
   UNION ALL SELECT 'fact_multiplication', (SELECT count(*) FROM stg_txn), (SELECT count(*) FROM fact))
 """)
 
+DAILY_STATUS_MIX_SQL = _q("""
+SELECT date, status, count(*) AS n, sum(amount_usd) AS total_usd,
+       count(*) / sum(count(*)) OVER (PARTITION BY date) AS share
+FROM stg_txn GROUP BY date, status
+""")
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 QUERIES: dict[str, str] = {
     "stage_transactions": STAGED_TRANSACTIONS_SQL,
@@ -586,4 +592,5 @@ QUERIES: dict[str, str] = {
     "category_box_outliers": CATEGORY_BOX_OUTLIERS_SQL,
     "amount_parse_audit": AMOUNT_PARSE_AUDIT_SQL,
     "mart_reconciliation": MART_RECONCILIATION_SQL,
+    "daily_status_mix": DAILY_STATUS_MIX_SQL,
 }
