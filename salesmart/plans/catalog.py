@@ -27,9 +27,7 @@ from salesmart.operators import (
 from salesmart.plans import jobs
 from salesmart.plans.incremental import IncrementalFact
 from salesmart.plans.inputs import MartInputs
-from salesmart.sources import raw as raw_source
 from salesmart.sources.locations import MartLocations, mart_locations
-from salesmart.sources.outputs import read_outputs, write_csv_table
 from salesmart.streaming import hourly, ingest
 
 
