@@ -19,15 +19,16 @@ from salesmart.sources import raw as raw_source
 class MartInputs:
     """The tables of one mart, computed from ``raw_dir`` on demand."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, *, comma: str = "strip"):
+    def __init__(self, spark: SparkSession, raw_dir: str, *, comma: str = "strip", derive_order: bool = False):
         self.spark = spark
         self.raw_dir = raw_dir
         self.comma = comma
+        self.derive_order = derive_order
 
     # raw zone
     @cached_property
     def raw_transactions(self) -> DataFrame:
-        return raw_source.read_raw_table(self.spark, self.raw_dir, "transactions")
+        return raw_source.read_raw_table(self.spark, self.raw_dir, "transactions", derive_order=self.derive_order)
 
     @cached_property
     def raw_customers(self) -> DataFrame:
