@@ -73,16 +73,42 @@ def parse_amount_decimal_comma(col: Column | str) -> Column:
     return parse_number(F.regexp_replace(c, ",", "."))
 
 
-def parse_timestamp(col: Column | str) -> Column:
+# Extra layouts a caller may accept besides the ISO shape, each rewritten to
+# the ISO shape by an anchored pattern before the strict parse.
+EXTRA_TIMESTAMP_LAYOUTS: dict[str, tuple[str, str]] = {
+    "dd/MM/yyyy": (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1"),
+    "dd/MM/yyyy HH:mm": (r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$", "$3-$2-$1 $4:$5:00"),
+    "dd/MM/yyyy HH:mm:ss": (
+        r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$",
+        "$3-$2-$1 $4:$5:$6",
+    ),
+}
+
+
+def _parse_iso(t: Column) -> Column:
+    canonical = F.regexp_replace(t, "T", " ")
+    return F.when(t.rlike(TIMESTAMP_PATTERN), canonical.try_cast("timestamp_ntz"))
+
+
+def parse_timestamp(col: Column | str, formats: tuple[str, ...] = ()) -> Column:
     """Timestamp text to ``timestamp_ntz``, or NULL.
 
     Accepted: ``yyyy-MM-dd`` optionally followed by a space or ``T`` and
     ``HH:mm:ss[.f]`` with one to six fraction digits, end spaces ignored, and it
     must be a valid calendar time (no hour 24, no 30 February).
+
+    ``formats`` adds layouts from ``EXTRA_TIMESTAMP_LAYOUTS``, tried in the
+    given order after the ISO shape; a value's result never depends on other
+    rows. Parsing never goes through the session time zone.
     """
     t = _trim_spaces(_col(col).cast("string"))
-    canonical = F.regexp_replace(t, "T", " ")
-    return F.when(t.rlike(TIMESTAMP_PATTERN), canonical.try_cast("timestamp_ntz"))
+    parsed = [_parse_iso(t)]
+    for fmt in formats:
+        if fmt not in EXTRA_TIMESTAMP_LAYOUTS:
+            raise ValueError(f"unsupported timestamp layout {fmt!r}; known: {sorted(EXTRA_TIMESTAMP_LAYOUTS)}")
+        pattern, iso = EXTRA_TIMESTAMP_LAYOUTS[fmt]
+        parsed.append(F.when(t.rlike(pattern), _parse_iso(F.regexp_replace(t, pattern, iso))))
+    return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 
 def normalize_status(

@@ -97,3 +97,20 @@ def test_lookup_rejects_name_collision(spark):
     right = spark.createDataFrame([("a", "y")], "k string, country string")
     with pytest.raises(ColumnCollision):
         lookup(left, right, "k")
+
+
+def test_parse_timestamp_extra_layouts(spark):
+    values = ["2025-02-10 09:00:00", "10/02/2025 09:30", "10/02/2025", "31/02/2025", "10/02/2025 24:00", "02/10/2025"]
+    strict = _one_col(spark, values, parse_timestamp("s"))
+    assert strict == [dt.datetime(2025, 2, 10, 9)] + [None] * 5
+    loose = _one_col(spark, values, parse_timestamp("s", ("dd/MM/yyyy HH:mm", "dd/MM/yyyy")))
+    assert loose == [
+        dt.datetime(2025, 2, 10, 9),
+        dt.datetime(2025, 2, 10, 9, 30),
+        dt.datetime(2025, 2, 10),
+        None,
+        None,
+        dt.datetime(2025, 10, 2),
+    ]
+    with pytest.raises(ValueError):
+        parse_timestamp("s", ("MM-dd",))
