@@ -42,15 +42,6 @@ def top_per_group(
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
 
-def one_row(df: DataFrame) -> DataFrame:
-    """``df`` (an aggregate without grouping) as is; documents intent."""
-    return df
-
-
-def sum_or_zero(c: Column) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0.0))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's reliable checkpoint folder and return a
     frame that reads it back, cutting the lineage.
