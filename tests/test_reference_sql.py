@@ -45,14 +45,29 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, name):
     [
         "stage_transactions",
         "stage_customers",
+        "stage_products",
+        "load_region_map",
+        "build_fact_transactions",
         "build_agg_daily",
         "row_funnel",
+        "reject_quarantine",
         "duplicate_txn_count",
+        "critical_null_counts",
+        "parse_failure_counts",
+        "status_counts",
         "customer_quality_profile",
         "unmatched_references",
+        "currency_mix",
         "category_box_stats",
         "country_by_category",
+        "region_by_source",
         "amount_parse_audit",
+        "amount_usd_quantiles",
+        "customer_dim_conflicts",
+        "product_dim_conflicts",
+        "customers_without_purchases",
+        "report_insights",
+        "mart_reconciliation",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
