@@ -10,10 +10,14 @@ capacity; a gap is closed by cutting one more rest.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +28,84 @@ from pyspark.sql import functions as F
 from salesmart.llm.text import binary
 
 POOL = 1024  # rests that wait at most; each is shorter than a window
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+# A word of letters with punctuation behind it; apostrophes begin parts of their own.
+PLAIN_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write printable bytes as themselves and number the others from 256.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
 class Encoder:
     """Token ids as little-endian 32-bit numbers, for a tokenizer whose tokens
     never hold white space: then a text's ids are those of its words, each of
-    which is encoded once while it stays in the cache."""
+    which is encoded once while it stays in the cache.
+
+    If the tokenizer lower-cases, and parts letters from punctuation, then the
+    vocabulary is asked directly for plain words, without the slower general
+    way; sample words tell whether both agree.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        samples = ["the", "thing,", "Maße.", "été!!", "ÑANDÚ", "señor***", "word|"]
+        self.direct = all(self.plain(w) == x for w, x in zip(samples, self.general(samples), strict=True))
+
+    def general(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def plain(self, word: str) -> bytes | None:
+        """The ids of a plain word, else none."""
+        parts = PLAIN_WORD.fullmatch(word)
+        if not parts or not parts[1].isalpha():
+            return None
+        if not word.isascii() and ("\u0130" in word or "\u03a3" in word or not is_normalized("NFC", word)):
+            return None
+        return self.part(parts[1].lower()) + (self.part(parts[2]) if parts[2] else b"")
+
+    def part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            letters = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = self.parts[part] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return ids
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        new = list({w for w in words if w not in self.known})
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) + len(new) > CACHED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+                self.parts.clear()
+                new = set(words)
+            rest = []
+            for w in new:
+                ids = self.plain(w.decode()) if self.direct else None
+                if ids is None:
+                    rest.append(w)
+                else:
+                    self.known[w] = ids
+            if rest:
+                self.known.update(zip(rest, self.general([w.decode() for w in rest]), strict=True))
         return b"".join(map(self.known.__getitem__, words))
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """One for each worker, which keeps its words from task to task."""
+    return Encoder(path)
+
+
 class Piece(NamedTuple):
     row: tuple  # the document's id and number of tokens
     start: int
@@ -141,9 +195,6 @@ class Packer:
             left -= size
 
 
-_encoders: dict[str, Encoder] = {}
-
-
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 4096) -> DataFrame:
     """One row for each piece of a document of ``docs`` (``doc_id, text``).
 
@@ -163,8 +214,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int =
         raise ValueError("capacity must be a power of two")
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(tokenizer_path, None) or Encoder(tokenizer_path)
-        _encoders[tokenizer_path] = encoder
+        encode = encoder(tokenizer_path).encode
         packer, end = Packer(capacity), np.array([end_id], "<u4").tobytes()
         number, kind = TaskContext.get().partitionId() << 40, None
 
@@ -185,7 +235,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int =
         for part in parts:
             kind, found = part.column(0).type, []
             for doc_id, text in zip(part.column(0).to_pylist(), binary(part.column(1)), strict=True):
-                ids = encoder.encode(text) + end
+                ids = encode(text) + end
                 found += rows(packer.add((doc_id, len(ids) // 4), ids))
             yield table(found)
         if packer.size:
