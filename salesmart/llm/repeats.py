@@ -6,12 +6,14 @@ phrases. Here every 400-byte window belongs to one trigger, the position with
 the lowest hash in it, and neighbouring windows of one trigger make a phrase.
 
 1. The dictionary counts the distinct phrases. A phrase that occurs twice is
-   repeated as a whole; a trigger that occurs once has no repeated window.
-2. Phrases that share a trigger but differ are compared window by window, one
-   copy of each: these are the ends of repeated passages.
+   repeated as a whole.
+2. Phrases that share their trigger but differ, as at both ends of a repeated
+   passage, are cut into smaller and smaller cells at fixed distances from the
+   trigger, one copy of each. The same count settles most cells, and in the end
+   single windows.
 3. Each document's repeated windows are joined into spans and removed.
 
-Positions, counts and hashes are shuffled, never the windows themselves.
+Positions, counts and hashes are shuffled. Texts move once, for the removal.
 """
 
 from __future__ import annotations
@@ -25,9 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.text import BYTE_CODES, RollingHash, binary, chunks, joined, mixed
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.util import materialize
 
 TRIGGER = 64  # bytes that a trigger's hash covers
+CELLS = (64, 8, 1)  # windows in a cell, from round to round
 LOW32 = np.uint64(0xFFFFFFFF)
 
 
@@ -43,13 +47,40 @@ def window_minima(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
+def contents(hashes: RollingHash, first: np.ndarray, last: np.ndarray, trigger: np.ndarray, length: int) -> np.ndarray:
+    """A hash of all text under the windows from ``first`` up to ``last``, and
+    of where they stand beside the trigger."""
+    place = (trigger - first).astype(np.uint64) << np.uint64(32) | (last - first).astype(np.uint64)
+    return mixed(hashes.of(first, last + length - 1) + mixed(place))
+
+
+def cells(text: bytes, spans: list[dict], length: int, size: int) -> tuple[np.ndarray, ...]:
+    """The windows of ``spans`` in cells of ``size`` windows, with the columns
+    of ``phrases``. Cells as far from the same trigger have one key if the text
+    that all their windows cover is equal."""
+    hashes = RollingHash(BYTE_CODES[np.frombuffer(text, np.uint8)])
+    start, end, trigger = (np.array([s[k] for s in spans], np.int64) for k in ("start", "end", "trigger"))
+    sizes = end - start
+    of = np.repeat(np.arange(len(spans)), sizes)
+    window = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + start[of]
+    cell = (trigger[of] - window) // size
+    first = np.flatnonzero(np.r_[True, (cell[1:] != cell[:-1]) | (of[1:] != of[:-1])])
+    last = np.r_[first[1:], len(window)] - 1
+    trigger, cell = trigger[of[first]], cell[first]
+    first, last = window[first], window[last] + 1
+    common = trigger - cell * size
+    key = mixed(hashes.of(common, common - size + 1 + length) + mixed(cell.astype(np.uint64)))
+    return first, last, trigger, key, contents(hashes, first, last, trigger, length)
+
+
 def phrases(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """``text number, start, end, trigger, content`` of each phrase: its first
-    window starts at ``start``, its last before ``end``. Equal phrases have
-    equal contents."""
+    """``text number, start, end, trigger, key, content`` of each phrase: its
+    first window starts at ``start``, its last before ``end``, ``trigger`` is
+    the trigger's place. Phrases with one trigger have one key, and equal
+    phrases equal contents."""
     data, starts = joined(texts)
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64,) * 4 + (np.uint64,) * 2)
     hashes = RollingHash(BYTE_CODES[data])
     at = np.arange(len(data) - TRIGGER + 1)
     grams = hashes.of(at, at + TRIGGER)
@@ -63,45 +94,39 @@ def phrases(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     last = np.r_[first[1:], len(window)]
     first, last = first[whole[first]], last[whole[first]]
-    lead = (trigger[first] - first).astype(np.uint64)
-    content = mixed(hashes.of(first, last + length - 1) + mixed(lead << np.uint64(32) | (last - first).astype(np.uint64)))
-    doc = doc[first]
-    return doc, first - starts[doc], last - starts[doc], grams[trigger[first]], content
+    doc, trigger = doc[first], trigger[first]
+    content = contents(hashes, first, last, trigger, length)
+    return doc, first - starts[doc], last - starts[doc], trigger - starts[doc], grams[trigger], content
+
+
+COLUMNS = "row long, start long, end long, trigger long, key long, content long"
+
+
+def _batch(row: pa.Array, columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [row, *(pa.array(c.view(np.int64)) for c in columns)], names=[c.split()[0] for c in COLUMNS.split(", ")]
+    )
 
 
 def _parse(rows: DataFrame, length: int) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            texts = binary(part.column(1))
+            texts = binary(part["text"])
             for a, b in chunks(texts):
-                doc, start, end, trigger, content = phrases(texts[a:b], length)
-                arrays = [start, end, trigger.view(np.int64), content.view(np.int64)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(doc + a)), *map(pa.array, arrays)],
-                    names=["row", "start", "end", "trigger", "content"],
-                )
+                doc, *columns = phrases(texts[a:b], length)
+                yield _batch(part["row"].take(pa.array(doc + a)), columns)
 
-    return rows.mapInArrow(batches, "row long, start long, end long, trigger long, content long")
+    return rows.mapInArrow(batches, COLUMNS)
 
 
-def _windows(rows: DataFrame, length: int) -> DataFrame:
-    """``row, start, hash`` of each window of the phrases listed beside a text."""
-
+def _cut(rows: DataFrame, length: int, size: int) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for row, text, spans in zip(part["row"].to_pylist(), binary(part["text"]), part["spans"].to_pylist(), strict=True):
-                hashes = RollingHash(BYTE_CODES[np.frombuffer(text, np.uint8)])
-                at = np.concatenate([np.arange(s["start"], s["end"]) for s in spans])
-                alone = np.repeat([s["alone"] for s in spans], [s["end"] - s["start"] for s in spans])
-                for k in range(0, len(at), 100_000):
-                    few, n = at[k : k + 100_000], min(100_000, len(at) - k)
-                    keys = hashes.of(few, few + length).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(n, row)), pa.array(few), pa.array(keys), pa.array(alone[k : k + n])],
-                        names=["row", "start", "hash", "alone"],
-                    )
+                columns = cells(text, spans, length, size)
+                yield _batch(pa.array(np.full(len(columns[0]), row)), columns)
 
-    return rows.mapInArrow(batches, "row long, start long, hash long, alone boolean")
+    return rows.mapInArrow(batches, COLUMNS)
 
 
 def _removed(rows: DataFrame, length: int, id_type: str) -> DataFrame:
@@ -135,24 +160,25 @@ def _removed(rows: DataFrame, length: int, id_type: str) -> DataFrame:
 
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
-    """``row, spans`` for the rows of ``rows`` (``row``, unique; ``text``) that
+    """``row, spans`` for the rows of ``rows`` (``row``, a key; ``text``) that
     hold repeated windows: ranges of their starts, ``end`` exclusive."""
-    parse = materialize(_parse(rows, length))
-    dictionary = parse.groupBy("trigger", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("row", "start", "end")).alias("one")
-    )
-    dictionary = materialize(dictionary)
-    differing = dictionary.groupBy("trigger").agg(F.count("*").alias("contents")).where("contents > 1")
-
-    whole = parse.join(dictionary.where("n > 1").select("trigger", "content"), ["trigger", "content"])
-    whole = whole.select("row", "start", "end")
-
-    open_ends = dictionary.join(differing, "trigger", "left_semi").select("one.*", (F.col("n") == 1).alias("alone"))
-    spans = open_ends.groupBy("row").agg(F.collect_list(F.struct("start", "end", "alone")).alias("spans"))
-    windows = materialize(_windows(rows.join(spans, "row"), length))
-    again = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    single = windows.where("alone").join(again, "hash", "left_semi").select("row", "start", (F.col("start") + 1).alias("end"))
-    return whole.union(single).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    parts, found = materialize(_parse(rows, length)), None
+    for size in (*CELLS, None):
+        dictionary = parts.groupBy("key", "content").agg(
+            F.count("*").alias("n"), F.min(F.struct("row", "start", "end", "trigger")).alias("one")
+        )
+        dictionary = materialize(dictionary)
+        repeated = parts.join(dictionary.where("n > 1").select("key", "content"), ["key", "content"], "left_semi")
+        repeated = repeated.select("row", "start", "end")
+        found = repeated if found is None else found.union(repeated)
+        if size:
+            # Contents that differ under one key may still share some windows; one copy of each is enough to tell.
+            unsettled = dictionary.groupBy("key").agg(F.count("*").alias("contents"), F.min("n").alias("least"))
+            unsettled = unsettled.where("contents > 1 and least = 1")
+            spans = dictionary.join(unsettled, "key", "left_semi").select("one.*").groupBy("row")
+            spans = materialize(spans.agg(F.collect_list(F.struct("start", "end", "trigger")).alias("spans")))
+            parts = materialize(_cut(rows.join(broadcast_if_small(spans)[0], "row"), length, size))
+    return found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
