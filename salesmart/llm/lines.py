@@ -9,6 +9,7 @@ little shorter. Candidates are verified by bit-parallel edit distance.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,9 +22,12 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from salesmart.llm.components import components
 from salesmart.llm.edits import within
-from salesmart.llm.text import binary
+from salesmart.llm.tiles import compare_groups
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.util import materialize
 
+TILE = 512  # lines that share a segment and are compared in one task
+
 
 def cut(length: int, parts: int) -> list[tuple[int, int]]:
     """Start and size of each segment of a line; the last ones may be longer
@@ -68,27 +72,42 @@ def _segments(lines: DataFrame, edits: int) -> DataFrame:
     return lines.mapInArrow(batches, "segment long, line long, own byte")
 
 
-def _verified(pairs: DataFrame, edits: int) -> DataFrame:
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            texts = zip(part["text_a"].to_pylist(), part["text_b"].to_pylist(), strict=True)
-            near = pa.array([within(a, b, edits) for a, b in texts], pa.bool_())
-            yield part.select(["a", "b"]).filter(near)
-
-    return pairs.mapInArrow(batches, "a long, b long")
+def near_groups(texts: list[str], edits: int) -> list[tuple[int, int]]:
+    """Links that connect what lies within ``edits`` edits of each other: a
+    text that is close to one member of a group isn't compared with the rest."""
+    groups: list[list[int]] = []
+    links = []
+    for i, text in enumerate(texts):
+        near = [g for g in groups if any(within(text, texts[j], edits) for j in g)]
+        links += [(i, g[0]) for g in near]
+        joined = [*(j for g in near for j in g), i]
+        groups = [g for g in groups if g[0] not in joined] + [joined] if near else [*groups, joined]
+    return links
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """``a, b``: pairs of different lines (``line``, the line's key; ``text``)
-    within ``edits`` edits of each other."""
-    segments = materialize(_segments(lines, edits).distinct())
-    index = segments.where("own = 1").select("segment", F.col("line").alias("a"))
-    probes = segments.select("segment", F.col("line").alias("b"))
-    pairs = materialize(index.join(probes, "segment").where("a <> b").select("a", "b").distinct())
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = materialize(lines.join(asked, "line", "left_semi").dropDuplicates(["line"]))
-    named = lambda k: texts.select(F.col("line").alias(k), F.col("text").alias(f"text_{k}"))
-    return _verified(pairs.join(named("a"), "a").join(named("b"), "b"), edits)
+    """``a, b``: links between different lines (``line``, the line's key;
+    ``text``) from which all groups of lines within ``edits`` edits can be told."""
+    segments = _segments(lines, edits)
+    shared = segments.groupBy("segment").agg(
+        F.max("own").alias("indexed"), F.min("line").alias("low"), F.max("line").alias("high")
+    )
+    shared, _ = broadcast_if_small(materialize(shared.where("indexed = 1 and low <> high").select("segment")))
+    members = materialize(segments.join(shared, "segment").select(F.col("segment").alias("group"), "line").distinct())
+    asked, _ = broadcast_if_small(materialize(members.select("line").distinct()))
+    texts = materialize(lines.join(asked, "line").dropDuplicates(["line"]))
+
+    def compare(table: pa.Table) -> pa.Table:
+        tiles: dict[int, list[tuple[int, str]]] = defaultdict(list)
+        for tile, line, text in zip(*(table[c].to_pylist() for c in ("tile", "line", "text")), strict=True):
+            tiles[tile].append((line, text))
+        found = set()
+        for members in tiles.values():
+            members.sort(key=lambda m: m[1])
+            found.update((members[i][0], members[j][0]) for i, j in near_groups([t for _, t in members], edits))
+        return pa.table({k: pa.array([x[n] for x in found], pa.int64()) for n, k in enumerate("ab")})
+
+    return compare_groups(members.join(texts, "line"), "line", TILE, compare, "a long, b long")
 
 
 def repeated_lines(rows: DataFrame, edits: int, min_chars: int) -> DataFrame:

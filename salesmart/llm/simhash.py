@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
 from salesmart.llm.text import binary
+from salesmart.llm.tiles import compare_groups
 from salesmart.operators.util import materialize
 
 TILE = 4096
 SIDE = 512  # of the part of a tile that is compared at once
-ROWS_PER_TASK = 200_000
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -102,19 +102,8 @@ def links(distinct: DataFrame, radius: int) -> DataFrame:
             for k, (lo, hi) in enumerate(zip(cuts, cuts[1:], strict=False))
         )
     )
-    parts = materialize(distinct.select("bits", F.explode(blocks).alias("key")).select("bits", "key.*"))
-    sizes = parts.groupBy("block", "value").count().where("count > 1")
-    # The row of a value that many share is repeated once for each tile it is compared with.
-    own = F.pmod(F.xxhash64("bits"), F.col("tiles"))
-    dealt = (
-        parts.join(sizes, ["block", "value"])
-        .withColumn("tiles", F.ceil(F.col("count") / TILE))
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-        .select("bits", F.xxhash64("block", "value", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
-    )
-    tasks = max(1, parts.count() // ROWS_PER_TASK)
-    tasks = max(tasks, 4 * distinct.sparkSession.sparkContext.defaultParallelism)
+    parts = distinct.select("bits", F.explode(blocks).alias("key"))
+    parts = materialize(parts.select("bits", F.xxhash64("key.block", "key.value").alias("group")))
 
     def compare(table: pa.Table) -> pa.Table:
         tile, bits = (table.column(k).to_numpy() for k in ("tile", "bits"))
@@ -125,11 +114,7 @@ def links(distinct: DataFrame, radius: int) -> DataFrame:
         a, b = (np.concatenate([np.zeros(0, np.uint64), *(f[k] for f in found)]).view(np.int64) for k in (0, 1))
         return pa.table({"a": a, "b": b})
 
-    return (
-        dealt.withColumn("task", F.pmod("tile", F.lit(tasks)))
-        .groupBy("task")
-        .applyInArrow(compare, "a long, b long")
-    )
+    return compare_groups(parts, "bits", TILE, compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
