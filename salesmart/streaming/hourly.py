@@ -3,16 +3,8 @@ lateness allowance measured on arrival time.
 
 A row belongs to the window ``[hour(ts), hour(ts) + 1h)``. It is on time when
 its ``landed_at`` is at most ``allowance`` after the window ends, else late.
-The stream's clock is the largest ``landed_at`` seen. Once the clock passes a
-window's end plus the allowance, no on-time row can still arrive for it: the
-window is emitted once, with its on-time count and USD and the late rows seen
-so far. Late rows for an already emitted window are emitted afterwards as
-correction rows (counts of late rows only). When a bounded input is
-exhausted, the windows still open are final and are emitted too.
-
-Open windows are kept as a small versioned table (one version per batch id),
-so replaying a batch after a restart recomputes the same version and the
-same output files: nothing is lost or counted twice.
+Windows are counted from the first copies of all batches, so
+neither the order in which files land nor a restart changes them.
 """
 
 from __future__ import annotations
@@ -21,12 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import hour_start, ntz_epoch_micros
-from salesmart.operators import cleaning
 from salesmart.sources import raw as raw_source
-from salesmart.streaming.ingest import FirstCopySink, run_stream
-
-WINDOW_COLUMNS = "window_start timestamp_ntz, n bigint, total_usd double, late_n bigint"
-
+from salesmart.streaming.ingest import FirstCopies, run_stream
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -50,96 +38,22 @@ def _windowed(batch: DataFrame, allowance_hours: int) -> DataFrame:
     )
 
 
-class HourlyWindows(FirstCopySink):
-    """foreachBatch handler keeping open windows and emitting closed ones."""
+class HourlyWindows(FirstCopies):
+    """Hourly sales of everything ingested so far."""
 
     def __init__(self, root: str, rates: DataFrame, allowance_hours: int = 48):
-        super().__init__(root)
-        self.rates = rates
+        super().__init__(root, rates)
         self.allowance = allowance_hours
 
-    @property
-    def state_root(self) -> str:
-        return f"{self.root}/open"
-
-    @property
-    def output_root(self) -> str:
-        return f"{self.root}/emitted"
-
-    @property
-    def final_root(self) -> str:
-        return f"{self.root}/final"
-
-    def _previous(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, object]:
-        empty = spark.createDataFrame([], WINDOW_COLUMNS + ", clock bigint")
-        try:
-            versions = spark.read.parquet(self.state_root)
-        except Exception:
-            return empty, None
-        prior = versions.where(F.col("v") < batch_id)
-        newest = prior.select(F.max("v")).first()[0]
-        if newest is None:
-            return empty, None
-        return prior.where(F.col("v") == newest).drop("v"), newest
-
-    def process(self, firsts: DataFrame, batch_id: int) -> None:
-        batch = cleaning.clean_first_copies(firsts, self.rates).select("ts", "landed_at", "amount_usd")
-        spark = batch.sparkSession
-        prev, _ = self._previous(spark, batch_id)
-        prev = prev.persist()
-        prev_clock = prev.select(F.max("clock")).first()[0]
-        batch_clock = batch.select(F.max(ntz_epoch_micros("landed_at"))).first()[0]
-        clocks = [c for c in (prev_clock, batch_clock) if c is not None]
-        clock = max(clocks) if clocks else None
-        fresh = _windowed(batch, self.allowance)
-        deadline = _close_micros(F.col("window_start"), self.allowance)
-        if prev_clock is not None:
-            closed_before = deadline < F.lit(prev_clock)
-        else:
-            closed_before = F.lit(False)
-        corrections = fresh.where(closed_before)
-        open_rows = prev.select("window_start", "n", "total_usd", "late_n").unionByName(fresh.where(~closed_before))
-        merged = open_rows.groupBy("window_start").agg(
-            F.sum("n").alias("n"), F.sum("total_usd").alias("total_usd"), F.sum("late_n").alias("late_n")
-        )
-        if clock is not None:
-            now_closed = deadline < F.lit(clock)
-        else:
-            now_closed = F.lit(False)
-        emitted = merged.where(now_closed).unionByName(corrections)
-        emitted.write.mode("overwrite").parquet(f"{self.output_root}/b={batch_id}")
-        still_open = merged.where(~now_closed).withColumn("clock", F.lit(clock).cast("long"))
-        still_open.write.mode("overwrite").parquet(f"{self.state_root}/v={batch_id}")
-        prev.unpersist()
-
-    def finish(self, spark: SparkSession) -> None:
-        """End of a bounded input: emit the windows still open as final."""
-        prev, newest = self._previous(spark, 1 << 62)
-        if newest is None:
-            return
-        prev.select("window_start", "n", "total_usd", "late_n").write.mode("overwrite").parquet(self.final_root)
-
     def result(self, spark: SparkSession) -> DataFrame:
         """One row per window: on-time rows and USD, and late rows."""
-        emitted = spark.createDataFrame([], WINDOW_COLUMNS)
-        for root in (self.output_root, self.final_root):
-            try:
-                part = spark.read.parquet(root).select("window_start", "n", "total_usd", "late_n")
-            except Exception:
-                continue
-            emitted = emitted.unionByName(part)
-        return emitted.groupBy("window_start").agg(
-            F.sum("n").cast("long").alias("n"),
-            F.sum("total_usd").alias("total_usd"),
-            F.sum("late_n").cast("long").alias("late_n"),
-        )
+        return _windowed(self.staged(spark), self.allowance)
 
 
 def run_hourly_sales(
     spark: SparkSession, raw_dir: str, root: str, checkpoint_dir: str, *, allowance_hours: int = 48, **kw
 ) -> HourlyWindows:
-    """Run the hourly stream; with ``available_now`` process all input, then
-    emit the remaining open windows."""
+    """Run the hourly stream; with ``available_now`` process all input and stop."""
     handler = HourlyWindows(root, raw_source.read_rates(spark, raw_dir), allowance_hours)
     run_stream(spark, raw_dir, handler, checkpoint_dir, **kw)
     return handler

@@ -1,25 +1,18 @@
-"""Transactions read as a stream, deduplicated keep-first, cleaned and
-enriched, with checkpointed, restartable sinks.
-
-Keep-first across micro-batches runs inside the JVM as a streaming
-aggregation keyed by ``txn_id`` in update mode: its state holds, per id, the
-copy with the smallest ``line_no`` (``min_by``) and the largest ``line_no``
-seen. An id therefore stays known forever (rejected first copies included), so
-a copy arriving days later is still dropped, with no lateness cutoff.
-Map-side partial aggregation keeps a hot id to one row per task.
-
-Update mode re-emits an id whenever a later copy touches it. The sink
-therefore keeps a high-water mark: the largest ``line_no`` of all earlier
-batches. Transactions are read in ``line_no`` order, so an id whose first copy
-is above the mark was first seen in this batch, and only those rows go on.
-The mark is stored per batch id and written after the batch's output, so a
-replayed batch sees the same mark and writes the same files.
+"""Transactions read as a stream into tables that equal those of a batch run.
+
+Files land in any order, so the first copy of a transaction may arrive after a
+re-sent one. Each micro-batch therefore writes its own first copies under its
+batch id, raw and uncleaned, and a reader keeps the first copy over all batches
+before it cleans, enriches and aggregates. The stream itself has no state that
+grows, and a batch that is replayed after a restart replaces its own folder:
+nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,52 +45,33 @@ def raw_transaction_stream(spark: SparkSession, raw_dir: str, files_per_trigger:
     return cleaning.tokenize_transactions(stream)
 
 
-def first_copy_updates(stream: DataFrame) -> DataFrame:
-    """Per ``txn_id`` touched by a batch: its first copy so far and the largest
-    ``line_no`` seen (streaming aggregation, update mode, NULL ids one key)."""
-    return stream.groupBy("txn_id").agg(
-        F.min_by(F.struct(*RAW_TXN_COLUMNS), F.col("line_no")).alias("_first"),
-        F.max("line_no").alias("_last_line"),
-    )
-
-
-class FirstCopySink:
-    """foreachBatch base: turns the update stream into the rows whose id was
-    first seen in the batch, then hands them to ``process``."""
+class FirstCopies:
+    """foreachBatch handler that keeps the first copy of each transaction."""
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+    def __init__(self, root: str, rates: DataFrame):
+        self.root, self.rates = root.rstrip("/"), rates
 
     @property
-    def marks(self) -> str:
-        return f"{self.root}/marks"
+    def copies(self) -> str:
+        return f"{self.root}/first_copies"
 
-    def _mark_before(self, spark: SparkSession, batch_id: int):
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("txn_id").agg(F.min_by(F.struct(*RAW_TXN_COLUMNS), F.col("line_no")).alias("first"))
+        first.select("first.*").write.mode("overwrite").parquet(f"{self.copies}/batch={batch_id}")
+
+    def staged(self, spark: SparkSession) -> DataFrame:
+        """The staged transactions of all batches so far; none before the
+        first batch. Any other failure to read them is raised."""
         try:
-            marks = spark.read.parquet(self.marks)
-        except Exception:
-            return None
-        return marks.where(F.col("v") < batch_id).select(F.max("mark")).first()[0]
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        prev = self._mark_before(spark, batch_id)
-        firsts = updates.select("_first.*") if prev is None else updates.where(
-            F.col("_first.line_no") > F.lit(prev)
-        ).select("_first.*")
-        self.process(firsts, batch_id)
-        batch_max = updates.select(F.max("_last_line")).first()[0]
-        mark = max(x for x in (prev, batch_max, -1) if x is not None)
-        spark.range(1).select(F.lit(mark).cast("long").alias("mark")).write.mode("overwrite").parquet(
-            f"{self.marks}/v={batch_id}"
+            copies = spark.read.schema(RAW_TXN_DDL).parquet(self.copies)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            copies = spark.createDataFrame([], RAW_TXN_DDL)
+        return cleaning.clean_first_copies(
+            cleaning.keep_first_by_unique_order(copies, "txn_id", "line_no"), self.rates
         )
 
-    def process(self, firsts: DataFrame, batch_id: int) -> None:
-        raise NotImplementedError
-
-    def finish(self, spark: SparkSession) -> None:
-        """Called once a bounded input is exhausted."""
-
 
 def static_dimensions(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {
@@ -107,100 +81,56 @@ def static_dimensions(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]
     }
 
 
-class FactAppender(FirstCopySink):
-    """Cleans and enriches new first copies and writes them as the batch's
-    slice of the fact table (one folder per batch id, replaced on replay)."""
+class FactTable(FirstCopies):
+    """The transaction fact table of everything ingested so far."""
 
     def __init__(self, root: str, rates: DataFrame, dims: dict[str, DataFrame]):
-        super().__init__(root)
-        self.rates, self.dims = rates, dims
-
-    @property
-    def fact(self) -> str:
-        return f"{self.root}/fact"
-
-    def rows(self, firsts: DataFrame) -> DataFrame:
-        staged = cleaning.clean_first_copies(firsts, self.rates)
-        return mart.build_fact(staged, self.dims["products"], self.dims["customers"], self.dims["country_region"])
-
-    def process(self, firsts: DataFrame, batch_id: int) -> None:
-        self.rows(firsts).write.mode("overwrite").parquet(f"{self.fact}/batch={batch_id}")
+        super().__init__(root, rates)
+        self.dims = dims
 
     def result(self, spark: SparkSession) -> DataFrame:
-        from salesmart.sources.outputs import FACT_SCHEMA
-
-        try:
-            return spark.read.parquet(self.fact).drop("batch")
-        except Exception:
-            return spark.createDataFrame([], FACT_SCHEMA)
+        dims = self.dims
+        return mart.build_fact(self.staged(spark), dims["products"], dims["customers"], dims["country_region"])
 
 
-class AggDailyMaintainer(FactAppender):
-    """Keeps agg_daily current: each batch's new fact rows are aggregated and
-    added to the previous version, published as version ``v=<batch id>``."""
-
-    @property
-    def versions(self) -> str:
-        return f"{self.root}/agg_daily"
-
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            versions = spark.read.parquet(self.versions)
-        except Exception:
-            return None
-        newest = versions.where(F.col("v") < batch_id).select(F.max("v")).first()[0]
-        if newest is None:
-            return None
-        return versions.where(F.col("v") == newest).drop("v")
-
-    def process(self, firsts: DataFrame, batch_id: int) -> None:
-        spark = firsts.sparkSession
-        fresh = mart.build_agg_daily(self.rows(firsts))
-        prev = self._previous(spark, batch_id)
-        merged = fresh if prev is None else prev.unionByName(fresh)
-        total = merged.groupBy(*mart.AGG_KEYS).agg(
-            F.sum("n_transactions").cast("long").alias("n_transactions"), F.sum("total_usd").alias("total_usd")
-        )
-        total.write.mode("overwrite").parquet(f"{self.versions}/v={batch_id}")
+class AggDaily(FactTable):
+    """The daily aggregate of everything ingested so far; late rows count for
+    their own date."""
 
     def result(self, spark: SparkSession) -> DataFrame:
-        from salesmart.sources.outputs import AGG_DAILY_SCHEMA
-
-        latest = self._previous(spark, 1 << 62)
-        return latest if latest is not None else spark.createDataFrame([], AGG_DAILY_SCHEMA)
+        return mart.build_agg_daily(super().result(spark))
 
 
 def run_stream(
     spark: SparkSession,
     raw_dir: str,
-    sink: FirstCopySink,
+    sink: FirstCopies,
     checkpoint_dir: str,
     *,
     available_now: bool = True,
     files_per_trigger: int = 1,
 ):
-    """Start the keep-first update stream into ``sink``; with
-    ``available_now`` process all available input, stop, and finish."""
-    updates = first_copy_updates(raw_transaction_stream(spark, raw_dir, files_per_trigger))
-    writer = updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    """Start the stream into ``sink``; with ``available_now`` process all
+    available input and stop."""
+    stream = raw_transaction_stream(spark, raw_dir, files_per_trigger)
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     q = writer.start()
     if available_now:
         q.awaitTermination()
-        sink.finish(spark)
     return q
 
 
-def run_fact_ingest(spark: SparkSession, raw_dir: str, root: str, checkpoint_dir: str, **kw) -> FactAppender:
-    """Append cleaned, enriched fact rows batch by batch under ``root``."""
-    sink = FactAppender(root, raw_source.read_rates(spark, raw_dir), static_dimensions(spark, raw_dir))
+def run_fact_ingest(spark: SparkSession, raw_dir: str, root: str, checkpoint_dir: str, **kw) -> FactTable:
+    """Ingest transactions under ``root``; the result is the fact table."""
+    sink = FactTable(root, raw_source.read_rates(spark, raw_dir), static_dimensions(spark, raw_dir))
     run_stream(spark, raw_dir, sink, checkpoint_dir, **kw)
     return sink
 
 
-def run_agg_daily(spark: SparkSession, raw_dir: str, root: str, checkpoint_dir: str, **kw) -> AggDailyMaintainer:
+def run_agg_daily(spark: SparkSession, raw_dir: str, root: str, checkpoint_dir: str, **kw) -> AggDaily:
     """Maintain agg_daily from the stream: late rows update their own date
     however late they land; re-sent copies never count."""
-    sink = AggDailyMaintainer(root, raw_source.read_rates(spark, raw_dir), static_dimensions(spark, raw_dir))
+    sink = AggDaily(root, raw_source.read_rates(spark, raw_dir), static_dimensions(spark, raw_dir))
     run_stream(spark, raw_dir, sink, checkpoint_dir, **kw)
     return sink

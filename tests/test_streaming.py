@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.plans import catalog
 from salesmart.plans.inputs import MartInputs
 from salesmart.streaming import hourly, ingest
 from tests.compare import assert_same_rows
@@ -71,3 +72,27 @@ def test_hourly_windows_brute_force(spark, sf0001):
         .sum()
     )
     assert_same_rows(got[["window_start", "n", "total_usd", "late_n"]], expected, rel=1e-7)
+
+
+def test_files_in_any_order_and_a_rerun(spark, sf0001):
+    """Three files whose modification times run against ``line_no``: every
+    registered stream equals its batch job, and a rerun adds nothing."""
+    folder = tempfile.mkdtemp(prefix="salesmart-landing-")
+    for t in DIMS:
+        spark.read.parquet(f"{sf0001}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
+    txns = spark.read.parquet(f"{sf0001}/transactions.parquet")
+    low, high = txns.select(F.percentile_approx("line_no", [0.3, 0.7])).first()[0]
+    path, seen = f"{folder}/transactions.parquet", set()
+    for age, part in enumerate((F.col("line_no") > high, F.col("line_no").between(low, high), F.col("line_no") < low)):
+        txns.where(part).coalesce(1).write.mode("append").parquet(path)
+        new = {f for f in os.listdir(path) if f.endswith(".parquet")} - seen
+        for name in new:
+            os.utime(f"{path}/{name}", (1_700_000_000 + 60 * age,) * 2)
+        seen |= new
+    batch = MartInputs(spark, folder)
+    for _ in range(2):
+        assert_same_rows(catalog.streaming_fact_ingest(spark, folder).toPandas(), batch.fact.toPandas())
+        assert_same_rows(catalog.streaming_agg_daily(spark, folder).toPandas(), batch.agg_daily.toPandas())
+    assert catalog.streaming_hourly_sales(spark, folder).agg(F.sum(F.col("n") + F.col("late_n"))).first()[0] == (
+        batch.transactions.count()
+    )
