@@ -60,16 +60,21 @@ class MissingRawTable(FileNotFoundError):
 
 
 def _load_any(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """A table in either format. Only a path that isn't there counts as a
+    missing table; an empty or unreadable one raises its own error."""
     base = raw_dir.rstrip("/")
     errors = []
     try:
         return spark.read.parquet(f"{base}/{name}.parquet")
     except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         errors.append(str(exc).splitlines()[0])
     try:
         return (
             spark.read.option("header", True)
             .option("escape", '"')
+            .option("multiLine", True)
             .option("inferSchema", False)
             .option("nullValue", None)
             .option("emptyValue", "")
@@ -78,6 +83,8 @@ def _load_any(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
             .csv(f"{base}/{name}.csv")
         )
     except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         errors.append(str(exc).splitlines()[0])
     raise MissingRawTable(f"raw table {name!r} not found under {raw_dir}: {'; '.join(errors)}")
 

@@ -3,6 +3,8 @@ and a round trip of the published CSV outputs."""
 
 from __future__ import annotations
 
+import pytest
+
 import math
 import os
 import tempfile
@@ -55,3 +57,22 @@ def test_fact_csv_round_trip(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="salesmart-out-"), "fact")
     write_csv_table(fact, out)
     assert_same_rows(read_csv_table(spark, out, FACT_SCHEMA).toPandas(), fact.toPandas(), rel=0.0)
+
+
+def test_published_text_keeps_line_breaks(spark, tmp_path):
+    from salesmart.sources.outputs import read_csv_table, write_csv_table
+
+    df = spark.createDataFrame([(1, 'two\nlines, "quoted"'), (2, "plain")], "id int, text string")
+    write_csv_table(df, f"{tmp_path}/out")
+    assert sorted(map(tuple, read_csv_table(spark, f"{tmp_path}/out", df.schema).collect())) == df.rdd.map(tuple).collect()
+
+
+def test_an_empty_rate_folder_is_an_error(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from salesmart.sources.raw import DEFAULT_RATES, read_rates
+
+    assert read_rates(spark, str(tmp_path)).count() == len(DEFAULT_RATES)
+    (tmp_path / "exchange_rates.parquet").mkdir()
+    with pytest.raises(AnalysisException):
+        read_rates(spark, str(tmp_path))
