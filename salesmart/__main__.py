@@ -27,6 +27,11 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--raw", required=True)
     r.add_argument("--staging", required=True)
     r.add_argument("--output", required=True)
+    r.add_argument("--comma", choices=("strip", "decimal"), default="strip", help="how a comma in an amount is read")
+    r.add_argument(
+        "--timestamps", action="append", default=[], metavar="LAYOUT", help="further layout, such as dd/MM/yyyy; may repeat"
+    )
+    r.add_argument("--file-order", action="store_true", help="number transactions without line_no in file order")
     s = sub.add_parser("stage", help="clean the raw extracts into staging")
     s.add_argument("--raw", required=True)
     s.add_argument("--staging", required=True)
@@ -40,21 +45,23 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def _write_reports(tables, folder: str) -> None:
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
-
-
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = get_session(args.master)
     if args.command == "refresh":
-        _, tables = jobs.daily_refresh(spark, args.raw, args.staging, args.output)
-        _write_reports(tables, f"{args.output.rstrip('/')}/reports")
+        jobs.daily_refresh(
+            spark,
+            args.raw,
+            args.staging,
+            args.output,
+            comma=args.comma,
+            formats=tuple(args.timestamps),
+            derive_order=args.file_order,
+        )
     elif args.command == "stage":
         jobs.stage(spark, args.raw, args.staging)
     elif args.command == "reports":
-        _write_reports(jobs.reports_from_outputs(spark, args.output), args.reports)
+        jobs.write_reports(jobs.reports_from_outputs(spark, args.output), args.reports)
     elif args.command == "query":
         fn = getattr(catalog, args.name, None)
         if fn is None or args.name.startswith("_"):

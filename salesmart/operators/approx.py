@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.util import materialize
+
 APPROX_QS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99, 0.999)
 
 
@@ -44,10 +46,10 @@ def approx_daily_distinct(df: DataFrame, key: str = "customer_id", rsd: float =
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.0095) -> DataFrame:
     """Keys whose share of rows is at least ``min_share``, with their counts.
 
-    Counting is one pass with map-side partial counts; the share cut uses
-    the total row count as a scalar subquery. Keys with a share of at least
+    Counting is one pass with map-side partial counts; the total is the sum
+    of the counts. Keys with a share of at least
     1% are always reported and keys under 0.9% never are.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("est_n"))
+    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("est_n")))
+    total = counts.select(F.sum("est_n")).scalar()
     return counts.where(F.col("est_n") >= F.lit(min_share) * total)

@@ -124,8 +124,8 @@ def with_status(df: DataFrame) -> DataFrame:
     return df.withColumn("status", normalize_status("status"))
 
 
-def with_parsed_ts(df: DataFrame) -> DataFrame:
-    return df.withColumn("ts", parse_timestamp("ts"))
+def with_parsed_ts(df: DataFrame, formats: tuple[str, ...] = ()) -> DataFrame:
+    return df.withColumn("ts", parse_timestamp("ts", formats))
 
 
 def with_parsed_amount(df: DataFrame, comma: str = "strip") -> DataFrame:
@@ -149,12 +149,13 @@ def stage_transactions(
     *,
     tokens=NULL_TOKENS,
     comma: str = "strip",
+    formats: tuple[str, ...] = (),
     default_rate: float = 1.0,
 ) -> DataFrame:
     """Clean raw transactions into staged transactions (one row per survivor)."""
     t = tokenize_transactions(raw, tokens)
     t = keep_first_by_unique_order(t, "txn_id", "line_no")
-    return clean_first_copies(t, rates, comma=comma, default_rate=default_rate)
+    return clean_first_copies(t, rates, comma=comma, formats=formats, default_rate=default_rate)
 
 
 def clean_first_copies(
@@ -162,13 +163,14 @@ def clean_first_copies(
     rates: DataFrame,
     *,
     comma: str = "strip",
+    formats: tuple[str, ...] = (),
     default_rate: float = 1.0,
 ) -> DataFrame:
     """Cleaning steps after dedup, for tokenized first copies: drop critical
     NULLs, normalise status, parse time and amount, convert to USD."""
     t = drop_incomplete(first, CRITICAL_COLUMNS)
     t = with_status(t)
-    t = with_parsed_ts(t).where(F.col("ts").isNotNull())
+    t = with_parsed_ts(t, formats).where(F.col("ts").isNotNull())
     t = with_parsed_amount(t, comma).where(F.col("amount").isNotNull())
     t = convert_currency(t, rates, default_rate)
     t = t.withColumn("date", calendar_date("ts"))
@@ -203,13 +205,15 @@ def classify_transactions(raw: DataFrame, *, tokens=NULL_TOKENS, comma: str = "s
 STAGED_CUSTOMER_COLUMNS = ("customer_id", "country", "signup_ts", "marketing_source", "signup_month")
 
 
-def stage_customers(raw: DataFrame, *, tokens=NULL_TOKENS, unknown: str = "Unknown") -> DataFrame:
+def stage_customers(
+    raw: DataFrame, *, tokens=NULL_TOKENS, unknown: str = "Unknown", formats: tuple[str, ...] = ()
+) -> DataFrame:
     """Clean customers: tokens to NULL, NULL country to ``unknown``, parsed
     ``signup_ts`` (a bad value becomes NULL, the row stays) and ``signup_month``.
     One row per input row: repeated rows and ids are kept."""
     c = nullify_tokens(raw, tokens)
     c = c.withColumn("country", F.coalesce(F.col("country"), F.lit(unknown)))
-    c = c.withColumn("signup_ts", parse_timestamp("signup_ts"))
+    c = c.withColumn("signup_ts", parse_timestamp("signup_ts", formats))
     c = c.withColumn("signup_month", calendar_month("signup_ts"))
     return c.select(*STAGED_CUSTOMER_COLUMNS)
 

@@ -43,7 +43,7 @@ def rfm_scores(staged: DataFrame, levels: int = 5) -> DataFrame:
     ``levels``: ``1 + floor(levels * a / N)``, ``a`` being the customers with a
     strictly smaller value (strictly larger recency)."""
     rev = materialize(customer_revenue(staged))
-    latest = staged.select(F.max("date")).scalar()
+    latest = rev.select(F.max("last_ts").cast("date")).scalar()
     base = rev.select(
         "customer_id",
         F.datediff(latest, F.col("last_ts").cast("date")).cast("int").alias("recency_days"),
@@ -92,6 +92,77 @@ def customers_without_purchases(customers: DataFrame, staged: DataFrame) -> Data
     return per.join(buyers, "customer_id", "left_anti")
 
 
+def retention_curve(customers: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per sign-up cohort and later month with sales: the cohort's size, its
+    customers who bought in that month, and those of them who had bought before.
+
+    Purchases are reduced to each customer's set of months, which the length of
+    the history bounds, before they are joined with the sign-ups.
+    """
+    cohorts = materialize(
+        customers.where(F.col("customer_id").isNotNull() & F.col("signup_ts").isNotNull())
+        .groupBy("customer_id")
+        .agg(calendar_month(F.min("signup_ts")).alias("cohort"))
+    )
+    months = materialize(staged.groupBy("customer_id").agg(F.collect_set(calendar_month("date")).alias("months")))
+    all_months = months.select(F.explode("months").alias("m")).distinct().select(F.collect_list("m")).scalar()
+    active = (
+        months.join(cohorts, "customer_id")
+        .select("cohort", F.array_min("months").alias("_first"), F.explode("months").alias("month"))
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_first") < F.col("month")).alias("returning"))
+    )
+    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    grid = sizes.withColumn("month", F.explode(all_months)).where(F.col("month") > F.col("cohort"))
+    zero = F.lit(0).cast("long")
+    return (
+        grid.join(active, ["cohort", "month"], "left")
+        .withColumns({"buyers": F.coalesce("buyers", zero), "returning": F.coalesce("returning", zero)})
+        .select(
+            "cohort",
+            "month",
+            F.months_between("month", "cohort").cast("int").alias("month_index"),
+            "cohort_size",
+            "buyers",
+            "returning",
+            (F.col("returning") / F.col("cohort_size")).alias("retention"),
+        )
+    )
+
+
+def product_pairs(staged: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Pairs of products that at least ``min_share`` of all customers bought
+    both of, and how far that exceeds chance.
+
+    A product that fewer customers bought can't be in such a pair and is left
+    out first. What remains is at most ``1 / min_share`` times as many products
+    as a usual customer buys, and that bounds the pairs of any one customer.
+    """
+    bought = materialize(staged.select("customer_id", "product_id").distinct())
+    total = bought.select(F.count_distinct("customer_id")).scalar()
+    enough = total * F.lit(min_share)
+    common = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough)
+    common = materialize(common)
+    baskets = (
+        bought.join(common.select("product_id"), "product_id", "left_semi")
+        .groupBy("customer_id")
+        .agg(F.array_sort(F.collect_list("product_id")).alias("basket"))
+    )
+    first = baskets.select(F.posexplode("basket").alias("_at", "product_a"), "basket")
+    later = F.slice("basket", F.col("_at") + 2, F.size("basket"))
+    pairs = (
+        first.select("product_a", F.explode(later).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("both_n"))
+        .where(F.col("both_n") >= enough)
+    )
+    a, b = (common.select(F.col("product_id").alias(f"product_{x}"), F.col("n").alias(f"{x}_n")) for x in "ab")
+    lift = F.col("both_n").cast("double") * total / (F.col("a_n").cast("double") * F.col("b_n"))
+    return pairs.join(a, "product_a").join(b, "product_b").select(
+        "product_a", "product_b", "both_n", "a_n", "b_n", lift.alias("lift")
+    )
+
+
 def rfm_features(rfm: DataFrame) -> DataFrame:
     """Clustering features of customers with positive monetary value."""
     return rfm.where(F.col("monetary") > 0).select(
@@ -117,13 +188,13 @@ def _assign(df: DataFrame, centroids: list[tuple[float, ...]]) -> DataFrame:
     ).drop("_best")
 
 
-def spend_segments(features: DataFrame, k: int = 5, max_iter: int = 100, seed: int = 7) -> DataFrame:
+def spend_segments(features: DataFrame, k: int = 5, max_iter: int = 100, seed: int = 7, max_steps: int = 10_000) -> DataFrame:
     """Converged k-means over the RFM features: ``(customer_id, segment,
     centroid_distance)``.
 
     Spark ML's k-means (k-means|| initialisation) gives the starting centres;
     Lloyd steps then run as DataFrame passes until no customer changes
-    segment, so every customer sits in the segment of its nearest centroid and
+    segment (it raises if they still do after ``max_steps``), so every customer sits in the segment of its nearest centroid and
     each centroid is the mean of its members. An empty segment is reseeded
     with the point farthest from its centroid. Only the k centroids (k x 3
     numbers) travel to the driver.
@@ -140,7 +211,7 @@ def spend_segments(features: DataFrame, k: int = 5, max_iter: int = 100, seed: i
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=max_iter, tol=0.0).fit(vec)
     centroids = [tuple(float(x) for x in c) for c in model.clusterCenters()]
     previous = None
-    for _ in range(max_iter):
+    for _ in range(max_steps):
         assigned = _assign(data, centroids)
         stats = assigned.groupBy("segment").agg(
             F.count(F.lit(1)).alias("m"), *[F.avg(f).alias(f) for f in FEATURES]
@@ -160,5 +231,7 @@ def spend_segments(features: DataFrame, k: int = 5, max_iter: int = 100, seed: i
         previous = centroids
         if not changed:
             break
+    else:
+        raise RuntimeError(f"the segments still change after {max_steps} steps")
     final = _assign(data, centroids)
     return final.select("customer_id", F.col("segment").cast("int"), "centroid_distance")

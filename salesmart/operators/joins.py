@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.util import materialize
+
 # Largest dimension (in rows) that is ever broadcast explicitly.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -80,9 +82,9 @@ def hot_keys(df: DataFrame, on: str, share: float = HOT_SHARE) -> list:
     One aggregation with map-side partial counts; at most ``1 / share`` keys
     reach the driver.
     """
-    counts = df.where(F.col(on).isNotNull()).groupBy(on).count()
-    total = df.select(F.count(F.lit(1))).scalar()
-    hot = counts.where(F.col("count") >= F.greatest(F.lit(1), total * F.lit(share)))
+    counts = materialize(df.groupBy(on).count())
+    total = counts.select(F.sum("count")).scalar()
+    hot = counts.where(F.col(on).isNotNull() & (F.col("count") >= F.greatest(F.lit(1), total * F.lit(share))))
     return [r[0] for r in hot.select(on).collect()]
 
 

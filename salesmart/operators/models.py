@@ -2,23 +2,24 @@
 sales forecast per region.
 
 Features are built with DataFrame expressions; training uses Spark ML
-(distributed logistic regression) or, for the per-region forecast, a small
-robust fit per region over its daily series (one row per day, so a group is
-bounded by the length of the history, not by the data volume).
+(distributed logistic regression); the forecast is made of Spark aggregates
+over one row per region and day.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import weekday_position
+from salesmart.operators.joins import broadcast_if_small
+from salesmart.operators.util import materialize
 
 # --- refund risk -------------------------------------------------------------
 
-REFUND_CATEGORICAL = ("category", "region", "currency", "marketing_source")
+REFUND_TEXTS = ("category", "region", "country", "currency", "marketing_source")
+HISTORY = ("customer_id", "product_id")
+REFUND_NUMBERS = ("log_abs_usd", "hour", "weekday", "month", *(f"{k}_{x}" for k in HISTORY for x in ("rows", "refunds")))
 
 
 def _one_per_key(dim: DataFrame, key: str, cols: list[str]) -> DataFrame:
@@ -27,63 +28,67 @@ def _one_per_key(dim: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return dim.groupBy(key).agg(*[F.min(c).alias(c) for c in cols])
 
 
+def _history(staged: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` and date: how many transactions it had before that date and
+    the share of them that were refunded, drawn towards a tenth where there
+    are few. Days are summed first, so a busy key has one row per day."""
+    daily = staged.groupBy(key, "date").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("status") == "refunded").alias("_r")
+    )
+    earlier = Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    n, refunded = (F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("_n", "_r"))
+    return daily.select(
+        key, "date", F.log1p(n).alias(f"{key}_rows"), ((refunded + 1) / (n + 10)).alias(f"{key}_refunds")
+    )
+
+
 def refund_features(staged: DataFrame, products: DataFrame, customers: DataFrame, region_map: DataFrame) -> DataFrame:
-    """One row per staged transaction with the model's inputs and its label."""
+    """One row per staged transaction with the model's inputs and its label.
+
+    The sign of the amount is left out: refunds are booked with a negative
+    amount, so it is known only when the outcome is.
+    """
+    staged = materialize(staged)
     prod = _one_per_key(products, "product_id", ["category"])
     cust = _one_per_key(customers, "customer_id", ["country", "marketing_source"])
-    regions = region_map.where(F.col("country").isNotNull()).groupBy("country").agg(F.min("region").alias("region"))
-    t = staged.join(prod, "product_id", "left").join(cust, "customer_id", "left").join(
-        F.broadcast(regions), "country", "left"
-    )
-    usd = F.col("amount_usd")
-    # Fold free-text values onto a bounded vocabulary so the one-hot width
-    # does not grow with the data: a campaign string counts as its channel
-    # ("ads?utm_source=..." is "ads"), and case is ignored.
-    folded = {
-        "category": F.lower(F.trim("category")),
-        "region": F.col("region"),
-        "currency": F.upper(F.trim("currency")),
-        "marketing_source": F.lower(F.split(F.trim("marketing_source"), "[?]").getItem(0)),
-    }
+    regions, _ = broadcast_if_small(_one_per_key(region_map.where(F.col("country").isNotNull()), "country", ["region"]))
+    t = staged.join(prod, "product_id", "left").join(cust, "customer_id", "left").join(regions, "country", "left")
+    for key in HISTORY:
+        t = t.join(_history(staged, key), [key, "date"], "left")
     return t.select(
         "line_no",
         "txn_id",
         "status",
-        *[F.coalesce(folded[c], F.lit("missing")).alias(c) for c in REFUND_CATEGORICAL],
-        F.log1p(F.abs(usd)).alias("log_abs_usd"),
-        (usd < 0).cast("double").alias("is_negative"),
-        F.hour("ts").cast("double").alias("hour"),
+        *[F.coalesce(F.col(c), F.lit("missing")).alias(c) for c in REFUND_TEXTS],
+        F.log1p(F.abs("amount_usd")).alias("log_abs_usd"),
+        *[F.date_part(F.lit(part), "ts").cast("double").alias(part) for part in ("hour", "month")],
         weekday_position("ts").cast("double").alias("weekday"),
-        F.month("ts").cast("double").alias("month"),
+        *[f"{key}_{x}" for key in HISTORY for x in ("rows", "refunds")],
         (F.col("status") == "refunded").cast("double").alias("label"),
         # Deterministic 80/20 split on the transaction's line number.
-        ((F.xxhash64("line_no") % 10 + 10) % 10 < 8).alias("is_train"),
+        (F.pmod(F.xxhash64("line_no"), F.lit(10)) < 8).alias("is_train"),
     )
 
 
-def refund_risk(features: DataFrame, max_iter: int = 50, reg: float = 0.01) -> tuple[DataFrame, float]:
+def refund_risk(
+    features: DataFrame, max_iter: int = 50, reg: float = 0.01, width: int = 4096
+) -> tuple[DataFrame, float]:
     """Train logistic regression on the training split and score every row.
 
-    Returns ``(scores, holdout_auc)``; scores have ``line_no, txn_id, status,
-    refund_probability, is_train``.
+    Texts are hashed whole into ``width`` features, so free text neither widens
+    the model nor passes through the driver. Returns ``(scores, holdout_auc)``;
+    scores have ``line_no, txn_id, status, refund_probability, is_train``.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in REFUND_CATEGORICAL]
-    ohe = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in REFUND_CATEGORICAL],
-        outputCols=[f"{c}_vec" for c in REFUND_CATEGORICAL],
-        handleInvalid="keep",
-    )
-    numeric = ["log_abs_usd", "is_negative", "hour", "weekday", "month"]
-    asm = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in REFUND_CATEGORICAL], outputCol="features")
+    hashed = FeatureHasher(inputCols=list(REFUND_TEXTS), outputCol="texts", numFeatures=width)
+    asm = VectorAssembler(inputCols=[*REFUND_NUMBERS, "texts"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)
-    train = features.where("is_train")
-    model = Pipeline(stages=[*idx, ohe, asm, lr]).fit(train)
+    model = Pipeline(stages=[hashed, asm, lr]).fit(features.where("is_train"))
     scored = model.transform(features)
     holdout = scored.where(~F.col("is_train"))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(holdout)
@@ -100,50 +105,48 @@ def refund_risk(features: DataFrame, max_iter: int = 50, reg: float = 0.01) -> t
 # --- daily sales forecast ------------------------------------------------------
 
 
-def _weekday_profile(y: pd.Series, weeks: int) -> pd.Series:
-    """Median of each weekday over the last ``weeks`` weeks of a daily series."""
-    last = y.iloc[-7 * weeks :]
-    prof = last.groupby(last.index.dayofweek).median()
-    return prof.reindex(range(7)).fillna(float(last.median()) if len(last) else 0.0)
+def _weekday_medians(days: DataFrame) -> DataFrame:
+    """The median of each region's weekdays; a weekday that a short history lacks
+    takes the region's overall median."""
+    usual = days.groupBy("region").agg(F.median("total_usd").alias("_usual"))
+    per = days.groupBy("region", "weekday").agg(F.median("total_usd").alias("_median"))
+    every = usual.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+    return every.join(per, ["region", "weekday"], "left").select(
+        "region", "weekday", F.coalesce("_median", "_usual").alias("forecast_usd")
+    )
 
 
-def _fit_region(pdf: pd.DataFrame, horizon: int, holdout: int, weeks: int) -> pd.DataFrame:
-    """Weekday-median model for one region's daily series.
+def daily_sales_forecast(agg_daily: DataFrame, horizon: int = 28, holdout: int = 28) -> DataFrame:
+    """Per region: USD sales of the ``horizon`` days after the last date of
+    ``agg_daily``, the same days for every region.
 
-    Daily totals are heavy-tailed (bulk orders), so the model is the median
-    of each weekday over the trailing ``weeks`` weeks, robust to single huge
-    days. Days without sales count as 0. ``holdout_mae`` is the mean absolute
-    error on the last ``holdout`` days of a model fitted without them.
+    Daily totals are heavy-tailed (bulk orders), so the model is the median of
+    each weekday over the region's whole history, in which days without sales
+    count as 0. ``holdout_mae`` is the mean absolute error on the last
+    ``holdout`` days of a model fitted without them; null for a region whose
+    history is no longer than that.
     """
-    pdf = pdf.sort_values("date")
-    idx = pd.to_datetime(pdf["date"])
-    days = pd.date_range(idx.min(), idx.max(), freq="D")
-    y = pd.Series(pdf["total_usd"].to_numpy(dtype="float64"), index=idx).reindex(days, fill_value=0.0)
-    mae = np.nan
-    if len(y) > 2 * holdout:
-        train, test = y.iloc[:-holdout], y.iloc[-holdout:]
-        prof = _weekday_profile(train, weeks)
-        mae = float(np.mean(np.abs(prof.loc[test.index.dayofweek].to_numpy() - test.to_numpy())))
-    prof = _weekday_profile(y, weeks)
-    future = pd.date_range(days[-1] + pd.Timedelta(days=1), periods=horizon, freq="D")
-    return pd.DataFrame(
-        {
-            "region": pdf["region"].iloc[0],
-            "date": future.date,
-            "horizon_day": np.arange(1, horizon + 1, dtype="int32"),
-            "forecast_usd": prof.loc[future.dayofweek].to_numpy(dtype="float64"),
-            "holdout_mae": mae,
-        }
+    daily = materialize(agg_daily.groupBy("region", "date").agg(F.sum("total_usd").alias("total_usd")))
+    last = daily.agg(F.max("date")).first()[0]
+    weekday = weekday_position("date").cast("int")
+    calendar = daily.groupBy("region").agg(F.explode(F.sequence(F.min("date"), F.lit(last).cast("date"))).alias("date"))
+    days = materialize(
+        calendar.join(daily, ["region", "date"], "left").select(
+            "region", "date", weekday.alias("weekday"), F.coalesce("total_usd", F.lit(0.0)).alias("total_usd")
+        )
+    )
+    held_out = F.col("date") > F.date_sub(F.lit(last).cast("date"), holdout)
+    error = (
+        days.where(held_out)
+        .join(_weekday_medians(days.where(~held_out)), ["region", "weekday"])
+        .groupBy("region")
+        .agg(F.avg(F.abs(F.col("total_usd") - F.col("forecast_usd"))).alias("holdout_mae"))
+    )
+    ahead = days.select("region").distinct().withColumn("horizon_day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    ahead = ahead.withColumn("date", F.date_add(F.lit(last).cast("date"), F.col("horizon_day")))
+    return (
+        ahead.withColumn("weekday", weekday)
+        .join(_weekday_medians(days), ["region", "weekday"])
+        .join(error, "region", "left")
+        .select("region", "date", "horizon_day", "forecast_usd", "holdout_mae")
     )
-
-
-def daily_sales_forecast(agg_daily: DataFrame, horizon: int = 28, holdout: int = 28, weeks: int = 12) -> DataFrame:
-    """Per region: the next ``horizon`` days of USD sales from a weekday-median
-    model of the region's daily totals in agg_daily.
-
-    Spark sums agg_daily to one row per region and day; each region's series
-    (one row per day, bounded by the length of the history) is then fitted in
-    its own task."""
-    daily = agg_daily.groupBy("region", "date").agg(F.sum("total_usd").alias("total_usd"))
-    schema = "region string, date date, horizon_day int, forecast_usd double, holdout_mae double"
-    return daily.groupBy("region").applyInPandas(lambda pdf: _fit_region(pdf, horizon, holdout, weeks), schema)

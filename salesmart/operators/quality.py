@@ -21,8 +21,8 @@ from salesmart.functions import (
 )
 from salesmart.operators import cleaning
 from salesmart.operators.joins import broadcast_if_small
-from salesmart.operators.quantiles import describe, exact_quantiles
-from salesmart.operators.util import ranked_top
+from salesmart.operators.quantiles import COUNT, describe, exact_quantiles, quantiles_from_counts, value_counts
+from salesmart.operators.util import materialize, ranked_top
 
 FUNNEL_STAGES = ("raw", "after_dedup", "after_nulls", "after_dates", "after_amounts", "fact", "agg_daily")
 
@@ -153,10 +153,10 @@ def amount_profile(staged: DataFrame) -> DataFrame:
 def amount_outliers(staged: DataFrame, q: float = 0.999) -> DataFrame:
     """One row: the ``q`` quantile of local amounts and the number of rows
     strictly above it. No row is removed."""
-    threshold = exact_quantiles(staged, "amount", [q]).select("value").scalar()
-    return staged.agg(F.count_if(F.col("amount") > threshold).alias("outliers")).select(
-        threshold.alias("threshold"), "outliers"
-    )
+    counts = value_counts(staged, "amount")
+    threshold = quantiles_from_counts(counts, "amount", [q]).select("value").scalar()
+    above = F.coalesce(F.sum(F.when(F.col("amount") > threshold, F.col(COUNT))), F.lit(0))
+    return counts.agg(above.alias("outliers")).select(threshold.alias("threshold"), "outliers")
 
 
 def usd_amount_profile(staged: DataFrame) -> DataFrame:
@@ -359,3 +359,68 @@ def dim_conflicts(staged_dim: DataFrame, key: str, values_col: str, out_name: st
     return per_id.where(F.col("rows") > 1).select(
         key, F.col("rows").cast("long").alias("rows"), out_name, (F.col("_distinct_rows") == 1).alias("identical")
     )
+
+
+def sales_spikes(staged: DataFrame) -> DataFrame:
+    """Dates whose USD total lies beyond 1.5 interquartile ranges, with what
+    may explain them: the usual number of rows, the date's most extreme row and
+    the most rows that landed in one hour.
+
+    Rows are counted per date and landing hour first, so a busy date costs one
+    partial row per hour and task.
+    """
+    usd = F.col("amount_usd")
+    hourly = staged.groupBy("date", F.date_trunc("hour", F.col("landed_at")).alias("_hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(usd).alias("total_usd"),
+        F.min(F.struct((-F.abs(usd)).alias("size"), "line_no", "amount_usd")).alias("top"),
+    )
+    daily = materialize(
+        hourly.groupBy("date").agg(
+            F.sum("total_usd").alias("total_usd"),
+            F.sum("n").alias("n"),
+            F.min("top").alias("top"),
+            F.max("n").alias("landing_peak_n"),
+        )
+    )
+    quartile = exact_quantiles(daily, "total_usd", [0.25, 0.75])
+    q1, q3 = (quartile.where(F.col("q") == q).select("value").scalar() for q in (0.25, 0.75))
+    median_n = exact_quantiles(daily, "n", [0.5]).select("value").scalar()
+    fenced = daily.select("*", q1.alias("q1"), q3.alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    kind = F.when(F.col("total_usd") > F.col("q3") + reach, "peak").when(F.col("total_usd") < F.col("q1") - reach, "drop")
+    return fenced.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
+        "date",
+        "kind",
+        "total_usd",
+        "n",
+        median_n.cast("double").alias("median_n"),
+        F.col("top.line_no").alias("top_line_no"),
+        F.col("top.amount_usd").alias("top_usd"),
+        "landing_peak_n",
+    )
+
+
+def fx_sensitivity(staged: DataFrame, rates: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """USD totals of each currency without a rate under alternative rate
+    tables; a scenario that doesn't list the currency values it at 1.0.
+
+    Transactions are summed per currency before anything is joined. A currency
+    with several rates in a scenario gives a row for each.
+    """
+    per = staged.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("_local"), F.sum("amount_usd").alias("default_usd")
+    )
+    unlisted = per.join(rates.select("currency"), "currency", "left_anti")
+    names = scenarios.select(F.collect_set("scenario")).scalar()
+    grid = unlisted.withColumn("scenario", F.explode(names))
+    rate = F.coalesce(F.col("rate_to_usd"), F.lit(1.0))
+    return grid.join(scenarios.distinct(), ["scenario", "currency"], "left").select(
+        "scenario",
+        "currency",
+        rate.alias("rate_to_usd"),
+        F.col("rate_to_usd").isNotNull().alias("has_rate"),
+        "n",
+        "default_usd",
+        (F.col("_local") * rate).alias("scenario_usd"),
+    )

@@ -29,9 +29,6 @@ from salesmart.operators.util import materialize
 
 DEFAULT_BUCKETS = 64
 SKETCH_ACCURACY = 10_000
-# Largest number of distinct values per group handled in a single task; the
-# bound is checked on the counted values before that path is taken.
-SINGLE_TASK_DISTINCT_LIMIT = 1_000_000
 _GLOBAL = "_qgroup"
 COUNT = "_n"
 
@@ -62,31 +59,12 @@ def _attach(df: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(per_group, keys)
 
 
-def largest_group(vc: DataFrame, groups: Sequence[str] = ()) -> int:
-    """Distinct values in the largest group of a value-count table (an action
-    over the small checkpointed table)."""
-    if not groups:
-        return vc.count()
-    row = vc.groupBy(*groups).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
-def fits_one_task(vc: DataFrame, groups: Sequence[str] = (), limit: int = SINGLE_TASK_DISTINCT_LIMIT) -> bool:
-    """True when every group has at most ``limit`` distinct values."""
-    return largest_group(vc, groups) <= limit
-
-
 def rank_from_counts(
     vc: DataFrame, value: str, groups: Sequence[str] = (), *, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """From value counts, one row per distinct ``(groups, value)`` with ``_n``
-    and ``_below``, the number of values of its group strictly smaller.
-
-    When every group is proven small, one window per group does it;
-    otherwise groups are cut into buckets first (see the module notes)."""
-    if fits_one_task(vc, groups):
-        w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        return vc.select(*groups, value, COUNT, F.coalesce(F.sum(COUNT).over(w), F.lit(0)).alias("_below"))
+    and ``_below``, the number of values of its group strictly smaller. Groups
+    are cut into buckets (see the module notes)."""
     vk, g = _keys(vc, groups)
     fracs = [i / buckets for i in range(1, buckets)]
     splits = vk.groupBy(*g).agg(F.percentile_approx(value, fracs, SKETCH_ACCURACY).alias("_splits"))
@@ -128,14 +106,7 @@ def quantiles_from_counts(
     ``1 + (n - 1) q``, interpolated linearly between its neighbours. Without
     groups there is always one row per ``q`` (NULL when there is no value);
     with groups, one row per group that has values and per ``q``.
-
-    When every group is proven to hold at most ``SINGLE_TASK_DISTINCT_LIMIT``
-    distinct values, Spark's exact ``percentile`` with the counts as
-    frequencies does it in one aggregation; larger groups take the bucketed,
-    fully distributed path.
     """
-    if fits_one_task(vc, groups):
-        return _percentile_from_counts(vc, value, qs, groups)
     vk, g = _keys(vc, groups)
     if groups:
         stats = vk.groupBy(*g).agg(F.sum(COUNT).alias("_cnt"))
@@ -174,19 +145,6 @@ def quantiles_from_counts(
     return out if groups else out.drop(_GLOBAL)
 
 
-def _percentile_from_counts(vc: DataFrame, value: str, qs: Sequence[float], groups: Sequence[str]) -> DataFrame:
-    q_list = [float(q) for q in qs]
-    pct = F.percentile(F.col(value), F.array(*[F.lit(q) for q in q_list]), F.col(COUNT))
-    if groups:
-        per = vc.groupBy(*groups).agg(pct.alias("_v"))
-    else:
-        per = vc.agg(pct.alias("_v"))
-    q_arr = F.array(*[F.lit(q) for q in q_list])
-    return per.select(*groups, F.posexplode(q_arr).alias("_i", "q"), "_v").select(
-        *groups, "q", F.element_at("_v", F.col("_i") + 1).alias("value")
-    )
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -207,11 +165,6 @@ def wide_quantiles(long: DataFrame, named_qs: dict[str, float], groups: Sequence
     return long.agg(*aggs)
 
 
-def quantile_columns(df: DataFrame, value: str, named_qs: dict[str, float], groups: Sequence[str] = ()) -> DataFrame:
-    """Wide form of ``exact_quantiles``: one column per name in ``named_qs``."""
-    return wide_quantiles(exact_quantiles(df, value, list(named_qs.values()), groups), named_qs, groups)
-
-
 def describe(
     df: DataFrame,
     value: str,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import WEEKDAYS, calendar_month, in_millions, weekday_position
 from salesmart.operators.mart import AGG_KEYS
 from salesmart.operators.quantiles import exact_quantiles
-from salesmart.operators.util import ranked_top, top_per_group
+from salesmart.operators.util import materialize, ranked_top, top_per_group
 
 
 def category_summary(report: DataFrame) -> DataFrame:
@@ -35,9 +35,8 @@ def _complete_matrix(cells: DataFrame, row_key: str, col_key: str, measure: str,
     """Every (row_key, col_key) pair of an aggregated matrix in long form, with
     ``zero`` for the empty cells.
 
-    Both the grid and the values come from ``cells`` (one row per non-empty
-    cell), so the report rows are aggregated once; the repeated references
-    to ``cells`` reuse its shuffle. The column keys (regions, categories: few
+    ``cells`` (one row per non-empty cell) is a materialised table, so the
+    report rows are aggregated once. The column keys (regions, categories: few
     values) are gathered into one array by a scalar subquery and exploded
     against the distinct row keys, so the grid needs no cross join.
     """
@@ -52,7 +51,7 @@ def _complete_matrix(cells: DataFrame, row_key: str, col_key: str, measure: str,
 
 def region_by_source(report: DataFrame) -> DataFrame:
     """USD per (region, marketing source), every pair present, empty cells 0."""
-    cells = report.groupBy("region", "marketing_source").agg(F.sum("amount_usd").alias("total_usd"))
+    cells = materialize(report.groupBy("region", "marketing_source").agg(F.sum("amount_usd").alias("total_usd")))
     full = _complete_matrix(cells, "marketing_source", "region", "total_usd", 0.0)
     return full.select("region", "marketing_source", "total_usd")
 
@@ -83,13 +82,46 @@ def weekday_sales(report: DataFrame) -> DataFrame:
     return days.join(sums, "position", "left").select("position", "weekday", "total_usd")
 
 
-def country_by_category(report: DataFrame) -> DataFrame:
-    """Row counts per (country, category), every pair present, empty cells 0."""
-    cells = report.groupBy("country", "category").agg(F.count(F.lit(1)).alias("n"))
+def _demand(report: DataFrame) -> DataFrame:
+    """Row counts of the (country, category) pairs that occur."""
+    return materialize(report.groupBy("country", "category").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _demand_matrix(cells: DataFrame) -> DataFrame:
     full = _complete_matrix(cells, "country", "category", "n", 0)
     return full.select("country", "category", F.col("n").cast("long"))
 
 
+def country_by_category(report: DataFrame) -> DataFrame:
+    """Row counts per (country, category), every pair present, empty cells 0."""
+    return _demand_matrix(_demand(report))
+
+
+def country_category_lift(report: DataFrame) -> DataFrame:
+    """Row counts per (country, category) against what the totals of the country
+    and the category let expect, every pair present. ``residual`` is positive
+    where there is more demand than expected."""
+    cells = _demand(report)
+    by_country = cells.groupBy("country").agg(F.sum("n").alias("_country_n"))
+    by_category = cells.groupBy("category").agg(F.sum("n").alias("_category_n"))
+    total = cells.select(F.sum("n")).scalar()
+    expected = F.col("_country_n").cast("double") * F.col("_category_n") / total
+    return (
+        _demand_matrix(cells)
+        .join(by_country, "country")
+        .join(by_category, "category")
+        .withColumn("expected", expected)
+        .select(
+            "country",
+            "category",
+            "n",
+            "expected",
+            (F.col("n") / F.col("expected")).alias("lift"),
+            ((F.col("n") - F.col("expected")) / F.sqrt("expected")).alias("residual"),
+        )
+    )
+
+
 def matrix_shape(report: DataFrame) -> DataFrame:
     """Distinct countries and categories of the report rows."""
     return report.agg(
@@ -106,8 +138,10 @@ def top_countries(report: DataFrame, n: int = 20) -> DataFrame:
 def country_category_heatmap(report: DataFrame, n: int = 20) -> DataFrame:
     """Country-by-category counts restricted to the top ``n`` countries; every
     category stays, zeros included."""
-    top = F.broadcast(top_countries(report, n).select("country"))
-    return country_by_category(report).join(top, "country", "left_semi")
+    cells = _demand(report)
+    counts = cells.groupBy("country").agg(F.sum("n").alias("n"))
+    top = F.broadcast(counts.orderBy(F.desc("n"), F.asc("country")).limit(n).select("country"))
+    return _demand_matrix(cells).join(top, "country", "left_semi")
 
 
 def region_source_millions(report: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ folder per job, replacing what an earlier run wrote.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +21,13 @@ from salesmart.operators import (
     models,
     quality,
     reports,
+    restatement,
 )
 from salesmart.plans import jobs
 from salesmart.plans.incremental import IncrementalFact
 from salesmart.plans.inputs import MartInputs
 from salesmart.sources.locations import mart_locations
+from salesmart.sources.raw import read_raw_table
 from salesmart.streaming import hourly, ingest
 
 
@@ -93,10 +94,7 @@ def build_agg_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
 def daily_mart_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Full refresh: staging, mart, reports; returns the daily aggregate."""
     loc = _loc(spark, raw_dir, "daily_mart_refresh")
-    agg, tables = jobs.daily_refresh(spark, raw_dir, loc.staging, loc.output)
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{loc.root}/reports/{name}")
-    return agg
+    return jobs.daily_refresh(spark, raw_dir, loc.staging, loc.output)[0]
 
 
 def build_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -104,10 +102,7 @@ def build_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
     report with its row count (the tables are written beside the outputs)."""
     loc = _loc(spark, raw_dir, "build_reports")
     _published(spark, raw_dir, "build_reports")
-    tables = jobs.reports_from_outputs(spark, loc.output)
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{loc.root}/reports/{name}")
-    written = {name: spark.read.parquet(f"{loc.root}/reports/{name}") for name in tables}
+    written = jobs.write_reports(jobs.reports_from_outputs(spark, loc.output), f"{loc.output}/reports")
     return jobs.report_tables_summary(written)
 
 
@@ -157,6 +152,27 @@ def streaming_hourly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- quality profiles -----------------------------------------------------------
 
 
+def sales_spike_diagnosis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.sales_spikes(_inputs(spark, raw_dir).transactions)
+
+
+def fx_sensitivity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _inputs(spark, raw_dir)
+    return quality.fx_sensitivity(m.transactions, m.rates, read_raw_table(spark, raw_dir, "rate_scenarios"))
+
+
+def late_row_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _inputs(spark, raw_dir)
+    return restatement.late_rows(mart.enrich(m.transactions, m.products, m.customers, m.region_map))
+
+
+def parsing_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily totals under the current parsing and under day-first timestamps
+    and decimal commas, before the refresh is switched over."""
+    other = MartInputs(spark, raw_dir, comma="decimal", formats=("dd/MM/yyyy", "dd/MM/yyyy HH:mm"))
+    return restatement.compare_daily(_inputs(spark, raw_dir).agg_daily, other.agg_daily, "current", "documented")
+
+
 def row_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _inputs(spark, raw_dir)
     return quality.row_funnel(cleaning.classify_transactions(m.raw_transactions), m.fact, m.agg_daily)
@@ -280,6 +296,10 @@ def top_countries(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.top_countries(_inputs(spark, raw_dir).report)
 
 
+def country_category_lift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.country_category_lift(_inputs(spark, raw_dir).report)
+
+
 def country_category_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.country_category_heatmap(_inputs(spark, raw_dir).report)
 
@@ -410,6 +430,15 @@ def customers_without_purchases(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.customers_without_purchases(m.customers, m.transactions)
 
 
+def customer_retention_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _inputs(spark, raw_dir)
+    return customers.retention_curve(m.customers, m.transactions)
+
+
+def product_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.product_pairs(_inputs(spark, raw_dir).transactions)
+
+
 def customer_spend_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     rfm = customers.rfm_scores(_inputs(spark, raw_dir).transactions)
     return customers.spend_segments(customers.rfm_features(rfm))

@@ -20,7 +20,11 @@ full refresh over all landed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+from functools import cached_property
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import cleaning, mart
@@ -43,9 +47,14 @@ class IncrementalFact:
         return base if batch is None else f"{base}/batch={batch}"
 
     def _read(self, kind: str) -> DataFrame | None:
+        """A table of this job, or None before its first batch is written. Any
+        other failure to read it is raised: taking it for an empty table would
+        load rows twice."""
         try:
             return self.spark.read.parquet(self._path(kind))
-        except Exception:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def committed(self) -> set[int]:
@@ -70,15 +79,26 @@ class IncrementalFact:
     def landed(self) -> DataFrame:
         """Raw transactions (tokens as NULL) with their batch number."""
         raw = cleaning.tokenize_transactions(raw_source.read_raw_table(self.spark, self.raw_dir, "transactions"))
-        first_day = raw.select(F.min(F.col("landed_at").cast("date"))).scalar()
-        batch = F.floor(F.datediff(F.col("landed_at").cast("date"), first_day) / F.lit(self.days)).cast("int")
+        batch = F.floor(F.datediff(F.col("landed_at").cast("date"), F.lit(self.first_day)) / F.lit(self.days)).cast("int")
         return raw.withColumn("batch", batch)
 
+    @cached_property
+    def first_day(self) -> date | None:
+        raw = raw_source.read_raw_table(self.spark, self.raw_dir, "transactions")
+        return raw.agg(F.min(F.col("landed_at")).cast("date")).first()[0]
+
+    def _landed_in(self, batch: int) -> Column:
+        """The landing times of a batch as constants, which reach the scan: a
+        batch reads its own days, not the whole table."""
+        start, end = (self.first_day + timedelta(days=self.days * b) for b in (batch, batch + 1))
+        at = F.col("landed_at")
+        return (at >= F.lit(str(start)).cast("timestamp_ntz")) & (at < F.lit(str(end)).cast("timestamp_ntz"))
+
     def merge_batch(self, landed: DataFrame, batch: int, dims: dict[str, DataFrame], rates: DataFrame) -> None:
         """Merge one batch; a committed batch is a no-op."""
         if batch in self.committed():
             return
-        rows = landed.where(F.col("batch") == batch).drop("batch")
+        rows = landed.where(self._landed_in(batch)).drop("batch")
         firsts = cleaning.keep_first_by_unique_order(rows, "txn_id", "line_no")
         seen = self._read("seen")
         if seen is not None:

@@ -19,10 +19,19 @@ from salesmart.sources import raw as raw_source
 class MartInputs:
     """The tables of one mart, computed from ``raw_dir`` on demand."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, *, comma: str = "strip", derive_order: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_dir: str,
+        *,
+        comma: str = "strip",
+        formats: tuple[str, ...] = (),
+        derive_order: bool = False,
+    ):
         self.spark = spark
         self.raw_dir = raw_dir
         self.comma = comma
+        self.formats = formats
         self.derive_order = derive_order
 
     # raw zone
@@ -50,12 +59,12 @@ class MartInputs:
     @cached_property
     def transactions(self) -> DataFrame:
         """Staged transactions."""
-        return cleaning.stage_transactions(self.raw_transactions, self.rates, comma=self.comma)
+        return cleaning.stage_transactions(self.raw_transactions, self.rates, comma=self.comma, formats=self.formats)
 
     @cached_property
     def customers(self) -> DataFrame:
         """Staged customers."""
-        return cleaning.stage_customers(self.raw_customers)
+        return cleaning.stage_customers(self.raw_customers, formats=self.formats)
 
     @cached_property
     def products(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import cleaning, distributions, mart, quality, reports
 from salesmart.operators.util import materialize
+from salesmart.plans.inputs import MartInputs
 from salesmart.sources import raw as raw_source
 from salesmart.sources.outputs import FACT_SCHEMA, read_csv_table, read_outputs, write_outputs
 from salesmart.sources.staging import read_staging, write_staging
@@ -23,20 +24,18 @@ from salesmart.sources.staging import read_staging, write_staging
 log = logging.getLogger(__name__)
 
 
-def stage(spark: SparkSession, raw_dir: str, staging_dir: str, names=("transactions", "customers", "products")) -> dict[str, DataFrame]:
+def stage(
+    spark: SparkSession, raw_dir: str, staging_dir: str, names=("transactions", "customers", "products"), **options
+) -> dict[str, DataFrame]:
     """Clean the raw extracts and write them to staging as Parquet.
 
-    Fails when a raw table or column is missing. Returns lazy scans of the
-    written tables.
+    Fails when a raw table or column is missing. ``options`` are those of
+    ``MartInputs``: how commas and further timestamp layouts are read, and
+    whether transactions without a line number are numbered in file order.
+    Returns lazy scans of the written tables.
     """
-    builders = {
-        "transactions": lambda: cleaning.stage_transactions(
-            raw_source.read_raw_table(spark, raw_dir, "transactions"), raw_source.read_rates(spark, raw_dir)
-        ),
-        "customers": lambda: cleaning.stage_customers(raw_source.read_raw_table(spark, raw_dir, "customers")),
-        "products": lambda: cleaning.stage_products(raw_source.read_raw_table(spark, raw_dir, "products")),
-    }
-    tables = {name: builders[name]() for name in names}
+    inputs = MartInputs(spark, raw_dir, **options)
+    tables = {name: getattr(inputs, name) for name in names}
     write_staging(tables, staging_dir)
     return read_staging(spark, staging_dir, names)
 
@@ -116,6 +115,14 @@ def reports_from_outputs(spark: SparkSession, output_dir: str) -> dict[str, Data
     return build_reports(outs["fact_transactions"], outs["agg_daily"])
 
 
+def write_reports(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each report as a Parquet table under ``folder``, replacing the
+    earlier one; returns the written tables."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+    return {name: df.sparkSession.read.parquet(f"{folder.rstrip('/')}/{name}") for name, df in tables.items()}
+
+
 def report_tables_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """``(report, rows)`` for a set of report tables: one aggregate per table,
     combined into a single result."""
@@ -135,19 +142,23 @@ def daily_refresh(
     *,
     retries: int = 1,
     compute_reports: bool = True,
+    **options,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Full refresh: stage, publish the mart, then build the reports from the
-    written outputs. The whole run is retried ``retries`` times on failure;
-    a missing raw input fails immediately.
+    written outputs and write them under ``output_dir/reports``. The whole run,
+    report writes included, is retried ``retries`` times on failure; a missing
+    raw input fails immediately. ``options`` are those of ``stage``.
 
-    Returns the published daily aggregate and the report tables.
+    Returns the published daily aggregate and the written report tables.
     """
     attempt = 0
     while True:
         try:
-            stage(spark, raw_dir, staging_dir)
+            stage(spark, raw_dir, staging_dir, **options)
             outs = publish_mart(spark, staging_dir, raw_dir, output_dir)
-            tables = reports_from_outputs(spark, output_dir) if compute_reports else {}
+            tables = {}
+            if compute_reports:
+                tables = write_reports(reports_from_outputs(spark, output_dir), f"{output_dir.rstrip('/')}/reports")
             return outs["agg_daily"], tables
         except (raw_source.MissingRawTable, ValueError):
             raise

@@ -517,6 +517,101 @@ FROM (
   UNION ALL SELECT 'fact_multiplication', (SELECT count(*) FROM stg_txn), (SELECT count(*) FROM fact))
 """)
 
+COUNTRY_CATEGORY_LIFT_SQL = _q(""",
+total AS (SELECT count(*) AS rows FROM report),
+per_country AS (SELECT country, count(*) AS cn FROM report GROUP BY 1),
+per_category AS (SELECT category, count(*) AS gn FROM report GROUP BY 1),
+pairs AS (
+  SELECT m.country, m.category, m.n, cn * gn / CAST(rows AS DOUBLE) AS expected
+  FROM country_cat m JOIN per_country USING (country) JOIN per_category USING (category), total
+)
+SELECT country, category, n, expected, n / expected AS lift, (n - expected) / sqrt(expected) AS residual FROM pairs
+""")
+
+CUSTOMER_RETENTION_CURVE_SQL = _q(""",
+cohorts AS (
+  SELECT customer_id, CAST(date_trunc('month', min(signup_ts)) AS DATE) AS cohort
+  FROM stg_cust WHERE customer_id IS NOT NULL AND signup_ts IS NOT NULL GROUP BY 1
+),
+bought AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', date) AS DATE) AS month FROM stg_txn),
+grid AS (
+  SELECT cohort, month, cohort_size
+  FROM (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY 1), (SELECT DISTINCT month FROM bought)
+  WHERE month > cohort
+),
+active AS (
+  SELECT cohort, b.month, count(*) AS buyers,
+         count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM bought e WHERE e.customer_id = b.customer_id AND e.month < b.month)) AS returning_n
+  FROM bought b JOIN cohorts USING (customer_id) GROUP BY 1, 2
+)
+SELECT cohort, month, CAST(date_diff('month', cohort, month) AS INTEGER) AS month_index, cohort_size,
+       coalesce(buyers, 0) AS buyers, coalesce(returning_n, 0) AS returning,
+       coalesce(returning_n, 0) / CAST(cohort_size AS DOUBLE) AS retention
+FROM grid LEFT JOIN active USING (cohort, month)
+""")
+
+PRODUCT_PAIRS_SQL = _q(""",
+basket AS (SELECT DISTINCT customer_id, product_id FROM stg_txn),
+total AS (SELECT count(DISTINCT customer_id) AS customers FROM basket),
+per AS (SELECT product_id, count(*) AS n FROM basket GROUP BY 1),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS both_n
+  FROM basket a JOIN basket b ON a.customer_id = b.customer_id AND a.product_id < b.product_id GROUP BY 1, 2
+)
+SELECT product_a, product_b, both_n, a.n AS a_n, b.n AS b_n,
+       both_n * CAST(customers AS DOUBLE) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN per a ON a.product_id = product_a JOIN per b ON b.product_id = product_b, total
+WHERE both_n >= 0.01 * customers
+""")
+
+SALES_SPIKE_DIAGNOSIS_SQL = _q(""",
+fence AS (
+  SELECT quantile_cont(total_usd, 0.25) AS q1, quantile_cont(total_usd, 0.75) AS q3,
+         quantile_cont(CAST(n AS DOUBLE), 0.5) AS median_n
+  FROM daily
+),
+top AS (
+  SELECT date, line_no AS top_line_no, amount_usd AS top_usd FROM stg_txn
+  QUALIFY row_number() OVER (PARTITION BY date ORDER BY abs(amount_usd) DESC, line_no) = 1
+),
+landing AS (
+  SELECT date, max(c) AS landing_peak_n
+  FROM (SELECT date, date_trunc('hour', landed_at) AS h, count(*) AS c FROM stg_txn GROUP BY 1, 2) GROUP BY 1
+)
+SELECT date, CASE WHEN total_usd > q3 THEN 'peak' ELSE 'drop' END AS kind, total_usd, n, median_n,
+       top_line_no, top_usd, landing_peak_n
+FROM daily JOIN top USING (date) JOIN landing USING (date), fence
+WHERE total_usd > q3 + 1.5 * (q3 - q1) OR total_usd < q1 - 1.5 * (q3 - q1)
+""")
+
+FX_SENSITIVITY_SQL = _q(""",
+unlisted AS (
+  SELECT currency, count(*) AS n, sum(amount) AS local, sum(amount_usd) AS default_usd FROM stg_txn t
+  WHERE NOT EXISTS (SELECT 1 FROM exchange_rates r WHERE r.currency = t.currency) GROUP BY 1
+)
+SELECT s.scenario, u.currency, coalesce(r.rate_to_usd, 1.0) AS rate_to_usd, r.rate_to_usd IS NOT NULL AS has_rate,
+       n, default_usd, local * coalesce(r.rate_to_usd, 1.0) AS scenario_usd
+FROM unlisted u CROSS JOIN (SELECT DISTINCT scenario FROM rate_scenarios) s
+LEFT JOIN (SELECT DISTINCT * FROM rate_scenarios) r ON r.scenario = s.scenario AND r.currency = u.currency
+""")
+
+LATE_ROW_RESTATEMENT_SQL = _q(""",
+landed AS (
+  SELECT t.date, r.region, c.country, p.category, t.txn_id, t.amount_usd, t.landed_at,
+         t.landed_at >= CAST(t.date + 1 AS TIMESTAMP) AS late
+  FROM stg_txn t LEFT JOIN stg_prod p ON p.product_id = t.product_id
+  LEFT JOIN stg_cust c ON c.customer_id = t.customer_id
+  LEFT JOIN region_map r ON r.country IS NOT DISTINCT FROM c.country
+)
+SELECT date, count(txn_id) FILTER (WHERE NOT late) AS first_n,
+       coalesce(sum(amount_usd) FILTER (WHERE NOT late), 0) AS first_usd,
+       count(txn_id) FILTER (WHERE late) AS late_n, coalesce(sum(amount_usd) FILTER (WHERE late), 0) AS late_usd,
+       count(DISTINCT (coalesce(region, 'Unknown'), country, category)) FILTER (WHERE late) AS groups_changed,
+       max(landed_at) FILTER (WHERE late) AS last_landed_at
+FROM landed WHERE country IS NOT NULL AND category IS NOT NULL GROUP BY 1
+""")
+
 DAILY_STATUS_MIX_SQL = _q("""
 SELECT date, status, count(*) AS n, sum(amount_usd) AS total_usd,
        count(*) / sum(count(*)) OVER (PARTITION BY date) AS share
@@ -525,6 +620,12 @@ FROM stg_txn GROUP BY date, status
 
 # Query name -> reference SQL, for the queries whose result SQL can state.
 QUERIES: dict[str, str] = {
+    "country_category_lift": COUNTRY_CATEGORY_LIFT_SQL,
+    "customer_retention_curve": CUSTOMER_RETENTION_CURVE_SQL,
+    "product_pairs": PRODUCT_PAIRS_SQL,
+    "sales_spike_diagnosis": SALES_SPIKE_DIAGNOSIS_SQL,
+    "fx_sensitivity": FX_SENSITIVITY_SQL,
+    "late_row_restatement": LATE_ROW_RESTATEMENT_SQL,
     "stage_transactions": STAGED_TRANSACTIONS_SQL,
     "stage_customers": STAGED_CUSTOMERS_SQL,
     "stage_products": STAGED_PRODUCTS_SQL,

@@ -40,6 +40,11 @@ RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("currency", "string"),
         ("rate_to_usd", "double"),
     ],
+    "rate_scenarios": [
+        ("scenario", "string"),
+        ("currency", "string"),
+        ("rate_to_usd", "double"),
+    ],
     "country_region": [
         ("country", "string"),
         ("region", "string"),

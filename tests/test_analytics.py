@@ -116,7 +116,9 @@ def test_refund_model_held_out(spark, sf001):
     scores = catalog.refund_risk_model(spark, sf001)
     rows = scores.agg({"holdout_auc": "max", "*": "count"}).collect()[0]
     assert rows["count(1)"] == MartInputs(spark, sf001).transactions.count()
-    assert rows["max(holdout_auc)"] > 0.6
+    # A constant guess has 0.5, and one standard error is about 0.013. The sign
+    # of the amount would give the answer away and is no input.
+    assert rows["max(holdout_auc)"] > 0.55
     probs = scores.select("refund_probability").toPandas()["refund_probability"]
     assert probs.between(0, 1).all()
 
@@ -127,3 +129,5 @@ def test_forecast_shape(spark, sf001):
     assert len(fc) == 28 * regions
     assert fc.groupby("region").horizon_day.apply(lambda s: sorted(s) == list(range(1, 29))).all()
     assert pd.Series(fc["forecast_usd"]).notna().all()
+    # Every region's forecast starts on the day after the last sale of all.
+    assert fc.groupby("region").date.min().nunique() == 1

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from salesmart.operators import restatement
 from salesmart.plans import jobs
 from salesmart.plans.inputs import MartInputs
 from salesmart.sources import raw as raw_source
@@ -44,3 +45,71 @@ def test_refresh_twice_and_retry(spark, sf0001, monkeypatch):
 def test_refresh_fails_on_missing_input(spark, tmp_path):
     with pytest.raises(raw_source.MissingRawTable):
         jobs.daily_refresh(spark, str(tmp_path), str(tmp_path / "s"), str(tmp_path / "o"))
+
+
+# Made-up extracts in the layout of seven text columns, with a repeated id, a
+# line break inside a text, a day-first time and a decimal comma.
+EXTRACTS = {
+    "transactions": """txn_id,customer_id,product_id,ts,amount,currency,status
+T1,C1,P1,2025-01-02 10:00:00,"12,50",USD,paid
+T2,"C
+2",P1,05/01/2025 09:30,7.5,EUR,Paid
+T1,C1,P1,2025-01-03,99,USD,paid
+""",
+    "customers": "customer_id,country,signup_ts,marketing_source\nC1,MX,2024-12-01,ads\n\"C\n2\",MX,01/12/2024,email\n",
+    "products": "product_id,category,price_list\nP1,toys,10\n",
+    "country_region": "country,region\nMX,LATAM\n",
+}
+
+
+@pytest.fixture
+def extract_dir(tmp_path):
+    for name, text in EXTRACTS.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    return str(tmp_path)
+
+
+def _fact(spark, output):
+    rows = read_outputs(spark, output)["fact_transactions"].orderBy("txn_id").collect()
+    return [(r["txn_id"], r["customer_id"], str(r["ts"]), r["amount"], r["amount_usd"]) for r in rows]
+
+
+def test_refresh_from_seven_text_columns(spark, extract_dir, tmp_path):
+    staging, output = str(tmp_path / "s"), str(tmp_path / "o")
+    jobs.daily_refresh(spark, extract_dir, staging, output, compute_reports=False, derive_order=True)
+    assert _fact(spark, output) == [("T1", "C1", "2025-01-02 10:00:00", 1250.0, 1250.0)]
+    layouts = ("dd/MM/yyyy", "dd/MM/yyyy HH:mm")
+    options = {"derive_order": True, "comma": "decimal", "formats": layouts}
+    jobs.daily_refresh(spark, extract_dir, staging, output, compute_reports=False, **options)
+    assert _fact(spark, output) == [
+        ("T1", "C1", "2025-01-02 10:00:00", 12.5, 12.5),
+        ("T2", "C\n2", "2025-01-05 09:30:00", 7.5, pytest.approx(8.1)),
+    ]
+
+
+def test_parsings_compared_per_day(spark):
+    schema = "date date, n_transactions long, total_usd double"
+    frame = lambda rows: spark.createDataFrame(rows, "d string, n long, usd double").selectExpr(
+        "cast(d as date) as date", "n as n_transactions", "usd as total_usd"
+    )
+    one, other = frame([("2025-01-01", 2, 5.0), ("2025-01-01", 1, 1.0)]), frame([("2025-01-02", 4, 8.0)])
+    rows = restatement.compare_daily(one, other, "a", "b").orderBy("date").collect()
+    assert [tuple(r)[1:] for r in rows] == [(3, 6.0, 0, 0.0), (0, 0.0, 4, 8.0)]
+    empty = spark.createDataFrame([], schema)
+    assert restatement.compare_daily(empty, empty, "a", "b").count() == 0
+
+
+def test_failed_report_write_is_retried(spark, sf0001, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(jobs, "reports_from_outputs", lambda *_: {"one": spark.range(3)})
+    real = jobs.write_reports
+
+    def flaky(*args):
+        calls.append(args)
+        if len(calls) == 1:
+            raise RuntimeError("simulated failure of a write")
+        return real(*args)
+
+    monkeypatch.setattr(jobs, "write_reports", flaky)
+    _, tables = jobs.daily_refresh(spark, sf0001, str(tmp_path / "s"), str(tmp_path / "o"))
+    assert len(calls) == 2 and tables["one"].count() == 3

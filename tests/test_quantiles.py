@@ -1,5 +1,4 @@
-"""Exact quantiles and ranks on both paths: the single-task path for small
-groups and the bucketed distributed path used beyond the size bound."""
+"""Exact quantiles and ranks against numpy, for few and many buckets."""
 
 from __future__ import annotations
 
@@ -24,22 +23,20 @@ def values(spark):
 QS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.95, 0.99, 0.999, 1.0]
 
 
-@pytest.mark.parametrize("limit", [Q.SINGLE_TASK_DISTINCT_LIMIT, 10])
-def test_quantiles_match_numpy(values, monkeypatch, limit):
-    monkeypatch.setattr(Q, "SINGLE_TASK_DISTINCT_LIMIT", limit)
+@pytest.mark.parametrize("buckets", [Q.DEFAULT_BUCKETS, 3])
+def test_quantiles_match_numpy(values, buckets):
     pdf, df = values
-    got = Q.exact_quantiles(df, "v", QS).toPandas().sort_values("q")
+    got = Q.exact_quantiles(df, "v", QS, buckets=buckets).toPandas().sort_values("q")
     assert np.allclose(got["value"], [np.quantile(pdf.v, q) for q in QS], rtol=1e-12, atol=1e-9)
-    grouped = Q.exact_quantiles(df, "v", QS, ["g"]).toPandas()
+    grouped = Q.exact_quantiles(df, "v", QS, ["g"], buckets=buckets).toPandas()
     for (g, q), val in grouped.set_index(["g", "q"])["value"].items():
         assert np.isclose(val, np.quantile(pdf[pdf.g == g].v, q), rtol=1e-12, atol=1e-9)
 
 
-@pytest.mark.parametrize("limit", [Q.SINGLE_TASK_DISTINCT_LIMIT, 10])
-def test_rank_below_matches_numpy(values, monkeypatch, limit):
-    monkeypatch.setattr(Q, "SINGLE_TASK_DISTINCT_LIMIT", limit)
+@pytest.mark.parametrize("buckets", [Q.DEFAULT_BUCKETS, 3])
+def test_rank_below_matches_numpy(values, buckets):
     pdf, df = values
-    ranked = Q.rank_below(df, "v").toPandas()
+    ranked = Q.rank_below(df, "v", buckets=buckets).toPandas()
     sv = np.sort(pdf.v.to_numpy())
     assert (ranked["_below"].to_numpy() == np.searchsorted(sv, ranked["v"].to_numpy(), side="left")).all()
     assert ranked["_n"].sum() == len(pdf)

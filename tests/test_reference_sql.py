@@ -9,7 +9,7 @@ import pytest
 from salesmart.plans import catalog, reference_sql
 from tests.compare import assert_same_rows
 
-TABLES = ("transactions", "customers", "products", "exchange_rates", "country_region")
+TABLES = ("transactions", "customers", "products", "exchange_rates", "country_region", "rate_scenarios")
 
 
 def _duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
@@ -68,6 +68,12 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, name):
         "customers_without_purchases",
         "report_insights",
         "mart_reconciliation",
+        "country_category_lift",
+        "customer_retention_curve",
+        "product_pairs",
+        "sales_spike_diagnosis",
+        "fx_sensitivity",
+        "late_row_restatement",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
