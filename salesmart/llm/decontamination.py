@@ -189,12 +189,13 @@ class Benchmark:
         return out
 
 
-def _scans(benchmark: DataFrame, similarity: float, recall: float) -> list[Benchmark]:
-    """The items in lots of a bounded size, ready for the search."""
+def _scans(benchmark: DataFrame, similarity: float, recall: float) -> Iterator[Benchmark]:
+    """The items in lots of a bounded size, ready for the search, one lot at a time."""
     rows = benchmark.select("item_id", F.col("text").cast("string"))
     lots = max(1, math.ceil(rows.count() / ITEMS_PER_SCAN))
     lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(lots))
-    return [Benchmark([tuple(r) for r in rows.where(lot == k).collect()], similarity, recall) for k in range(lots)]
+    for k in range(lots):
+        yield Benchmark([tuple(r) for r in rows.where(lot == k).collect()], similarity, recall)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.95) -> DataFrame:

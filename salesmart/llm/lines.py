@@ -137,23 +137,23 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) ->
     empty ones empty. Rows with equal id and text keep the same lines; rows
     with null ids come first.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    rows = keyed.select(F.col("_row").alias("row"), "doc_id", F.col("text").cast("string").alias("text"))
-    again = repeated_lines(rows, edits, min_chars).withColumnRenamed("row", "_row")
-    found = keyed.join(again.withColumnRenamed("repeats", "_repeats"), "_row", "left").drop("_row")
-    columns = docs.columns
+    row = F.xxhash64("doc_id", "text").alias("row")
+    rows = docs.select(row, "doc_id", F.col("text").cast("string").alias("text"))
+    # The document stays in one column, so its columns may have any names.
+    whole = docs.drop("removed_lines").select(row, F.struct("*").alias("doc"))
+    found = whole.join(repeated_lines(rows, edits, min_chars), "row", "left").select("doc", "repeats")
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            texts, removed = part["text"].to_pylist(), part["_repeats"].to_pylist()
+            columns = dict(zip(part["doc"].type.names, part["doc"].flatten(), strict=True))
+            texts, removed = columns["text"].to_pylist(), part["repeats"].to_pylist()
             for k, numbers in enumerate(removed):
                 if numbers:
                     gone = set(numbers)
                     texts[k] = "\n".join(x for i, x in enumerate(texts[k].split("\n")) if i not in gone)
-            arrays = [pa.array(texts, pa.string()) if c == "text" else part[c] for c in columns]
-            numbers = pa.array([sorted(x or ()) for x in removed], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*arrays, numbers], names=[*columns, "removed_lines"])
+            columns["text"] = pa.array(texts, pa.string())
+            columns["removed_lines"] = pa.array([sorted(x or ()) for x in removed], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     schema = docs.drop("removed_lines").schema.add("removed_lines", ArrayType(IntegerType()))
-    columns = [c for c in columns if c != "removed_lines"]
-    return found.drop("removed_lines").mapInArrow(batches, schema)
+    return found.mapInArrow(batches, schema)

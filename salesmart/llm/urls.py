@@ -109,5 +109,5 @@ def filter_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow")
             yield pd.DataFrame({"rule": [r for _, r in found], "verdict": [v for v, _ in found]})
 
     host, path = url_parts(F.col("url"))
-    out = pages.withColumns({"host": host, "path": path}).withColumn("_match", match("host", "path"))
-    return out.withColumns({"rule": F.col("_match.rule"), "verdict": F.col("_match.verdict")}).drop("_match")
+    found = match("host", "path")
+    return pages.withColumns({"host": host, "path": path}).withColumns({"rule": found["rule"], "verdict": found["verdict"]})
