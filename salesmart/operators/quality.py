@@ -21,6 +21,7 @@ from salesmart.functions import (
 )
 from salesmart.operators import cleaning
 from salesmart.operators.joins import broadcast_if_small
+from salesmart.operators.mart import AGG_KEYS
 from salesmart.operators.quantiles import COUNT, describe, exact_quantiles, quantiles_from_counts, value_counts
 from salesmart.operators.util import materialize, ranked_top
 
@@ -45,10 +46,15 @@ def reason_counts(classified: DataFrame) -> DataFrame:
     )
 
 
-def row_funnel(classified: DataFrame, fact: DataFrame, agg_daily: DataFrame) -> DataFrame:
+def row_funnel(classified: DataFrame, fact: DataFrame) -> DataFrame:
     """Seven rows ``(step, stage, rows)``: raw, after each cleaning step, fact
-    rows and daily-aggregate rows."""
+    rows and daily-aggregate rows (both from one pass over ``fact``)."""
     c = reason_counts(classified)
+    cells = fact.groupBy(*AGG_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    complete = F.forall(F.array(*[F.col(k).isNotNull() for k in AGG_KEYS]), lambda x: x)
+    mart_rows = cells.select(
+        F.struct(F.coalesce(F.sum("n"), F.lit(0)).alias("fact"), F.count_if(complete).alias("agg_daily"))
+    ).scalar()
     after_dedup = F.col("raw") - F.col("duplicate")
     after_nulls = after_dedup - F.col("null_critical")
     after_dates = after_nulls - F.col("bad_ts")
@@ -59,8 +65,8 @@ def row_funnel(classified: DataFrame, fact: DataFrame, agg_daily: DataFrame) ->
         after_nulls.alias("after_nulls"),
         after_dates.alias("after_dates"),
         after_amounts.alias("after_amounts"),
-        fact.select(F.count(F.lit(1))).scalar().alias("fact"),
-        agg_daily.select(F.count(F.lit(1))).scalar().alias("agg_daily"),
+        mart_rows["fact"].alias("fact"),
+        mart_rows["agg_daily"].alias("agg_daily"),
     )
     long = _stack(wide, [(s, s) for s in FUNNEL_STAGES], "stage", "rows", "bigint")
     step = F.array_position(F.array(*[F.lit(s) for s in FUNNEL_STAGES]), F.col("stage")).cast("int")

@@ -23,6 +23,7 @@ from salesmart.operators import (
     reports,
     restatement,
 )
+from salesmart.operators.util import materialize
 from salesmart.plans import jobs
 from salesmart.plans.incremental import IncrementalFact
 from salesmart.plans.inputs import MartInputs
@@ -113,10 +114,14 @@ def reject_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Balance checks across raw input, rejects, staging, fact and aggregate."""
-    m = _inputs(spark, raw_dir)
-    q = quality.quarantine(cleaning.classify_transactions(m.raw_transactions))
-    return jobs.mart_reconciliation(m.raw_transactions, q, m.transactions, m.fact, m.agg_daily)
+    """Balance checks across raw input, rejects, staging, fact and aggregate,
+    all but the first as written, so a damaged table is noticed."""
+    loc = _loc(spark, raw_dir, "mart_reconciliation")
+    staged = jobs.stage(spark, raw_dir, loc.staging)["transactions"]
+    rejected = jobs.write_quarantine(spark, raw_dir, loc.quarantine)
+    outs = jobs.publish_mart(spark, loc.staging, raw_dir, loc.output)
+    raw = _inputs(spark, raw_dir).raw_transactions
+    return jobs.mart_reconciliation(raw, rejected, staged, outs["fact_transactions"], outs["agg_daily"])
 
 
 def incremental_fact_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -174,8 +179,13 @@ def parsing_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def row_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows after each step; the raw rows are classified once, and the fact
+    rows are built from those that survive."""
     m = _inputs(spark, raw_dir)
-    return quality.row_funnel(cleaning.classify_transactions(m.raw_transactions), m.fact, m.agg_daily)
+    classified = materialize(cleaning.classify_transactions(m.raw_transactions))
+    survivors = cleaning.tokenize_transactions(classified.where("reason is null").drop("reason"))
+    staged = cleaning.clean_first_copies(survivors, m.rates)
+    return quality.row_funnel(classified, mart.build_fact(staged, m.products, m.customers, m.region_map))
 
 
 def duplicate_txn_count(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -331,7 +341,8 @@ def peak_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
 def report_insights(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The five findings, read from the published outputs (dates re-typed)."""
     outs = _published(spark, raw_dir, "report_insights")
-    return reports.report_insights(mart.report_rows(outs["fact_transactions"]), outs["agg_daily"])
+    report = materialize(mart.report_rows(outs["fact_transactions"]))
+    return reports.report_insights(report, outs["agg_daily"])
 
 
 def monthly_sales_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:

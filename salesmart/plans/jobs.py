@@ -254,41 +254,36 @@ def write_quarantine(spark: SparkSession, raw_dir: str, quarantine_dir: str) ->
     return spark.read.parquet(quarantine_dir)
 
 
-RECONCILIATION_CHECKS = ("rows_balance", "fact_coverage", "agg_rows", "agg_usd", "fact_multiplication")
-
-
 def mart_reconciliation(
     raw_txn: DataFrame, quarantined: DataFrame, staged: DataFrame, fact: DataFrame, agg_daily: DataFrame
 ) -> DataFrame:
     """Five balance checks ``(check_name, expected, actual, passed)`` across
     raw input, rejects, staging, the fact table and the daily aggregate."""
-    keyed = fact.dropna(subset=list(mart.AGG_KEYS))
-
-    def sc(df: DataFrame, expr):
-        return df.select(expr).scalar()
-
-    exp_act = {
-        "rows_balance": (
-            sc(raw_txn, F.count(F.lit(1))),
-            sc(quarantined, F.count(F.lit(1))) + sc(staged, F.count(F.lit(1))),
-        ),
-        "fact_coverage": (sc(staged, F.count_distinct("txn_id")), sc(fact, F.count_distinct("txn_id"))),
-        "agg_rows": (
-            sc(keyed, F.count("txn_id")),
-            sc(agg_daily, F.coalesce(F.sum("n_transactions"), F.lit(0))),
-        ),
-        "agg_usd": (sc(keyed.where(F.col("txn_id").isNotNull()), F.sum("amount_usd")), sc(agg_daily, F.sum("total_usd"))),
-        "fact_multiplication": (sc(staged, F.count(F.lit(1))), sc(fact, F.count(F.lit(1)))),
+    rows = F.count(F.lit(1)).alias("rows")
+    ids = F.count_distinct("txn_id").alias("ids")
+    counted = F.col("txn_id").isNotNull()
+    for key in mart.AGG_KEYS:
+        counted = counted & F.col(key).isNotNull()
+    # One pass over each table; each gives one row.
+    raw_rows, rejected_rows = raw_txn.count(), quarantined.count()
+    clean = staged.agg(rows, ids).first()
+    facts = fact.agg(
+        rows, ids, F.count_if(counted).alias("counted"), F.sum(F.when(counted, F.col("amount_usd"))).alias("usd")
+    ).first()
+    daily = agg_daily.agg(F.sum("n_transactions").alias("counted"), F.sum("total_usd").alias("usd")).first()
+    pairs = {
+        "rows_balance": (raw_rows, rejected_rows + clean["rows"]),
+        "fact_coverage": (clean["ids"], facts["ids"]),
+        "agg_rows": (facts["counted"], daily["counted"] or 0),
+        "agg_usd": (facts["usd"], daily["usd"]),
+        "fact_multiplication": (clean["rows"], facts["rows"]),
     }
-    spark = raw_txn.sparkSession
-    rows = None
-    for name in RECONCILIATION_CHECKS:
-        e, a = exp_act[name]
-        e, a = e.cast("double"), a.cast("double")
-        if name == "agg_usd":
-            ok = F.coalesce(F.abs(a - e) <= F.lit(1e-9) * F.greatest(F.abs(e), F.lit(1.0)), e.isNull() & a.isNull())
-        else:
-            ok = F.coalesce(a == e, F.lit(False))
-        row = spark.range(1).select(F.lit(name).alias("check_name"), e.alias("expected"), a.alias("actual"), ok.alias("passed"))
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
+    checks = []
+    for name, (expected, actual) in pairs.items():
+        passed = expected == actual
+        if name == "agg_usd" and None not in (expected, actual):
+            passed = abs(actual - expected) <= 1e-9 * max(abs(expected), 1.0)
+        checks.append((name, *(None if x is None else float(x) for x in (expected, actual)), passed))
+    return raw_txn.sparkSession.createDataFrame(
+        checks, "check_name string, expected double, actual double, passed boolean"
+    )

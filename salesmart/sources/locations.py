@@ -22,7 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared working folder of this session.
 
     Order: ``salesmart.work.dir``, then ``spark.checkpoint.dir``; if neither is
-    set, a new local folder is created and set as the checkpoint directory.
+    set, a local session gets a new local folder, set as its checkpoint
+    directory, and a cluster's session raises an error.
     """
     explicit = spark.conf.get(WORK_DIR_CONF, None)
     if explicit:
@@ -35,6 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="salesmart-")
     spark.sparkContext.setCheckpointDir(local)
     return local
