@@ -75,13 +75,15 @@ def _segments(lines: DataFrame, edits: int) -> DataFrame:
 def near_groups(texts: list[str], edits: int) -> list[tuple[int, int]]:
     """Links that connect what lies within ``edits`` edits of each other: a
     text that is close to one member of a group isn't compared with the rest."""
-    groups: list[list[int]] = []
-    links = []
+    codes = [np.frombuffer(t.encode("utf-32-le"), np.uint32) % 64 for t in texts]
+    letters = np.array([np.bincount(c, minlength=64) for c in codes], np.int32)
+    group, links = np.arange(len(texts)), []
     for i, text in enumerate(texts):
-        near = [g for g in groups if any(within(text, texts[j], edits) for j in g)]
-        links += [(i, g[0]) for g in near]
-        joined = [*(j for g in near for j in g), i]
-        groups = [g for g in groups if g[0] not in joined] + [joined] if near else [*groups, joined]
+        # An edit changes at most two of the counts, each by one.
+        for j in np.flatnonzero(np.abs(letters[:i] - letters[i]).sum(axis=1) <= 2 * edits).tolist():
+            if group[j] != group[i] and within(text, texts[j], edits):
+                links.append((i, j))
+                group[group == group[j]] = group[i]
     return links
 
 
