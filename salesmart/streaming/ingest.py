@@ -1,38 +1,36 @@
-"""Transactions read as a stream into tables that equal those of a batch run.
+"""Transactions read as a stream into published tables that equal those of a batch run.
 
 Files land in any order, so the first copy of a transaction may arrive after a
-re-sent one. Each micro-batch therefore writes its own first copies under its
-batch id, raw and uncleaned, and a reader keeps the first copy over all batches
-before it cleans, enriches and aggregates. The stream itself has no state that
-grows, and a batch that is replayed after a restart replaces its own folder:
-nothing is lost or counted twice.
+re-sent one. Each micro-batch stores its own first copies, which are the record
+of seen ids, and appends the cleaned rows of those that no earlier batch has
+seen. A copy that comes before the one loaded so far takes its place: the new
+row is appended, and the line number of the old one is listed as replaced.
+
+All that a batch writes stands in folders of its batch id, and a mark is
+written last; readers take marked batches only. A batch that is replayed after
+a restart replaces its own folders: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salesmart.operators import cleaning, mart
 from salesmart.sources import raw as raw_source
+from salesmart.sources.outputs import AGG_DAILY_SCHEMA, FACT_SCHEMA
 
 RAW_TXN_COLUMNS = [c for c, _ in raw_source.RAW_SCHEMAS["transactions"]]
 RAW_TXN_DDL = ", ".join(f"{c} {t}" for c, t in raw_source.RAW_SCHEMAS["transactions"])
 
 
 def _stream_path(raw_dir: str, name: str) -> str:
-    """A path the file stream source accepts for raw table ``name``.
-
-    A landing folder is used as it is; a single local file is matched by an
-    exact glob, since the stream source lists folders and globs.
-    """
-    path = f"{raw_dir.rstrip('/')}/{name}.parquet"
-    if "://" not in path and os.path.isfile(path):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    """A path the file stream source accepts for raw table ``name``, a landing
+    folder or a single file in any store: the source takes no file by its name,
+    but all that an exact glob matches."""
+    return f"{raw_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def raw_transaction_stream(spark: SparkSession, raw_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -46,31 +44,79 @@ def raw_transaction_stream(spark: SparkSession, raw_dir: str, files_per_trigger:
 
 
 class FirstCopies:
-    """foreachBatch handler that keeps the first copy of each transaction."""
+    """foreachBatch handler that loads the first copy of each transaction.
+
+    ``rows`` names the published table of loaded rows, ``row_schema`` its
+    columns; ``line_no`` is one of them.
+    """
+
+    rows: str
+    row_schema: str | StructType
 
     def __init__(self, root: str, rates: DataFrame):
         self.root, self.rates = root.rstrip("/"), rates
 
-    @property
-    def copies(self) -> str:
-        return f"{self.root}/first_copies"
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         first = batch.groupBy("txn_id").agg(F.min_by(F.struct(*RAW_TXN_COLUMNS), F.col("line_no")).alias("first"))
-        first.select("first.*").write.mode("overwrite").parquet(f"{self.copies}/batch={batch_id}")
-
-    def staged(self, spark: SparkSession) -> DataFrame:
-        """The staged transactions of all batches so far; none before the
-        first batch. Any other failure to read them is raised."""
+        self.write(first.select("first.*"), "first_copies", batch_id)
+        copies = self.table(spark, "first_copies", RAW_TXN_DDL, batch_id)
+        new = copies.where(F.col("batch") == batch_id).drop("batch")
+        earlier = copies.where(F.col("batch") < batch_id).select(F.col("txn_id").alias("_id"), F.col("line_no").alias("_line"))
+        seen = new.join(earlier, new["txn_id"].eqNullSafe(earlier["_id"])).groupBy("line_no").agg(F.min("_line").alias("loaded"))
+        self.write(seen, "seen_again", batch_id)
+        seen = self.seen_again(spark, batch_id).where(F.col("batch") == batch_id)
+        new = new.join(seen.where("loaded <= line_no"), "line_no", "left_anti")
+        self.write(self.load(cleaning.clean_first_copies(new, self.rates)), self.rows, batch_id)
+        self.publish(spark, batch_id)
+        self.write(spark.range(1), "published", batch_id)
+
+    def load(self, staged: DataFrame) -> DataFrame:
+        """The rows to append for new staged transactions."""
+        raise NotImplementedError
+
+    def publish(self, spark: SparkSession, batch_id: int) -> None:
+        """Update what is published besides the rows themselves."""
+
+    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+
+    def table(self, spark: SparkSession, name: str, schema: str | StructType, last: int) -> DataFrame:
+        """A table of this job up to batch ``last``, with the column ``batch``;
+        empty before the first batch. Any other failure to read it is raised."""
+        columns = spark.createDataFrame([], schema).schema.add("batch", LongType())
         try:
-            copies = spark.read.schema(RAW_TXN_DDL).parquet(self.copies)
+            return spark.read.schema(columns).parquet(f"{self.root}/{name}").where(F.col("batch") <= last)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            copies = spark.createDataFrame([], RAW_TXN_DDL)
-        return cleaning.clean_first_copies(
-            cleaning.keep_first_by_unique_order(copies, "txn_id", "line_no"), self.rates
-        )
+            return spark.createDataFrame([], columns)
+
+    def seen_again(self, spark: SparkSession, last: int) -> DataFrame:
+        """New first copies of ids that earlier batches had: ``line_no``, and
+        the line that was ``loaded`` before."""
+        return self.table(spark, "seen_again", "line_no long, loaded long", last)
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The last batch that is published in full; -1 before the first."""
+        marks = self.table(spark, "published", "id long", 1 << 62)
+        return marks.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+
+    def replaced(self, spark: SparkSession, last: int) -> DataFrame:
+        """``line_no`` of the rows whose place an earlier copy took, and the ``batch`` it came in."""
+        return self.seen_again(spark, last).where("loaded > line_no").select(F.col("loaded").alias("line_no"), "batch")
+
+    def current(self, spark: SparkSession, last: int) -> DataFrame:
+        """The loaded rows that count after batch ``last``."""
+        rows = self.table(spark, self.rows, self.row_schema, last)
+        return rows.join(self.replaced(spark, last), "line_no", "left_anti")
+
+    def touched(self, spark: SparkSession, batch_id: int, key: str) -> DataFrame:
+        """The values of ``key`` whose rows batch ``batch_id`` changed."""
+        rows = self.table(spark, self.rows, self.row_schema, batch_id)
+        gone = self.replaced(spark, batch_id).where(F.col("batch") == batch_id).select("line_no")
+        new = rows.where(F.col("batch") == batch_id)
+        return new.select(key).union(rows.join(gone, "line_no", "left_semi").select(key)).distinct()
 
 
 def static_dimensions(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -82,23 +128,41 @@ def static_dimensions(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]
 
 
 class FactTable(FirstCopies):
-    """The transaction fact table of everything ingested so far."""
+    """The transaction fact table, to which each batch appends."""
+
+    rows = "fact_transactions"
+    row_schema = StructType([StructField("line_no", LongType()), *FACT_SCHEMA.fields])
 
     def __init__(self, root: str, rates: DataFrame, dims: dict[str, DataFrame]):
         super().__init__(root, rates)
         self.dims = dims
 
-    def result(self, spark: SparkSession) -> DataFrame:
+    def load(self, staged: DataFrame) -> DataFrame:
         dims = self.dims
-        return mart.build_fact(self.staged(spark), dims["products"], dims["customers"], dims["country_region"])
+        rows = mart.enrich(staged, dims["products"], dims["customers"], dims["country_region"])
+        return rows.select("line_no", *mart.FACT_COLUMNS)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """The fact table as published so far."""
+        return self.current(spark, self.last_batch(spark)).select(*mart.FACT_COLUMNS)
 
 
 class AggDaily(FactTable):
-    """The daily aggregate of everything ingested so far; late rows count for
-    their own date."""
+    """The daily aggregate. Each batch publishes the dates anew whose rows it
+    changed, so late rows count for their own date."""
+
+    def publish(self, spark: SparkSession, batch_id: int) -> None:
+        self.write(self.touched(spark, batch_id, "date"), "agg_dates", batch_id)
+        dates = self.table(spark, "agg_dates", "date date", batch_id).where(F.col("batch") == batch_id)
+        rows = self.current(spark, batch_id).join(dates, "date", "left_semi")
+        self.write(mart.build_agg_daily(rows), "agg_daily", batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return mart.build_agg_daily(super().result(spark))
+        """The aggregate as published so far: of each date the last version."""
+        last = self.last_batch(spark)
+        newest = self.table(spark, "agg_dates", "date date", last).groupBy("date").agg(F.max("batch").alias("batch"))
+        versions = self.table(spark, "agg_daily", AGG_DAILY_SCHEMA, last)
+        return versions.join(newest, ["date", "batch"], "left_semi").select(*AGG_DAILY_SCHEMA.names)
 
 
 def run_stream(

@@ -96,3 +96,56 @@ def test_files_in_any_order_and_a_rerun(spark, sf0001):
     assert catalog.streaming_hourly_sales(spark, folder).agg(F.sum(F.col("n") + F.col("late_n"))).first()[0] == (
         batch.transactions.count()
     )
+
+
+def _copies(spark, *rows):
+    """Raw transactions, made up for the test: line, landing time, id, time and amount."""
+    full = [(n, pd.Timestamp(landed).to_pydatetime(), i, "c", "p", ts, usd, "USD", "paid") for n, landed, i, ts, usd in rows]
+    return spark.createDataFrame(full, ingest.RAW_TXN_DDL)
+
+
+def test_each_batch_publishes(spark):
+    """Written tables after each batch: windows when they close, then
+    corrections; the aggregate's changed dates; appended fact rows."""
+    rates = spark.createDataFrame([("USD", 1.0)], "currency string, rate_to_usd double")
+    dims = {
+        "products": spark.createDataFrame([("p", "toys", 1.0)], "product_id string, category string, price_list double"),
+        "customers": spark.createDataFrame(
+            [("c", "DE", None, "web")], "customer_id string, country string, signup_ts timestamp_ntz, marketing_source string"
+        ),
+        "country_region": spark.createDataFrame([("DE", "EU")], "country string, region string"),
+    }
+    batches = [
+        _copies(spark, (5, "2024-01-01 10:30", "a", "2024-01-01 10:10:00", "10")),
+        _copies(spark, (6, "2024-01-09 00:00", "b", "2024-01-08 23:10:00", "7")),
+        # A late row, a re-sent copy, and a first copy that lands after its re-sent one.
+        _copies(
+            spark,
+            (7, "2024-01-09 01:00", "c", "2024-01-01 10:50:00", "1"),
+            (8, "2024-01-09 01:00", "a", "2024-01-01 10:10:00", "99"),
+            (2, "2024-01-09 01:00", "b", "2024-01-07 23:10:00", "3"),
+        ),
+    ]
+    root = tempfile.mkdtemp(prefix="salesmart-stream-")
+    windows = hourly.HourlyWindows(f"{root}/hourly", rates)
+    agg = ingest.AggDaily(f"{root}/agg", rates, dims)
+    read = lambda path, *columns: sorted(
+        (r["batch"], *(str(r[c]) for c in columns)) for r in spark.read.parquet(f"{root}/{path}").collect()
+    )
+    for number, batch in enumerate(batches):
+        for _ in range(2):  # a replayed batch changes nothing
+            windows(batch, number)
+            agg(batch, number)
+        if number == 0:
+            assert read("hourly/hourly_sales", "n") == []
+            assert read("agg/agg_daily", "date", "total_usd") == [(0, "2024-01-01", "10.0")]
+    ten = "2024-01-01 10:00:00"
+    emitted = read("hourly/hourly_sales", "window_start", "n", "total_usd", "late_n")
+    assert emitted == [(1, ten, "1", "10.0", "0"), (2, ten, "1", "10.0", "1")]
+    assert read("agg/fact_transactions", "line_no") == [(0, "5"), (1, "6"), (2, "2"), (2, "7")]
+    assert read("agg/agg_daily", "date", "total_usd")[2:] == [(2, "2024-01-01", "11.0"), (2, "2024-01-07", "3.0")]
+    assert {(str(r["date"]), r["total_usd"]) for r in agg.result(spark).collect()} == {("2024-01-01", 11.0), ("2024-01-07", 3.0)}
+    assert {(str(r["window_start"]), r["n"], r["late_n"]) for r in windows.result(spark).collect()} == {
+        (ten, 1, 1),
+        ("2024-01-07 23:00:00", 1, 0),
+    }
