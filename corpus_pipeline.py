@@ -17,9 +17,14 @@ from salesmart.sources.locations import shared_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep; null and empty texts go."""
-    rejected = quality.judge(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    """Documents that the quality rules keep; null and empty texts go. Each row
+    is judged by itself, also where rows share an id or have none."""
+    judged = ("doc_id", "text", "lang", "source")
+    # Hashes pass over nulls, so the key also tells which columns are null.
+    row = F.xxhash64(*judged, *(F.isnull(c) for c in judged))
+    verdicts = quality.judge(docs.select(row.alias("doc_id"), *judged[1:]))
+    rejected = verdicts.where("not kept").select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, row == rejected["_rejected"], "left_anti")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,3 +54,10 @@ def test_empty_table(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_rows_without_an_id_are_judged_one_by_one(spark):
+    good = _prose(random.Random(7), 100)
+    rows = [(i, t, None, None, None, None, None, None) for i in (None, 1) for t in (good, "too short", None)]
+    kept = corpus_pipeline.keep_good(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == [("1", good), ("None", good)]
