@@ -87,6 +87,26 @@ def near_groups(texts: list[str], edits: int) -> list[tuple[int, int]]:
     return links
 
 
+def split_large(members: DataFrame, edits: int) -> DataFrame:
+    """``members`` (``group, line, text``) with very large groups split so that
+    lines within ``edits`` edits still share a group.
+
+    An edit changes the counts of at most two characters. With the characters
+    dealt into one class more than that allows, some class has equal counts in
+    both lines, so the new groups are the lines with equal counts in a class.
+    """
+    classes = 2 * edits + 1
+    large = materialize(members.groupBy("group").count().where(F.col("count") > classes * TILE).select("group"))
+    if large.isEmpty():
+        return members
+    large, _ = broadcast_if_small(large)
+    of_class = lambda k: F.filter(F.split("text", ""), lambda c: F.pmod(F.xxhash64(c), F.lit(classes)) == k)
+    keys = F.array(*(F.xxhash64("group", F.lit(k), F.array_join(F.array_sort(of_class(k)), "")) for k in range(classes)))
+    marked = members.join(large.withColumn("_large", F.lit(True)), "group", "left")
+    groups = F.when(F.col("_large"), keys).otherwise(F.array("group"))
+    return materialize(marked.select(F.explode(groups).alias("group"), "line", "text"))
+
+
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """``a, b``: links between different lines (``line``, the line's key;
     ``text``) from which all groups of lines within ``edits`` edits can be told."""
@@ -109,7 +129,7 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
             found.update((members[i][0], members[j][0]) for i, j in near_groups([t for _, t in members], edits))
         return pa.table({k: pa.array([x[n] for x in found], pa.int64()) for n, k in enumerate("ab")})
 
-    return compare_groups(members.join(texts, "line"), "line", TILE, compare, "a long, b long")
+    return compare_groups(split_large(members.join(texts, "line"), edits), "line", TILE, compare, "a long, b long")
 
 
 def repeated_lines(rows: DataFrame, edits: int, min_chars: int) -> DataFrame:

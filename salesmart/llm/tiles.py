@@ -22,7 +22,8 @@ def compare_groups(
     their own, so no task holds a whole large group. Groups of one are left out.
     """
     sizes = members.groupBy("group").count().where("count > 1")
-    rows = members.count()
+    # Each member is copied once for every part of its group.
+    rows = sizes.agg(F.sum(F.col("count") * F.ceil(F.col("count") / tile))).first()[0] or 0
     tasks = max(rows // ROWS_PER_TASK, 4 * members.sparkSession.sparkContext.defaultParallelism)
     dealt = (
         members.join(sizes, "group")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from salesmart.llm import lines, repeats, simhash
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from salesmart.llm import lines, repeats, simhash, tiles
 from salesmart.llm.edits import prefix_distances, within
 from tests.llm import plain
 
@@ -94,3 +97,26 @@ def test_large_groups_are_cut_into_tiles(spark, monkeypatch):
     linked = {frozenset(tuple(r)) for r in found}
     roots = plain.groups(bits, lambda i, j: frozenset((bits[i], bits[j])) in linked)
     assert roots == plain.groups(bits, lambda i, j: (bits[i] ^ bits[j]).bit_count() <= 4)
+
+
+def test_tables_stay_small_however_large_a_group(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "ROWS_PER_TASK", 500)
+    members = spark.range(400).select(F.lit(1).alias("group"), F.col("id").alias("line"))
+    size = lambda table: pa.table({"rows": [table.num_rows]})
+    rows = [r["rows"] for r in tiles.compare_groups(members, "line", 4, size, "rows long").collect()]
+    assert sum(rows) == 400 * 100 and max(rows) < 1500
+
+
+def test_lines_with_a_common_segment(spark, monkeypatch):
+    monkeypatch.setattr(lines, "TILE", 4)
+    rng = random.Random(8)
+    texts = [f"{_word(rng)} {_word(rng)} has joined the group today" for _ in range(60)]
+    texts = sorted({*texts, *(_changed(rng, t, 2) for t in texts[:20])})
+    rows = spark.createDataFrame([(7, i, t) for i, t in enumerate(texts)], "group long, line long, text string")
+    split = lines.split_large(rows, 2).groupBy("group").agg(F.collect_set("line").alias("lines")).collect()
+    assert max(len(r["lines"]) for r in split) < len(texts)
+    linked = {frozenset(tuple(r)) for r in lines.near_lines(rows.drop("group"), 2).collect()}
+    ids = list(range(len(texts)))
+    assert plain.groups(ids, lambda i, j: frozenset((i, j)) in linked) == plain.groups(
+        ids, lambda i, j: plain.edit_distance(texts[i], texts[j]) <= 2
+    )
