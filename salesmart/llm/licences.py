@@ -6,7 +6,7 @@ expression behind each tag.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,53 +37,79 @@ TO_WORDS = bytes(
 )
 
 
-def expression_choices(expression: str) -> list[frozenset[str]]:
-    """The ways to satisfy a licence expression: one set of identifiers for
-    each. ``with`` binds closest, then ``and``, then ``or``. A broken
-    expression has no ways."""
-    out: list[list[frozenset[str]]] = []
+def parse_expression(expression: str, operand: Callable, apply: Callable):
+    """The value of a licence expression, or None if it is broken: ``operand``
+    gives the value of an identifier and ``apply`` that of an operator with its
+    two sides. ``with`` binds closest, then ``and``, then ``or``."""
+    out: list = []
     waiting: list[str] = []
 
-    def apply(operator: str) -> None:
+    def reduce() -> None:
         right, left = out.pop(), out.pop()
-        if operator == "or":
-            out.append(list(dict.fromkeys(left + right)))
-        elif operator == "with":
-            exception = "+".join(sorted(right[0]))
-            out.append([frozenset(f"{x} with {exception}" for x in way) for way in left])
-        elif len(left) * len(right) > 1000:
-            raise IndexError("too many ways")
-        else:
-            out.append(list(dict.fromkeys(a | b for a in left for b in right)))
+        out.append(apply(waiting.pop(), left, right))
 
     operand_next = True
     try:
         for token in re.findall(r"[()]|[^\s()]+", expression.lower()):
             if token in PRECEDENCE:
                 if operand_next:
-                    return []
+                    return None
                 while waiting and waiting[-1] != "(" and PRECEDENCE[waiting[-1]] >= PRECEDENCE[token]:
-                    apply(waiting.pop())
+                    reduce()
                 waiting.append(token)
                 operand_next = True
             elif token == "(":
                 if not operand_next:
-                    return []
+                    return None
                 waiting.append(token)
             elif token == ")":
                 while waiting[-1] != "(":
-                    apply(waiting.pop())
+                    reduce()
                 waiting.pop()
             elif operand_next:
-                out.append([frozenset([token])])
+                out.append(operand(token))
                 operand_next = False
             else:
                 break  # the text goes on behind the expression
         while waiting:
-            apply(waiting.pop())
-    except (IndexError, KeyError):
-        return []
-    return out[0] if len(out) == 1 else []
+            if waiting[-1] == "(":
+                return None
+            reduce()
+    except IndexError:
+        return None
+    return out[0] if len(out) == 1 else None
+
+
+def _with(names: frozenset[str], exception: frozenset[str]) -> frozenset[str]:
+    return frozenset(f"{x} with {'+'.join(sorted(exception))}" for x in names)
+
+
+def expression_names(expression: str) -> frozenset[str]:
+    """All licences that an expression names; none if it is broken."""
+
+    # Beside all names, the first way to satisfy each part: it names an exception.
+    def apply(operator: str, left: tuple, right: tuple) -> tuple:
+        if operator == "with":
+            return _with(left[0], right[1]), _with(left[1], right[1])
+        return left[0] | right[0], left[1] if operator == "or" else left[1] | right[1]
+
+    found = parse_expression(expression, lambda x: (frozenset([x]),) * 2, apply)
+    return found[0] if found else frozenset()
+
+
+def expression_choices(expression: str) -> list[frozenset[str]]:
+    """The ways to satisfy a licence expression: one set of identifiers for
+    each. Their number can double with every ``and``. A broken expression has
+    no ways."""
+
+    def apply(operator: str, left: list, right: list) -> list:
+        if operator == "or":
+            return list(dict.fromkeys(left + right))
+        if operator == "with":
+            return [_with(way, right[0]) for way in left]
+        return list(dict.fromkeys(a | b for a in left for b in right))
+
+    return parse_expression(expression, lambda x: [frozenset([x])], apply) or []
 
 
 def build_automaton():
@@ -114,9 +140,9 @@ def scan_text(text: bytes, automaton) -> tuple:
             score = max(score, 0.5)
     if score and TAG in line:
         for expression in EXPRESSION.findall(text.decode()):
-            ways = expression_choices(expression)
-            labels.update(x for way in ways for x in way)
-            score = 1.0 if ways else score
+            names = expression_names(expression)
+            labels |= names
+            score = 1.0 if names else score
     joined = lambda x: ",".join(sorted(x))
     first, last = (min(places), max(places)) if places else (None, None)
     return len(words), len(places), first, last, joined(base), joined(base | labels), score
