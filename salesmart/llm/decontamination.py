@@ -101,6 +101,8 @@ class SameLength:
             found |= walks(changed, len(self.keys), 1)[0] == np.repeat(keys, COPIES)
             order = np.argsort(keys)
             self.keys.append((keys[order], order))
+        # If so many walks don't reach the recall, all windows that may be close are verified.
+        self.reached = found.mean() >= recall
 
     def _edited(self) -> np.ndarray:
         """Copies of each item with as many edits as allowed."""
@@ -112,6 +114,23 @@ class SameLength:
             out.append((item + [0] * self.length)[: self.length])
         return np.array(out, np.uint64)
 
+    def _sampled(self, starts: np.ndarray, windows: np.ndarray) -> set[tuple[int, int]]:
+        """``start, item`` of the windows that agree with an item on a walk."""
+        pairs = set()
+        for key, (keys, order) in zip(walks(windows, 0, len(self.keys)), self.keys, strict=True):
+            low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
+            for k in np.flatnonzero(high > low).tolist():
+                pairs.update((int(starts[k]), int(i)) for i in order[low[k] : high[k]])
+        return pairs
+
+    def _all(self, starts: np.ndarray, windows: np.ndarray) -> set[tuple[int, int]]:
+        """``start, item`` of all windows that have the words of an item but for the edits."""
+        pairs = set()
+        for i, item in enumerate(self.words):
+            close = member(np.unique(item), windows).sum(axis=1) >= self.length - self.edits
+            pairs.update((start, i) for start in starts[close].tolist())
+        return pairs
+
     def search(self, words: np.ndarray, doc: np.ndarray, shared: Shared) -> Iterator[tuple[int, int, int, int]]:
         """``start, item, length, distance`` of all windows close to an item."""
         n = self.length
@@ -129,12 +148,7 @@ class SameLength:
         starts, windows = starts[close], windows[close]
         if not len(starts):
             return
-        pairs = set()
-        for key, (keys, order) in zip(walks(windows, 0, len(self.keys)), self.keys, strict=True):
-            low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
-            for k in np.flatnonzero(high > low).tolist():
-                pairs.update((int(starts[k]), int(i)) for i in order[low[k] : high[k]])
-        for start, item in sorted(pairs):
+        for start, item in sorted(self._sampled(starts, windows) if self.reached else self._all(starts, windows)):
             end = min(start + n + self.edits, int(np.searchsorted(doc, doc[start], side="right")))
             scores = list(prefix_distances(self.words[item].tolist(), words[start:end].tolist()))
             if min(scores) <= self.edits:
