@@ -40,7 +40,7 @@ CUES = {
     "phone": "tel|phone|call|mobile|fax|cell|contact",
 }
 DOUBTS = "version|page|order|isbn|date|invoice|total|build|serial|chapter|part|item|room"
-FEATURES = ("length", "digits", "separators", "groups", "dots", "cue", "doubt", "marked", "starts_zero")
+FEATURES = ("length", "digits", "separators", "groups", "dots", "cue", "doubt", "marked", "starts_zero", "sentence")
 PRECISION = 0.98
 
 
@@ -75,7 +75,8 @@ def strict(text: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """What may be personal data; spans may overlap."""
-    spelled = F.contains(text, F.lit("dot")) | F.contains(text, F.lit("(at)")) | F.contains(text, F.lit("[at]"))
+    signs = [F.contains(text, F.lit(sign)) for sign in ("@", " at ", "(at)", "[at]")]
+    spelled = signs[0] | signs[1] | signs[2] | signs[3]
     return F.concat(
         matches(text, "email", SPELLED_EMAIL, spelled),
         matches(text, "card", CARD),
@@ -102,6 +103,7 @@ def features(span: Column) -> list[Column]:
             beside.rlike(DOUBTS),
             match.rlike(r"@|\(at\)|\[at\]|\(dot\)|\[dot\]"),
             number.startswith("0"),
+            match.rlike(r"\. "),
         )
     ]
 
@@ -120,7 +122,7 @@ def examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
     card = together(one_of("c", " ", "-", ""), number("1", 4), number("2", 4), number("3", 4), number("4", 4))
     yes = F.element_at(
         F.array(
-            F.concat(one_of("a", "write to ", "mail ", "contact ", ""), name, one_of("t", " (at) ", " [at] ", " at "), host, one_of("d", " (dot) ", " [dot] ", " dot "), end),
+            F.concat(one_of("a", "write to ", "mail ", "contact ", ""), name, one_of("t", " (at) ", " [at] ", " at ", " @ "), host, one_of("d", " (dot) ", " [dot] ", " dot ", "."), end),
             F.concat(one_of("b", "card ", "visa no. ", "credit card: "), card),
             F.concat(one_of("f", "tel. ", "call ", "phone: ", "mobile "), together(one_of("s", " ", "-", "."), number("5", 3), number("6", 3), number("7", 4))),
         ),
@@ -128,7 +130,7 @@ def examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
     )
     no = F.element_at(
         F.array(
-            F.concat(one_of("a", "look at ", "he pointed at "), host, one_of("d", " dot ", " dot by "), one_of("e", "and", "dot", "line")),
+            F.concat(one_of("a", "look at ", "he pointed at ", "they met at "), host, one_of("d", " dot ", " dot by ", ". ", "."), one_of("e", "and", "dot", "line", "Then")),
             F.concat(one_of("b", "order ", "serial ", "item ", ""), card),
             F.concat(one_of("f", "version ", "date ", "total ", "page ", ""), together(one_of("s", " ", "-", "."), number("5", 4), number("6", 2), number("7", 2))),
             F.concat(one_of("f", "isbn ", "build ", "part ", ""), together(one_of("s", " ", "-", "."), number("5", 3), number("6", 3), number("7", 4))),
