@@ -31,7 +31,8 @@ SPELLED_EMAIL = (
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]| at ) ?[A-Za-z0-9-]++"
     r"(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[A-Za-z0-9-]++)++"
 )
-LOCAL_PHONE = r"(?<![0-9.+-])\(?[0-9]{2,4}+\)?(?:[ .-][0-9]{2,4}+){2,4}+(?![.-]?[0-9])"
+# Runs of 7 to 15 digits, with or without separators and brackets.
+LOCAL_PHONE = r"(?<![0-9.+-])\(?[0-9](?:[ .-]?[()]?[ .-]?[0-9]){6,14}+(?![.-]?[0-9])"
 
 # Words that stand beside personal data, by kind.
 CUES = {
@@ -40,7 +41,7 @@ CUES = {
     "phone": "tel|phone|call|mobile|fax|cell|contact",
 }
 DOUBTS = "version|page|order|isbn|date|invoice|total|build|serial|chapter|part|item|room"
-FEATURES = ("length", "digits", "separators", "groups", "dots", "cue", "doubt", "marked", "starts_zero", "sentence")
+FEATURES = ("length", "digits", "separators", "groups", "dots", "cue", "doubt", "marked", "starts_zero", "sentence", "joined")
 PRECISION = 0.98
 
 
@@ -104,14 +105,15 @@ def features(span: Column) -> list[Column]:
             match.rlike(r"@|\(at\)|\[at\]|\(dot\)|\[dot\]"),
             number.startswith("0"),
             match.rlike(r"\. "),
+            span["before"].rlike("[A-Za-z_/=]$|[0-9] ?$") | span["after"].rlike("^[A-Za-z_/=]|^ ?[0-9]"),
         )
     ]
 
 
 def examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
-    """``text, label``: made-up sentences, half of them with personal data in
-    one of the forms that the strict patterns miss, half with numbers and
-    words that look alike. ``rows`` bounds the sample."""
+    """``text, label, of_kind``: made-up sentences, half of them with personal
+    data of one kind in a form that the strict patterns miss, half with numbers
+    and words that look alike. ``rows`` bounds the sample."""
     pick = lambda salt, n: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
     number = lambda salt, size: F.lpad(pick(salt, 10**size).cast("string"), size, "0")
     one_of = lambda salt, *texts: F.element_at(F.array(*map(F.lit, texts)), pick(salt, len(texts)) + 1)
@@ -120,11 +122,20 @@ def examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
     host = one_of("h", "example", "mail", "firm", "school", "shop-one")
     end = one_of("e", "com", "org", "net", "de")
     card = together(one_of("c", " ", "-", ""), number("1", 4), number("2", 4), number("3", 4), number("4", 4))
+    local = F.element_at(
+        F.array(
+            together(one_of("s", " ", "-", ".", ""), number("5", 3), number("6", 3), number("7", 4)),
+            F.concat(F.lit("0"), number("5", 2), one_of("s", " ", "-"), number("8", 7)),
+            F.concat(number("5", 3), one_of("s", " ", "-"), number("7", 4)),
+            F.concat(F.lit("("), number("5", 3), one_of("s", ")", ") "), number("6", 3), F.lit("-"), number("7", 4)),
+        ),
+        pick("form", 4) + 1,
+    )
     yes = F.element_at(
         F.array(
             F.concat(one_of("a", "write to ", "mail ", "contact ", ""), name, one_of("t", " (at) ", " [at] ", " at ", " @ "), host, one_of("d", " (dot) ", " [dot] ", " dot ", "."), end),
             F.concat(one_of("b", "card ", "visa no. ", "credit card: "), card),
-            F.concat(one_of("f", "tel. ", "call ", "phone: ", "mobile "), together(one_of("s", " ", "-", "."), number("5", 3), number("6", 3), number("7", 4))),
+            F.concat(one_of("f", "tel. ", "call ", "phone: ", "mobile "), local),
         ),
         pick("kind", 3) + 1,
     )
@@ -133,7 +144,7 @@ def examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
             F.concat(one_of("a", "look at ", "he pointed at ", "they met at "), host, one_of("d", " dot ", " dot by ", ". ", "."), one_of("e", "and", "dot", "line", "Then")),
             F.concat(one_of("b", "order ", "serial ", "item ", ""), card),
             F.concat(one_of("f", "version ", "date ", "total ", "page ", ""), together(one_of("s", " ", "-", "."), number("5", 4), number("6", 2), number("7", 2))),
-            F.concat(one_of("f", "isbn ", "build ", "part ", ""), together(one_of("s", " ", "-", "."), number("5", 3), number("6", 3), number("7", 4))),
+            F.concat(one_of("f", "isbn ", "build ", "part ", "call id_", "sum of ", ""), local),
         ),
         pick("kind", 4) + 1,
     )
@@ -142,6 +153,7 @@ def examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
         "id",
         F.concat(F.lit("and then "), F.when(label == 1, yes).otherwise(no), F.lit(" was there")).alias("text"),
         label.alias("label"),
+        one_of("kind", "email", "card", "phone").alias("of_kind"),
     )
 
 
@@ -150,7 +162,9 @@ def _model(application: str) -> tuple[list, dict[str, float]]:
     """Trees, and for each kind the least probability at which the held-out
     examples keep ``PRECISION`` (over 1 if none does)."""
     spark = SparkSession.active()
-    rows = examples(spark).select("id", "label", F.explode(candidates(F.col("text"))).alias("span"))
+    rows = examples(spark).select("id", "label", "of_kind", F.explode(candidates(F.col("text"))).alias("span"))
+    # Part of a card number may look like a telephone number, but isn't one.
+    rows = rows.withColumn("label", F.when(F.col("span.kind") == F.col("of_kind"), F.col("label")).otherwise(0.0))
     rows = rows.select("id", "label", "span.kind", *(f.alias(n) for n, f in zip(FEATURES, features(F.col("span")), strict=True)))
     held_out = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(3)) == 0
     trees = boosting.train(rows.where(~held_out), FEATURES)
