@@ -13,6 +13,7 @@ from salesmart.llm import (
     lines,
     packing,
     personal,
+    prefixes,
     quality,
     repeats,
     secrets,
@@ -89,3 +90,10 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names."""
     return licences.scan(read(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """How many tokens each document has, and whether they exceed ``limit``."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    counts = prefixes.prefix_counts(read(spark, folder, "documents"), path)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
