@@ -21,6 +21,7 @@ from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 from unicodedata import is_normalized
 
 import numpy as np
@@ -36,6 +37,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUN = re.compile(f"[{SPACE}]+|[^{SPACE}]+")
 SPACES = re.compile(f"[{SPACE}]")
 SUFFIX = "'(?:s|t|re|ve|m|ll|d)"
+ASCII_PART = re.compile(rf"(?P<suffix>{SUFFIX})|[a-z]+|[0-9]|[^a-z0-9]+")
 PART = regex.compile(rf"(?P<suffix>{SUFFIX})|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 # Byte-level vocabularies write printable bytes as themselves and number the others from 256.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -45,6 +47,18 @@ LETTERS = {b: chr(b) for b in PRINTABLE} | {
 BATCH_BYTES = 1_000_000
 CACHE_BYTES = 64_000_000
 CACHED_PAIRS = 1 << 17
+KNOWN_PREFIXES = 400_000
+SHARED = 24  # letters up to which parts share their prefixes
+
+
+class Prefix(NamedTuple):
+    """The encoding of a part's prefix."""
+
+    shorter: Prefix | None  # without its last letter
+    seen: str  # its longest end that begins a token
+    last: str  # its last token if more letters follow
+    count: int  # its tokens if more letters follow
+    closed: int  # its tokens if it ends the part
 
 
 class Merges:
@@ -56,7 +70,13 @@ class Merges:
         self.made = {a + b: (rank, a, b) for (a, b), rank in self.ranks.items()}
         self.begun = {t[:n] for t in (x.removesuffix(END) for x in self.made) for n in range(1, len(t) + 1)}
         self.apart = lru_cache(CACHED_PAIRS)(self.stay_apart)
+        self.whole = cache(self.stays_whole)
         self.states: dict[str, tuple] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drops the prefixes of earlier parts."""
+        self.known = {"": Prefix(None, "", "", 0, 0)}
 
     def stay_apart(self, a: str, b: str, until: float = float("inf")) -> bool:
         """Whether no merge before rank ``until`` crosses the boundary of the
@@ -76,7 +96,7 @@ class Merges:
             else:
                 return True
 
-    def whole(self, token: str) -> bool:
+    def stays_whole(self, token: str) -> bool:
         """Whether the token's own text is encoded as this one token."""
         if token not in self.made:
             return len(token.removesuffix(END)) == 1
@@ -96,24 +116,38 @@ class Merges:
         return self.states[seen]
 
     def steps(self, letters: str) -> list[int]:
-        """By how much each letter of a part changes the number of tokens."""
-        states, apart, seen = self.states, self.apart, ""
-        last, counts, total, out = [""], [0], 0, []
-        for end, letter in enumerate(letters, 1):
-            seen, inner, final = states.get(seen + letter) or self.state(seen + letter)
-            for token, length in final:
-                before = end - length
-                if not before or apart(last[before], token):
-                    out.append(counts[before] + 1 - total)
-                    total = counts[before] + 1
-                    break
-            for token, length in inner:
-                before = end - length
-                if not before or apart(last[before], token):
-                    last.append(token)
-                    counts.append(counts[before] + 1)
-                    break
-        return out
+        """By how much each letter of a part changes the number of tokens.
+
+        Continues from the longest prefix that an earlier part has had.
+        """
+        known, states = self.known, self.states
+        start = min(len(letters), SHARED)
+        while letters[:start] not in known:
+            start -= 1
+        at = known[letters[:start]]
+        for end in range(start + 1, len(letters) + 1):
+            seen = at.seen + letters[end - 1]
+            seen, inner, final = states.get(seen) or self.state(seen)
+            closed = self.joined(at, final)[1]
+            at = Prefix(at, seen, *self.joined(at, inner), closed)
+            if end <= SHARED:
+                known[letters[:end]] = at
+        counts = []
+        while at:
+            counts.append(at.closed)
+            at = at.shorter
+        return [b - a for b, a in pairwise(counts)][::-1]
+
+    def joined(self, at: Prefix, tokens: list) -> tuple[str, int]:
+        """The one of ``tokens``, all of which end a letter behind ``at``, that
+        the encoding has as its last, and how many it then has."""
+        for token, length in tokens:
+            before = at
+            for _ in range(length - 1):
+                before = before.shorter
+            if before.shorter is None or self.apart(before.last, token):
+                return token, before.count + 1
+        raise ValueError("the vocabulary lacks a letter")
 
 
 class PrefixCounter:
@@ -131,7 +165,8 @@ class PrefixCounter:
         if model.get("end_of_word_suffix") != END:
             raise ValueError(f"{path} isn't a vocabulary with word ends")
         self.merges = Merges(model["merges"])
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        names = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(names) or "(?!)")
         self.runs: dict[str, bytes] = {}
         self.size = 0
 
@@ -146,13 +181,14 @@ class PrefixCounter:
 
     def run(self, run: str) -> list[int]:
         """By how much each character of a run without white space changes the count."""
-        if not is_normalized("NFC", run) or "İ" in run or any(t in run for t in self.added):
+        if self.added.search(run) or not run.isascii() and ("İ" in run or not is_normalized("NFC", run)):
             # A later character may change earlier ones: ask for each prefix.
             prefixes = [run[:k] for k in range(len(run) + 1)]
             counts = [len(e.ids) for e in self.tokenizer.encode_batch(prefixes, add_special_tokens=False)]
             return [b - a for a, b in pairwise(counts)]
         out = []
-        for part in PART.finditer(run.replace("Σ", "σ").lower()):
+        parts = ASCII_PART if run.isascii() else PART
+        for part in parts.finditer(run.replace("Σ", "σ").lower()):
             steps = self.part(part[0])
             if part["suffix"] and len(steps) > 2:
                 # Cut short, it is an apostrophe and a letter.
@@ -168,6 +204,8 @@ class PrefixCounter:
             if self.size > CACHE_BYTES:
                 self.runs.clear()
                 self.size = 0
+            if len(self.merges.known) > KNOWN_PREFIXES:
+                self.merges.forget()
             found = self.runs[run] = array("i", [0] * len(run) if SPACES.match(run) else self.run(run)).tobytes()
             self.size += 200 + 5 * len(run)
         return found
