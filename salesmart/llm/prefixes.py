@@ -18,10 +18,9 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, lru_cache
 from itertools import accumulate, pairwise
-from typing import NamedTuple
 from unicodedata import is_normalized
 
 import numpy as np
@@ -34,8 +33,8 @@ from salesmart.llm.text import chunks
 
 END = "</w>"  # marks a token that ends a part of a text
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-RUN = re.compile(f"[{SPACE}]+|[^{SPACE}]+")
-SPACES = re.compile(f"[{SPACE}]")
+OTHER_SPACE = re.compile(f"[{SPACE}]".replace(" ", ""))
+SPACE_STEP = array("i", [0]).tobytes()
 SUFFIX = "'(?:s|t|re|ve|m|ll|d)"
 ASCII_PART = re.compile(rf"(?P<suffix>{SUFFIX})|[a-z]+|[0-9]|[^a-z0-9]+")
 PART = regex.compile(rf"(?P<suffix>{SUFFIX})|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
@@ -45,22 +44,12 @@ LETTERS = {b: chr(b) for b in PRINTABLE} | {
     b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in PRINTABLE)
 }
 BATCH_BYTES = 1_000_000
-CACHE_BYTES = 64_000_000
-CACHED_PAIRS = 1 << 17
+CACHE_BYTES = 128_000_000  # of each of two caches in a worker
+CACHED_PAIRS = 1 << 18
 KNOWN_PREFIXES = 400_000
 SHARED = 24  # letters up to which parts share their prefixes
 
 
-class Prefix(NamedTuple):
-    """The encoding of a part's prefix."""
-
-    shorter: Prefix | None  # without its last letter
-    seen: str  # its longest end that begins a token
-    last: str  # its last token if more letters follow
-    count: int  # its tokens if more letters follow
-    closed: int  # its tokens if it ends the part
-
-
 class Merges:
     """The merges of a vocabulary, by rank, and what they leave apart."""
 
@@ -76,7 +65,7 @@ class Merges:
 
     def forget(self) -> None:
         """Drops the prefixes of earlier parts."""
-        self.known = {"": Prefix(None, "", "", 0, 0)}
+        self.known = {"": (None, "", "", 0, 0)}
 
     def stay_apart(self, a: str, b: str, until: float = float("inf")) -> bool:
         """Whether no merge before rank ``until`` crosses the boundary of the
@@ -118,38 +107,55 @@ class Merges:
     def steps(self, letters: str) -> list[int]:
         """By how much each letter of a part changes the number of tokens.
 
-        Continues from the longest prefix that an earlier part has had.
+        Continues from the longest prefix that an earlier part has had. A known
+        prefix is a tuple: the prefix without its last letter, its longest end
+        that begins a token, its last token and its number of tokens if more
+        letters follow, and its number of tokens if it ends the part.
         """
-        known, states = self.known, self.states
+        known, states, joined = self.known, self.states, self.joined
         start = min(len(letters), SHARED)
         while letters[:start] not in known:
             start -= 1
         at = known[letters[:start]]
         for end in range(start + 1, len(letters) + 1):
-            seen = at.seen + letters[end - 1]
+            seen = at[1] + letters[end - 1]
             seen, inner, final = states.get(seen) or self.state(seen)
-            closed = self.joined(at, final)[1]
-            at = Prefix(at, seen, *self.joined(at, inner), closed)
+            at = (at, seen, *joined(at, inner), joined(at, final)[1])
             if end <= SHARED:
                 known[letters[:end]] = at
         counts = []
         while at:
-            counts.append(at.closed)
-            at = at.shorter
+            counts.append(at[4])
+            at = at[0]
         return [b - a for b, a in pairwise(counts)][::-1]
 
-    def joined(self, at: Prefix, tokens: list) -> tuple[str, int]:
+    def joined(self, at: tuple, tokens: list) -> tuple[str, int]:
         """The one of ``tokens``, all of which end a letter behind ``at``, that
         the encoding has as its last, and how many it then has."""
         for token, length in tokens:
             before = at
             for _ in range(length - 1):
-                before = before.shorter
-            if before.shorter is None or self.apart(before.last, token):
-                return token, before.count + 1
+                before = before[0]
+            if before[0] is None or self.apart(before[2], token):
+                return token, before[3] + 1
         raise ValueError("the vocabulary lacks a letter")
 
 
+class Remembered(dict):
+    """Results of ``compute`` by text, all dropped when they hold too much."""
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        self.compute, self.size = compute, 0
+
+    def __missing__(self, text: str) -> bytes:
+        if self.size > CACHE_BYTES:
+            self.clear()
+            self.size = 0
+        found = self[text] = self.compute(text)
+        self.size += 200 + 5 * len(text)
+        return found
+
+
 class PrefixCounter:
     """Token counts of prefixes, for a tokenizer file of the ``tokenizers``
     library with byte-level merges, word ends, lower-casing and no tokens that
@@ -167,53 +173,43 @@ class PrefixCounter:
         self.merges = Merges(model["merges"])
         names = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(names) or "(?!)")
-        self.runs: dict[str, bytes] = {}
-        self.size = 0
+        self.parts, self.words = Remembered(self.part), Remembered(self.word)
 
-    def part(self, part: str) -> list[int]:
-        """By how much each character of a part changes the count."""
+    def part(self, part: str) -> bytes:
+        """By how much each character of a part changes the count, as 32-bit numbers."""
+        if len(self.merges.known) > KNOWN_PREFIXES:
+            self.merges.forget()
         if part.isascii():
-            return self.merges.steps(part)
+            return array("i", self.merges.steps(part)).tobytes()
         letters = [c.encode().decode("latin-1").translate(LETTERS) for c in part]
         counts = [0, *accumulate(self.merges.steps("".join(letters)))]
-        counts = [counts[n] for n in accumulate(map(len, letters), initial=0)]
-        return [b - a for a, b in pairwise(counts)]
+        return steps(counts[n] for n in accumulate(map(len, letters), initial=0))
 
-    def run(self, run: str) -> list[int]:
-        """By how much each character of a run without white space changes the count."""
-        if self.added.search(run) or not run.isascii() and ("İ" in run or not is_normalized("NFC", run)):
+    def word(self, word: str) -> bytes:
+        """The same of a word without white space, and of a space behind it."""
+        if self.added.search(word) or not word.isascii() and ("İ" in word or not is_normalized("NFC", word)):
             # A later character may change earlier ones: ask for each prefix.
-            prefixes = [run[:k] for k in range(len(run) + 1)]
-            counts = [len(e.ids) for e in self.tokenizer.encode_batch(prefixes, add_special_tokens=False)]
-            return [b - a for a, b in pairwise(counts)]
-        out = []
-        parts = ASCII_PART if run.isascii() else PART
-        for part in parts.finditer(run.replace("Σ", "σ").lower()):
-            steps = self.part(part[0])
-            if part["suffix"] and len(steps) > 2:
+            prefixes = [word[:k] for k in range(len(word) + 1)]
+            found = [len(e.ids) for e in self.tokenizer.encode_batch(prefixes, add_special_tokens=False)]
+            return steps(found) + SPACE_STEP
+        out, parts = [], ASCII_PART if word.isascii() else PART
+        for part in parts.finditer(word.replace("Σ", "σ").lower()):
+            found = self.parts[part[0]]
+            if part["suffix"] and len(part[0]) > 2:
                 # Cut short, it is an apostrophe and a letter.
-                total, letter = sum(steps), self.part(part[0][1])[0]
-                steps = [steps[0], letter, total - steps[0] - letter]
-            out += steps
-        return out
-
-    def steps(self, run: str) -> bytes:
-        """The same of any run as 32-bit numbers, from the cache if it is there."""
-        found = self.runs.get(run)
-        if found is None:
-            if self.size > CACHE_BYTES:
-                self.runs.clear()
-                self.size = 0
-            if len(self.merges.known) > KNOWN_PREFIXES:
-                self.merges.forget()
-            found = self.runs[run] = array("i", [0] * len(run) if SPACES.match(run) else self.run(run)).tobytes()
-            self.size += 200 + 5 * len(run)
-        return found
+                found = steps([0, 1, 2, sum(array("i", found))])
+            out.append(found)
+        return b"".join(out) + SPACE_STEP
 
     def counts(self, text: str) -> np.ndarray:
         """The number of tokens of each prefix of ``text``, from the first character on."""
-        steps = b"".join(map(self.steps, RUN.findall(text)))
-        return np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int32)
+        words = OTHER_SPACE.sub(" ", text).split(" ")
+        found = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        return np.cumsum(found[:-1], dtype=np.int32)
+
+
+def steps(counts: Iterable[int]) -> bytes:
+    return array("i", [b - a for a, b in pairwise(counts)]).tobytes()
 
 
 @cache
