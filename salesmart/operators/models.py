@@ -105,6 +105,10 @@ def refund_risk(
 # --- daily sales forecast ------------------------------------------------------
 
 
+# Days of history that a forecast may rest on; None is all of it.
+FORECAST_WINDOWS = (None, 84)
+
+
 def _weekday_medians(days: DataFrame) -> DataFrame:
     """The median of each region's weekdays; a weekday that a short history lacks
     takes the region's overall median."""
@@ -116,37 +120,57 @@ def _weekday_medians(days: DataFrame) -> DataFrame:
     )
 
 
+def _errors(days: DataFrame, end: Column, length: int, name: str) -> DataFrame:
+    """Per region and window, how far the weekday medians before a test period
+    of ``length`` days up to ``end`` are from its days, on average."""
+    first = F.date_sub(end, length - 1)
+    tested = days.where((F.col("date") >= first) & (F.col("date") <= end))
+    before = _over_windows(days.where(F.col("date") < first), first)
+    return tested.join(before, ["region", "weekday"]).groupBy("region", "window").agg(
+        F.avg(F.abs(F.col("total_usd") - F.col("forecast_usd"))).alias(name)
+    )
+
+
+def _over_windows(days: DataFrame, end: Column) -> DataFrame:
+    """The weekday medians over each window of days before ``end``."""
+    out = None
+    for window in FORECAST_WINDOWS:
+        recent = days if window is None else days.where(F.col("date") >= F.date_sub(end, window))
+        medians = _weekday_medians(recent).withColumn("window", F.lit(window or 0))
+        out = medians if out is None else out.union(medians)
+    return out
+
+
 def daily_sales_forecast(agg_daily: DataFrame, horizon: int = 28, holdout: int = 28) -> DataFrame:
     """Per region: USD sales of the ``horizon`` days after the last date of
     ``agg_daily``, the same days for every region.
 
     Daily totals are heavy-tailed (bulk orders), so the model is the median of
-    each weekday over the region's whole history, in which days without sales
-    count as 0. ``holdout_mae`` is the mean absolute error on the last
-    ``holdout`` days of a model fitted without them; null for a region whose
+    each weekday, in which days without sales count as 0: over the region's whole
+    history or its last twelve weeks, whichever was closer in the ``holdout`` days
+    before the last ``holdout`` days. ``holdout_mae`` is the mean absolute error on
+    these last days of a model fitted without them; null for a region whose
     history is no longer than that.
     """
     daily = materialize(agg_daily.groupBy("region", "date").agg(F.sum("total_usd").alias("total_usd")))
-    last = daily.agg(F.max("date")).first()[0]
+    last = F.lit(daily.agg(F.max("date")).first()[0]).cast("date")
     weekday = weekday_position("date").cast("int")
-    calendar = daily.groupBy("region").agg(F.explode(F.sequence(F.min("date"), F.lit(last).cast("date"))).alias("date"))
+    calendar = daily.groupBy("region").agg(F.explode(F.sequence(F.min("date"), last)).alias("date"))
     days = materialize(
         calendar.join(daily, ["region", "date"], "left").select(
             "region", "date", weekday.alias("weekday"), F.coalesce("total_usd", F.lit(0.0)).alias("total_usd")
         )
     )
-    held_out = F.col("date") > F.date_sub(F.lit(last).cast("date"), holdout)
-    error = (
-        days.where(held_out)
-        .join(_weekday_medians(days.where(~held_out)), ["region", "weekday"])
-        .groupBy("region")
-        .agg(F.avg(F.abs(F.col("total_usd") - F.col("forecast_usd"))).alias("holdout_mae"))
-    )
-    ahead = days.select("region").distinct().withColumn("horizon_day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    ahead = ahead.withColumn("date", F.date_add(F.lit(last).cast("date"), F.col("horizon_day")))
+    earlier = _errors(days, F.date_sub(last, holdout), holdout, "error")
+    chosen = earlier.groupBy("region").agg(F.min_by("window", F.struct("error", "window")).alias("window"))
+    # A history too short for a comparison is used whole.
+    chosen = days.select("region").distinct().join(chosen, "region", "left").fillna(0, "window")
+    chosen = materialize(chosen)
+    error = _errors(days, last, holdout, "holdout_mae").join(chosen, ["region", "window"]).drop("window")
+    ahead = chosen.withColumn("horizon_day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    ahead = ahead.withColumn("date", F.date_add(last, F.col("horizon_day"))).withColumn("weekday", weekday)
     return (
-        ahead.withColumn("weekday", weekday)
-        .join(_weekday_medians(days), ["region", "weekday"])
+        ahead.join(_over_windows(days, F.date_add(last, 1)), ["region", "window", "weekday"])
         .join(error, "region", "left")
         .select("region", "date", "horizon_day", "forecast_usd", "holdout_mae")
     )
