@@ -26,6 +26,7 @@ from salesmart.llm.tiles import compare_groups
 from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.util import materialize
 
+LINES_AT_ONCE = 1000
 TILE = 512  # lines that share a segment and are compared in one task
 
 
@@ -57,7 +58,8 @@ def lookups(length: int, edits: int) -> list[tuple[int, int, int, int]]:
 def _segments(lines: DataFrame, edits: int) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
-        for part in parts:
+        # A line has up to hundreds of substrings to look up, so few lines at a time.
+        for part in (b.slice(k, LINES_AT_ONCE) for b in parts for k in range(0, b.num_rows, LINES_AT_ONCE)):
             keys, found, owners, own = part.column(0).to_pylist(), [], [], []
             for key, text in dict(zip(keys, part.column(1).to_pylist(), strict=True)).items():
                 plan = lookups(len(text), edits)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 256_000
 MASK64 = (1 << 64) - 1
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -23,12 +23,14 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """``BASE ** i`` and ``BASE ** -i`` modulo 2**64 for ``i < n``."""
-    if len(_powers[0]) < n:
-        for k, base in enumerate((BASE, BASE_INVERSE)):
-            steps = np.full(2 * n, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0][:n], _powers[1][:n]
+    found = _powers
+    if len(found[0]) < n:
+        steps = np.full((2, max(n, 2 * CHUNK_BYTES)), [[BASE], [BASE_INVERSE]], np.uint64)
+        steps[:, 0] = 1
+        found = np.multiply.accumulate(steps, axis=1, out=steps)
+        if n <= 2 * CHUNK_BYTES:  # those of a longer text are not kept
+            _powers[:] = found
+    return found[0][:n], found[1][:n]
 
 
 class RollingHash:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 50_000
 
 
 def compare_groups(
