@@ -14,8 +14,10 @@ Here the work is spread out instead:
 4. inside each bucket a window sums the counts of the smaller values.
 
 That yields, for every distinct value, the exact number of values strictly
-below it in its group. Quantiles then pick the values at the ranks around
-position ``1 + (n - 1) q`` and interpolate linearly between them.
+below it in its group. Quantiles pick the values at the ranks around position
+``1 + (n - 1) q`` and interpolate linearly between them; for these, the last
+step looks only into the buckets that hold such a rank, usually one for each
+quantile.
 """
 
 from __future__ import annotations
@@ -60,11 +62,20 @@ def _attach(df: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def rank_from_counts(
-    vc: DataFrame, value: str, groups: Sequence[str] = (), *, buckets: int = DEFAULT_BUCKETS
+    vc: DataFrame,
+    value: str,
+    groups: Sequence[str] = (),
+    *,
+    buckets: int = DEFAULT_BUCKETS,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """From value counts, one row per distinct ``(groups, value)`` with ``_n``
     and ``_below``, the number of values of its group strictly smaller. Groups
-    are cut into buckets (see the module notes)."""
+    are cut into buckets (see the module notes).
+
+    ``wanted`` may list the ``_ranks`` that each group is asked for. Only the
+    buckets that hold one of them are then looked into, and the values of all
+    others are left out."""
     vk, g = _keys(vc, groups)
     fracs = [i / buckets for i in range(1, buckets)]
     splits = vk.groupBy(*g).agg(F.percentile_approx(value, fracs, SKETCH_ACCURACY).alias("_splits"))
@@ -72,11 +83,18 @@ def rank_from_counts(
     vb = _attach(vk, splits, g).withColumn("_b", F.size(F.filter("_splits", lambda s: s < v))).drop("_splits")
     sizes = vb.groupBy(*g, "_b").agg(F.sum(COUNT).alias("_bn"))
     before = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*g, "_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_boff"))
+    offsets = sizes.select(*g, "_b", "_bn", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_boff"))
+    if wanted is not None:
+        holds = F.exists("_ranks", lambda r: (r > F.col("_boff")) & (r <= F.col("_boff") + F.col("_bn")))
+        offsets = _attach(offsets, wanted, g).where(holds).drop("_ranks")
+    offsets = offsets.drop("_bn")
     if g == [_GLOBAL]:
-        # At most ``buckets`` rows: a proven bound, so broadcast it.
-        offsets = F.broadcast(offsets)
-    ranked = vb.join(offsets, [*g, "_b"])
+        # At most ``buckets`` rows, which are looked up in a map instead of joined.
+        entries = F.map_from_entries(F.collect_list(F.struct("_b", "_boff")))
+        ranked = vb.withColumn("_boff", F.try_element_at(offsets.select(entries).scalar(), F.col("_b")))
+        ranked = ranked.where("_boff is not null")
+    else:
+        ranked = vb.join(offsets, [*g, "_b"])
     within = Window.partitionBy(*g, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     out = ranked.select(
         *g,
@@ -123,7 +141,7 @@ def quantiles_from_counts(
     wanted = targets.where(F.col("_cnt") > 0).groupBy(*g).agg(
         F.array_distinct(F.flatten(F.collect_list(F.array("_lo", "_hi")))).alias("_ranks")
     )
-    ranked, _ = _keys(rank_from_counts(vc, value, groups, buckets=buckets), groups)
+    ranked, _ = _keys(rank_from_counts(vc, value, groups, buckets=buckets, wanted=wanted), groups)
     below, n = F.col("_below"), F.col(COUNT)
     hits = (
         _attach(ranked, wanted, g)

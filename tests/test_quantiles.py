@@ -49,3 +49,14 @@ def test_empty_and_single(spark):
     assert [r["value"] for r in Q.exact_quantiles(one, "v", [0.0, 0.5, 1.0]).collect()] == [4.0, 4.0, 4.0]
     d = Q.describe(one, "v", {"p50": 0.5}).collect()[0]
     assert d["n"] == 1 and d["std"] is None and d["p50"] == 4.0
+
+
+def test_only_buckets_with_a_wanted_rank_are_ranked(values, spark):
+    _, df = values
+    counts = Q.value_counts(df, "v")
+    wanted = spark.createDataFrame([([1, 3000],)], "_ranks array<long>")
+    every, some = Q.rank_from_counts(counts, "v"), Q.rank_from_counts(counts, "v", wanted=wanted)
+    found = {r["v"]: r["_below"] for r in some.collect()}
+    assert 0 < len(found) < every.count() / 10
+    assert found.items() <= {r["v"]: r["_below"] for r in every.collect()}.items()
+    assert any(below < 3000 <= below + n for _, n, below in some.select("v", "_n", "_below").collect())
