@@ -62,8 +62,9 @@ def region_totals(report: DataFrame) -> DataFrame:
 
 
 def daily_series(agg_daily: DataFrame) -> DataFrame:
-    """USD per date from the published daily aggregate (no gap filling)."""
-    return agg_daily.groupBy("date").agg(F.sum("total_usd").alias("total_usd"))
+    """USD per date from the published daily aggregate (no gap filling), in
+    ascending date order, which its files keep when it is written."""
+    return agg_daily.groupBy("date").agg(F.sum("total_usd").alias("total_usd")).orderBy("date")
 
 
 def _weekday_frame(spark: SparkSession) -> DataFrame:

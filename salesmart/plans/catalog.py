@@ -130,6 +130,12 @@ def incremental_fact_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     return IncrementalFact(spark, raw_dir, loc.incremental).run()
 
 
+def sales_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every staged transaction in time order with the running USD total."""
+    loc = _loc(spark, raw_dir, "sales_ledger")
+    return jobs.publish_ledger(_inputs(spark, raw_dir), loc.output)
+
+
 # --- streaming ----------------------------------------------------------------
 
 

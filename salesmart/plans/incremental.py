@@ -1,131 +1,75 @@
-"""Incremental maintenance of the fact table from landed batches.
-
-Transactions arrive in batches of consecutive ``landed_at`` days while the
-dimension tables stay fixed. Each batch is merged by ``txn_id``:
-
-- rows of the batch are reduced to the first copy of each id (smallest
-  ``line_no``), then ids already seen in earlier batches are dropped: keep-first
-  holds across batches, whether the earlier first copy was loaded or rejected;
-- the ids of the new first copies are added to the ``seen`` table, rejected
-  ones included;
-- the new first copies are cleaned and enriched and written as the batch's
-  slice of the fact table;
-- a commit marker is written last.
-
-Every write of a batch replaces that batch's own folder, and a committed batch
-is skipped, so merging a batch twice, or restarting after a stop in the
-middle of one, changes nothing. After the last batch the fact table equals a
-full refresh over all landed rows.
+"""Incremental maintenance of the fact table from landed transactions.
+
+A run takes in what has landed since the last one: the landing days whose number
+of rows has changed, in batches of consecutive days, while the dimension tables
+stay fixed. Each batch is merged by ``txn_id`` into the published fact table:
+only the first copy of a transaction counts, whether it was loaded or rejected,
+and one that comes to light late takes the place of the copy loaded so far.
+
+The numbers of rows taken in are part of the batch, and its mark is written last.
+So a run that stops in the middle of a batch leaves the table as it was, the next
+one starts with that batch again, and rows that are read twice change nothing.
+After each run the fact table equals a full refresh over all landed rows.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-from functools import cached_property
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import cleaning, mart
+from salesmart.operators import cleaning
 from salesmart.sources import raw as raw_source
-from salesmart.sources.outputs import FACT_SCHEMA
-
-
-class IncrementalFact:
-    """Batch-by-batch upsert of the fact table under ``root``."""
-
-    def __init__(self, spark: SparkSession, raw_dir: str, root: str, days_per_batch: int = 30):
-        self.spark = spark
-        self.raw_dir = raw_dir
-        self.root = root.rstrip("/")
-        self.days = days_per_batch
+from salesmart.streaming.ingest import FactTable, static_dimensions
 
-    # layout
-    def _path(self, kind: str, batch: int | None = None) -> str:
-        base = f"{self.root}/{kind}"
-        return base if batch is None else f"{base}/batch={batch}"
 
-    def _read(self, kind: str) -> DataFrame | None:
-        """A table of this job, or None before its first batch is written. Any
-        other failure to read it is raised: taking it for an empty table would
-        load rows twice."""
-        try:
-            return self.spark.read.parquet(self._path(kind))
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+class LandedBatches(FactTable):
+    """The fact table, with the landing days that each batch has taken in."""
 
-    def committed(self) -> set[int]:
-        marks = self._read("commits")
-        if marks is None:
-            return set()
-        return {r["batch"] for r in marks.select("batch").distinct().collect()}
+    days = "day int, rows long"
 
-    def _dimensions(self) -> dict[str, DataFrame]:
-        """Stage the fixed dimensions once per run (written, then read back)."""
-        spark, raw = self.spark, self.raw_dir
-        dims = {
-            "products": cleaning.stage_products(raw_source.read_raw_table(spark, raw, "products")),
-            "customers": cleaning.stage_customers(raw_source.read_raw_table(spark, raw, "customers")),
-        }
-        for name, df in dims.items():
-            df.write.mode("overwrite").parquet(self._path(f"dims/{name}"))
-        out = {name: spark.read.parquet(self._path(f"dims/{name}")) for name in dims}
-        out["country_region"] = cleaning.load_region_map(raw_source.read_region_map_text(spark, raw))
-        return out
+    def taken_in(self, spark: SparkSession) -> DataFrame:
+        """The number of rows of each landing day when it was last merged."""
+        days = self.table(spark, "landing_days", self.days, self.last_batch(spark))
+        return days.groupBy("day").agg(F.max_by("rows", "batch").alias("taken"))
 
-    def landed(self) -> DataFrame:
-        """Raw transactions (tokens as NULL) with their batch number."""
-        raw = cleaning.tokenize_transactions(raw_source.read_raw_table(self.spark, self.raw_dir, "transactions"))
-        batch = F.floor(F.datediff(F.col("landed_at").cast("date"), F.lit(self.first_day)) / F.lit(self.days)).cast("int")
-        return raw.withColumn("batch", batch)
+    def merge(self, landed: DataFrame, days: DataFrame) -> None:
+        """Merge the rows of ``landed`` as the next batch; ``days`` are theirs."""
+        batch = self.last_batch(landed.sparkSession) + 1
+        self.write(days.select("day", "rows"), "landing_days", batch)
+        self(landed, batch)
 
-    @cached_property
-    def first_day(self) -> date | None:
-        raw = raw_source.read_raw_table(self.spark, self.raw_dir, "transactions")
-        return raw.agg(F.min(F.col("landed_at")).cast("date")).first()[0]
 
-    def _landed_in(self, batch: int) -> Column:
-        """The landing times of a batch as constants, which reach the scan: a
-        batch reads its own days, not the whole table."""
-        start, end = (self.first_day + timedelta(days=self.days * b) for b in (batch, batch + 1))
-        at = F.col("landed_at")
-        return (at >= F.lit(str(start)).cast("timestamp_ntz")) & (at < F.lit(str(end)).cast("timestamp_ntz"))
-
-    def merge_batch(self, landed: DataFrame, batch: int, dims: dict[str, DataFrame], rates: DataFrame) -> None:
-        """Merge one batch; a committed batch is a no-op."""
-        if batch in self.committed():
-            return
-        rows = landed.where(self._landed_in(batch)).drop("batch")
-        firsts = cleaning.keep_first_by_unique_order(rows, "txn_id", "line_no")
-        seen = self._read("seen")
-        if seen is not None:
-            earlier = seen.where(F.col("batch") < batch).select(F.col("txn_id").alias("_seen_id"))
-            firsts = firsts.join(earlier, firsts["txn_id"].eqNullSafe(earlier["_seen_id"]), "left_anti")
-        firsts.select("txn_id").write.mode("overwrite").parquet(self._path("seen", batch))
-        staged = cleaning.clean_first_copies(firsts, rates)
-        fact = mart.build_fact(staged, dims["products"], dims["customers"], dims["country_region"])
-        fact.write.mode("overwrite").parquet(self._path("fact", batch))
-        self.spark.range(1).select(F.lit(batch).alias("mark")).write.mode("overwrite").parquet(
-            self._path("commits", batch)
-        )
+class IncrementalFact:
+    """Batch-by-batch upsert of the fact table under ``root``."""
 
-    def run(self) -> DataFrame:
-        """Merge every landed batch in order and return the fact table."""
-        landed = self.landed()
-        batches = sorted(r["batch"] for r in landed.select("batch").distinct().collect())
-        dims = self._dimensions()
-        rates = raw_source.read_rates(self.spark, self.raw_dir)
-        for b in batches:
-            self.merge_batch(landed, b, dims, rates)
-        return self.fact()
+    def __init__(self, spark: SparkSession, raw_dir: str, root: str, days_per_batch: int = 30):
+        self.spark = spark
+        self.days_per_batch = days_per_batch
+        self.raw = raw_source.read_raw_table(spark, raw_dir, "transactions")
+        self.table = LandedBatches(root, raw_source.read_rates(spark, raw_dir), static_dimensions(spark, raw_dir))
+
+    def pending(self) -> list[tuple[int, DataFrame, DataFrame]]:
+        """What has landed since the last run: the number of the first day, the
+        rows and the days of each batch, in order."""
+        # One row a day: a small table, whatever the number of transactions.
+        day = F.unix_date(F.col("landed_at").cast("date"))
+        landed = self.raw.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+        changed = landed.join(self.table.taken_in(self.spark), "day", "left").where("taken is null or taken <> rows")
+        days = {r["day"]: r["rows"] for r in changed.select("day", "rows").collect()}
+        batches: dict[int, list[int]] = {}
+        for d in sorted(days):
+            batches.setdefault(d // self.days_per_batch, []).append(d)
+        out = []
+        for group in batches.values():
+            # Landing times as constants reach the scan, which then skips other days.
+            start, end = (F.timestamp_seconds(F.lit(d * 86_400)).cast("timestamp_ntz") for d in (group[0], group[-1] + 1))
+            rows = self.raw.where((F.col("landed_at") >= start) & (F.col("landed_at") < end) & day.isin(group))
+            counted = self.spark.createDataFrame([(d, days[d]) for d in group], LandedBatches.days)
+            out.append((group[0], cleaning.tokenize_transactions(rows), counted))
+        return out
 
-    def fact(self) -> DataFrame:
-        """The current fact table (all committed batches)."""
-        fact = self._read("fact")
-        committed = self.committed()
-        if fact is None or not committed:
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        return fact.where(F.col("batch").isin(sorted(committed))).drop("batch")
+    def run(self, most: int | None = None) -> DataFrame:
+        """Merge what has landed, at most ``most`` batches of it, and return the fact table."""
+        for _, rows, days in self.pending()[:most]:
+            self.table.merge(rows, days)
+        return self.table.result(self.spark)

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import cleaning, distributions, mart, quality, reports
+from salesmart.operators import cleaning, distributions, ledger, mart, quality, reports
 from salesmart.operators.util import materialize
 from salesmart.plans.inputs import MartInputs
 from salesmart.sources import raw as raw_source
@@ -123,6 +123,17 @@ def write_reports(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFr
     return {name: df.sparkSession.read.parquet(f"{folder.rstrip('/')}/{name}") for name, df in tables.items()}
 
 
+def publish_ledger(inputs: MartInputs, folder: str) -> DataFrame:
+    """Write the sales ledger and the daily series under ``folder``, replacing
+    earlier ones; returns the written ledger. Their files, read in the order of
+    their names, give ascending positions and dates."""
+    tables = {
+        "ledger": ledger.sales_ledger(inputs.transactions).orderBy("position"),
+        "daily_series": reports.daily_series(inputs.agg_daily),
+    }
+    return write_reports(tables, folder)["ledger"]
+
+
 def report_tables_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """``(report, rows)`` for a set of report tables: one aggregate per table,
     combined into a single result."""

@@ -2,34 +2,53 @@
 
 from __future__ import annotations
 
-import tempfile
+import pytest
+from pyspark.sql import functions as F
 
 from salesmart.plans.incremental import IncrementalFact
 from salesmart.plans.inputs import MartInputs
-from salesmart.sources import raw as raw_source
 from tests.compare import assert_same_rows
 
+DIMENSIONS = ("customers", "products", "exchange_rates", "country_region")
 
-def test_batches_equal_full_refresh(spark, sf0001):
+
+def test_batches_equal_full_refresh(spark, sf0001, tmp_path):
     expected = MartInputs(spark, sf0001).fact.toPandas()
-    root = tempfile.mkdtemp(prefix="salesmart-incr-")
-    job = IncrementalFact(spark, sf0001, root, days_per_batch=60)
-    assert_same_rows(job.run().toPandas(), expected)
-    # Merging everything again changes nothing.
-    assert_same_rows(IncrementalFact(spark, sf0001, root, days_per_batch=60).run().toPandas(), expected)
+    assert_same_rows(IncrementalFact(spark, sf0001, str(tmp_path), days_per_batch=60).run().toPandas(), expected)
+    # Nothing has landed since, so merging everything again has nothing to do.
+    again = IncrementalFact(spark, sf0001, str(tmp_path), days_per_batch=60)
+    assert again.pending() == []
+    assert_same_rows(again.run().toPandas(), expected)
 
 
-def test_restart_after_stop(spark, sf0001):
+def test_restart_after_stop(spark, sf0001, tmp_path, monkeypatch):
     expected = MartInputs(spark, sf0001).fact.toPandas()
-    root = tempfile.mkdtemp(prefix="salesmart-incr-")
-    job = IncrementalFact(spark, sf0001, root, days_per_batch=45)
-    landed = job.landed()
-    batches = sorted(r["batch"] for r in landed.select("batch").distinct().collect())
-    dims = job._dimensions()
-    rates = raw_source.read_rates(spark, sf0001)
-    for b in batches[:2]:
-        job.merge_batch(landed, b, dims, rates)
+    job = IncrementalFact(spark, sf0001, str(tmp_path), days_per_batch=90)
+    before = job.run(most=1).count()
+    # The second batch stops before its mark is written.
+    write = job.table.write
+    monkeypatch.setattr(job.table, "write", lambda df, name, batch: 1 / 0 if name == "published" else write(df, name, batch))
+    with pytest.raises(ZeroDivisionError):
+        job.run(most=1)
+    assert IncrementalFact(spark, sf0001, str(tmp_path)).table.result(spark).count() == before
     # The same batch merged twice is a no-op.
-    job.merge_batch(landed, batches[1], dims, rates)
-    resumed = IncrementalFact(spark, sf0001, root, days_per_batch=45).run()
-    assert_same_rows(resumed.toPandas(), expected)
+    job = IncrementalFact(spark, sf0001, str(tmp_path), days_per_batch=90)
+    (_, rows, days), *_ = job.pending()
+    job.table.merge(rows, days)
+    job.table.merge(rows, days)
+    assert_same_rows(IncrementalFact(spark, sf0001, str(tmp_path), days_per_batch=90).run().toPandas(), expected)
+
+
+def test_growing_table(spark, sf0001, tmp_path):
+    """More days land, in the middle of a batch; then older rows that were missing."""
+    raw = spark.read.parquet(f"{sf0001}/transactions.parquet").where("landed_at < '2025-03-20'")
+    for name in DIMENSIONS:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/raw/{name}.parquet")
+    missing = F.pmod(F.xxhash64("line_no"), F.lit(5)) == 0
+    early = (F.col("landed_at") < "2025-01-05") | missing
+    steps = [~early & (F.col("landed_at") < "2025-02-15"), ~early, F.lit(True)]
+    for step in steps:
+        raw.where(step).write.mode("overwrite").parquet(f"{tmp_path}/raw/transactions.parquet")
+        spark.catalog.clearCache()
+        found = IncrementalFact(spark, f"{tmp_path}/raw", f"{tmp_path}/mart").run()
+        assert_same_rows(found.toPandas(), MartInputs(spark, f"{tmp_path}/raw").fact.toPandas())
