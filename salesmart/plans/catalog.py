@@ -24,11 +24,12 @@ from salesmart.operators import (
     restatement,
 )
 from salesmart.operators.util import materialize
-from salesmart.plans import jobs
+from salesmart.plans import history, jobs
 from salesmart.plans.incremental import IncrementalFact
 from salesmart.plans.inputs import MartInputs
 from salesmart.sources.locations import mart_locations
 from salesmart.sources.raw import read_raw_table
+from salesmart.sources.versions import MartVersions
 from salesmart.streaming import hourly, ingest
 
 
@@ -136,6 +137,14 @@ def sales_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
     return jobs.publish_ledger(_inputs(spark, raw_dir), loc.output)
 
 
+def versioned_mart_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The mart published as it stood at each month end, and the size of each version."""
+    loc = _loc(spark, raw_dir, "versioned_mart_history")
+    versions = MartVersions(spark, loc.output)
+    dates = history.publish_month_ends(_inputs(spark, raw_dir), versions)
+    return history.versions_summary(spark, versions, dates)
+
+
 # --- streaming ----------------------------------------------------------------
 
 

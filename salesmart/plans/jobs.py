@@ -65,15 +65,18 @@ def build_mart(tables: dict[str, DataFrame], *, isolate_hot: bool = True) -> dic
 
 
 def publish_mart(spark: SparkSession, staging_dir: str, raw_dir: str, output_dir: str) -> dict[str, DataFrame]:
-    """Build the mart from staging and publish both outputs as CSV folders.
-
-    The fact table is written first and the daily aggregate is computed from
-    the written fact rows, so the joins run once.
-    """
+    """Build the mart from staging and publish both outputs as CSV folders."""
     built = build_mart(load_staged(spark, staging_dir, raw_dir))
-    write_outputs({"fact_transactions": built["fact_transactions"]}, output_dir)
-    fact = read_csv_table(spark, f"{output_dir.rstrip('/')}/fact_transactions", FACT_SCHEMA)
-    write_outputs({"agg_daily": mart.build_agg_daily(fact)}, output_dir)
+    return write_mart(built["fact_transactions"], output_dir)
+
+
+def write_mart(fact: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Write the fact table, then the daily aggregate from the written rows, so
+    that the joins run once; returns both as written."""
+    spark = fact.sparkSession
+    write_outputs({"fact_transactions": fact}, output_dir)
+    written = read_csv_table(spark, f"{output_dir.rstrip('/')}/fact_transactions", FACT_SCHEMA)
+    write_outputs({"agg_daily": mart.build_agg_daily(written)}, output_dir)
     return read_outputs(spark, output_dir)
 
 
