@@ -27,6 +27,17 @@ HINTS = {
     "permission is hereby granted free of charge": ("mit", 0.8),
     "creative commons attribution": ("cc-by", 0.7),
 }
+# Identifiers of licences in common use, as they stand behind a tag.
+IDENTIFIERS = frozenset(
+    """0bsd afl-3.0 agpl-3.0 agpl-3.0-only agpl-3.0-or-later apache-1.1 apache-2.0 artistic-2.0 blueoak-1.0.0
+    bsd-1-clause bsd-2-clause bsd-2-clause-patent bsd-3-clause bsd-3-clause-clear bsd-4-clause bsl-1.0 busl-1.1
+    cc-by-3.0 cc-by-4.0 cc-by-nc-4.0 cc-by-nc-nd-4.0 cc-by-nc-sa-4.0 cc-by-nd-4.0 cc-by-sa-3.0 cc-by-sa-4.0 cc0-1.0
+    cddl-1.0 cddl-1.1 cecill-2.1 ecl-2.0 elastic-2.0 epl-1.0 epl-2.0 eupl-1.1 eupl-1.2 gfdl-1.3
+    gpl-1.0 gpl-2.0 gpl-2.0-only gpl-2.0-or-later gpl-3.0 gpl-3.0-only gpl-3.0-or-later isc
+    lgpl-2.0 lgpl-2.1 lgpl-2.1-only lgpl-2.1-or-later lgpl-3.0 lgpl-3.0-only lgpl-3.0-or-later lppl-1.3c
+    mit mit-0 mpl-1.1 mpl-2.0 ms-pl ms-rl mulanpsl-2.0 ncsa odbl-1.0 ofl-1.1 openssl osl-3.0 php-3.01 postgresql
+    psf-2.0 python-2.0 ruby sspl-1.0 unicode-3.0 unlicense upl-1.0 vim w3c wtfpl x11 zlib zpl-2.1""".split()
+)
 TAG = "spdx license identifier"
 EXPRESSION = re.compile(r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() \t-]+)", re.IGNORECASE)
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
@@ -84,6 +95,28 @@ def _with(names: frozenset[str], exception: frozenset[str]) -> frozenset[str]:
     return frozenset(f"{x} with {'+'.join(sorted(exception))}" for x in names)
 
 
+def label(identifier: str) -> str:
+    """One name for all ways to write a licence: no ``-only``, no ``.0``."""
+    return re.sub(r"(?<=\d)\.0$", "", re.sub(r"(-only|-or-later|\+)$", "", identifier))
+
+
+def known_part(text: str) -> str:
+    """The expression at the start of a tag's text, in the labels of its licences.
+    It ends before the first word that is neither an operator nor an identifier;
+    those of exceptions and of a project's own licences aren't listed anywhere."""
+    out: list[str] = []
+    for token in re.findall(r"[()]|[^\s()]+", text.lower()):
+        if token in PRECEDENCE or token in "()" or (out and out[-1] == "with" and "-" in token):
+            out.append(token)
+        elif token.removesuffix("+") in IDENTIFIERS or token.startswith("licenseref-"):
+            out.append(label(token))
+        else:
+            break
+    while out and (out[-1] in PRECEDENCE or out[-1] == "("):
+        out.pop()
+    return " ".join(out)
+
+
 def expression_names(expression: str) -> frozenset[str]:
     """All licences that an expression names; none if it is broken."""
 
@@ -140,9 +173,11 @@ def scan_text(text: bytes, automaton) -> tuple:
             score = max(score, 0.5)
     if score and TAG in line:
         for expression in EXPRESSION.findall(text.decode()):
-            names = expression_names(expression)
+            names = expression_names(known_part(expression))
             labels |= names
             score = 1.0 if names else score
+    # A wording may leave open which version it means; a label that tells goes first.
+    labels = {x for x in labels if not any(y.startswith(f"{x}-") for y in labels | base)}
     joined = lambda x: ",".join(sorted(x))
     first, last = (min(places), max(places)) if places else (None, None)
     return len(words), len(places), first, last, joined(base), joined(base | labels), score
