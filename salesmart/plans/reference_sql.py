@@ -180,6 +180,11 @@ FACT_TRANSACTIONS_SQL = _q("SELECT * FROM fact")
 AGG_DAILY_SQL = _q("SELECT * FROM agg_daily")
 
 DAILY_SALES_SQL = _q("SELECT * FROM daily")
+SALES_LEDGER_SQL = _q("""
+SELECT row_number() OVER (ORDER BY ts, line_no) AS position, line_no, ts, amount_usd,
+       sum(amount_usd) OVER (ORDER BY ts, line_no) AS running_usd
+FROM stg_txn
+""")
 SIGNUP_COHORTS_SQL = _q(
     "SELECT signup_month, count(*) AS new_customers FROM stg_cust WHERE signup_month IS NOT NULL GROUP BY 1"
 )
@@ -637,6 +642,7 @@ QUERIES: dict[str, str] = {
     "streaming_fact_ingest": FACT_TRANSACTIONS_SQL,
     "streaming_agg_daily": AGG_DAILY_SQL,
     "daily_sales": DAILY_SALES_SQL,
+    "sales_ledger": SALES_LEDGER_SQL,
     "signup_cohorts": SIGNUP_COHORTS_SQL,
     "latest_cohorts": LATEST_COHORTS_SQL,
     "currency_mix": CURRENCY_MIX_SQL,

@@ -74,6 +74,7 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, name):
         "sales_spike_diagnosis",
         "fx_sensitivity",
         "late_row_restatement",
+        "sales_ledger",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
