@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.text import binary
 
 POOL = 1024  # rests that wait at most; each is shorter than a window
-CACHED_WORDS = 400_000  # about 80 MB in each worker
+CACHED_WORDS = 700_000  # about 140 MB in each worker
 COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
