@@ -8,9 +8,11 @@ never inferred or trimmed; a missing table or column is an error.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.sources.csv_records import read_csv, with_file_order
+
 # Columns and Spark types of each raw table. Text stays text: parsing happens
 # in the cleaning operators, where each rule is explicit.
 RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
@@ -64,29 +66,21 @@ class MissingRawTable(FileNotFoundError):
     """A raw extract the job needs is absent from the raw zone."""
 
 
-def _load_any(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """A table in either format. Only a path that isn't there counts as a
+def _load_any(spark: SparkSession, raw_dir: str, name: str, number: str | None) -> DataFrame:
+    """A table in either format, with its rows numbered in file order as
+    ``number`` if it lacks that column. Only a path that isn't there counts as a
     missing table; an empty or unreadable one raises its own error."""
     base = raw_dir.rstrip("/")
     errors = []
     try:
-        return spark.read.parquet(f"{base}/{name}.parquet")
+        table = spark.read.parquet(f"{base}/{name}.parquet")
+        return with_file_order(table, number) if number and number not in table.columns else table
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         errors.append(str(exc).splitlines()[0])
     try:
-        return (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("inferSchema", False)
-            .option("nullValue", None)
-            .option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(f"{base}/{name}.csv")
-        )
+        return read_csv(spark, f"{base}/{name}.csv", number)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -94,30 +88,6 @@ def _load_any(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     raise MissingRawTable(f"raw table {name!r} not found under {raw_dir}: {'; '.join(errors)}")
 
 
-def with_file_order(df: DataFrame, name: str = "line_no") -> DataFrame:
-    """Number the rows of a file scan 1, 2, ... in file order, as ``name``.
-
-    For extracts that carry no line number. Must be applied directly to the
-    scan. Each input split is identified by its file and start offset; rows of
-    one split are read in file order with consecutive row ids. Per-split row
-    counts (a small table: one row per split) are prefix-summed into offsets,
-    and a row's number is its split's offset plus its position in the split.
-    Nothing is sorted globally and no window spans all rows.
-    """
-    tagged = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-    )
-    splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.min("_rid").alias("_first"))
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_off"))
-    numbered = tagged.join(offsets, ["_file", "_block"])
-    number = (F.col("_off") + F.col("_rid") - F.col("_first") + 1).cast("long")
-    return numbered.withColumn(name, number).drop("_file", "_block", "_rid", "_first", "_off")
-
-
 def read_raw_table(
     spark: SparkSession,
     raw_dir: str,
@@ -135,12 +105,10 @@ def read_raw_table(
     an extract in the older layout of seven text columns can be staged.
     """
     cols = columns if columns is not None else RAW_SCHEMAS[name]
-    df = _load_any(spark, raw_dir, name)
-    if derive_order and name == "transactions":
-        if "line_no" not in df.columns:
-            df = with_file_order(df)
-        if "landed_at" not in df.columns:
-            df = df.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+    derived = derive_order and name == "transactions"
+    df = _load_any(spark, raw_dir, name, "line_no" if derived else None)
+    if derived and "landed_at" not in df.columns:
+        df = df.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
     present = set(df.columns)
     missing = [c for c, _ in cols if c not in present]
     if missing:
