@@ -28,20 +28,27 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
 # The generators of further candidates, with the kind each proposes.
 SPELLED_EMAIL = (
-    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]| at ) ?[A-Za-z0-9-]++"
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?: ?(?:\(dot\)|\[dot\]|(?<= )dot(?= )) ?[A-Za-z0-9_%+-]++){0,3}+ ?(?:@|\(at\)|\[at\]| at ) ?[A-Za-z0-9-]++"
     r"(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[A-Za-z0-9-]++)++"
 )
 # Runs of 7 to 15 digits, with or without separators and brackets.
 LOCAL_PHONE = r"(?<![0-9.+-])\(?[0-9](?:[ .-]?[()]?[ .-]?[0-9]){6,14}+(?![.-]?[0-9])"
 
-# Words that stand beside personal data, by kind.
+# Words that stand beside personal data, by kind, and beside other numbers. They
+# are hints among others: the examples hold both kinds of numbers with and without them.
 CUES = {
-    "email": "mail|contact|write|address|reach",
-    "card": "card|visa|credit|payment|amex|master",
-    "phone": "tel|phone|call|mobile|fax|cell|contact",
+    "email": "e-?mail|contact|write|address|reach",
+    "card": "card|visa|credit|payment|pay|amex|master",
+    "phone": "tel|phone|call|mobile|fax|cell|contact|ring|reach|dial|number is|text me",
 }
-DOUBTS = "version|page|order|isbn|date|invoice|total|build|serial|chapter|part|item|room"
-FEATURES = ("length", "digits", "separators", "groups", "dots", "cue", "doubt", "marked", "starts_zero", "sentence", "joined")
+DOUBTS = "version|page|order|isbn|date|invoice|total|sum|build|serial|chapter|part|item|room|id|no|population"
+DATE = r"^(?:(?:19|20)[0-9]{2}[ ./-][0-9]{1,2}[ ./-][0-9]{1,2}|[0-9]{1,2}[ ./-][0-9]{1,2}[ ./-](?:19|20)[0-9]{2})$"
+THOUSANDS = r"^[0-9]{1,3}(?:([ .])[0-9]{3})(?:\1[0-9]{3})+$"
+DOMAIN = r"\b(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|at)$"
+FEATURES = (
+    "length", "digits", "separators", "groups", "dots", "cue", "doubt", "marked", "starts_zero", "sentence", "joined",
+    "date", "thousands", "domain", "last_group",
+)
 PRECISION = 0.98
 
 
@@ -91,7 +98,7 @@ def features(span: Column) -> list[Column]:
     beside = F.lower(F.concat(span["before"], F.lit(" "), span["after"]))
     cue = F.lit(False)
     for kind, words in CUES.items():
-        cue = cue | ((span["kind"] == kind) & beside.rlike(words))
+        cue = cue | ((span["kind"] == kind) & beside.rlike(rf"\b(?:{words})"))
     return [
         c.cast("double")
         for c in (
@@ -101,11 +108,15 @@ def features(span: Column) -> list[Column]:
             F.size(F.split(F.trim(F.regexp_replace(match, "[^0-9]+", " ")), " ")),
             F.length(F.regexp_replace(match, r"[^.]", "")),
             cue,
-            beside.rlike(DOUBTS),
+            beside.rlike(rf"\b(?:{DOUBTS})\b"),
             match.rlike(r"@|\(at\)|\[at\]|\(dot\)|\[dot\]"),
             number.startswith("0"),
             match.rlike(r"\. "),
             span["before"].rlike("[A-Za-z_/=]$|[0-9] ?$") | span["after"].rlike("^[A-Za-z_/=]|^ ?[0-9]"),
+            match.rlike(DATE),
+            match.rlike(THOUSANDS),
+            match.rlike(DOMAIN),
+            F.length(F.regexp_extract(match, "[0-9]+$", 0)),
         )
     ]
 
@@ -126,25 +137,38 @@ def examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
         F.array(
             together(one_of("s", " ", "-", ".", ""), number("5", 3), number("6", 3), number("7", 4)),
             F.concat(F.lit("0"), number("5", 2), one_of("s", " ", "-"), number("8", 7)),
+            F.concat(F.lit("0"), number("5", 3), one_of("s", " ", "-", "/"), number("8", 7)),
             F.concat(number("5", 3), one_of("s", " ", "-"), number("7", 4)),
             F.concat(F.lit("("), number("5", 3), one_of("s", ")", ") "), number("6", 3), F.lit("-"), number("7", 4)),
         ),
-        pick("form", 4) + 1,
+        pick("form", 5) + 1,
+    )
+    two = lambda salt, most: F.lpad((pick(salt, most) + 1).cast("string"), 2, "0")
+    year = (1950 + pick("year", 100)).cast("string")
+    other = F.element_at(
+        F.array(
+            together(one_of("s", "-", ".", " "), year, two("month", 12), two("day", 28)),
+            together(one_of("s", "-", ".", " "), two("day", 28), two("month", 12), year),
+            together(one_of("s", " ", "."), (pick("5", 900) + 1).cast("string"), number("6", 3), number("7", 3)),
+            number("8", 8),
+        ),
+        pick("other", 4) + 1,
     )
+    mailbox = F.concat(name, F.when(pick("two", 3) == 0, F.concat(one_of("d", " (dot) ", " [dot] ", " dot ", "."), one_of("m", "smith", "lopez", "k"))).otherwise(""))
     yes = F.element_at(
         F.array(
-            F.concat(one_of("a", "write to ", "mail ", "contact ", ""), name, one_of("t", " (at) ", " [at] ", " at ", " @ "), host, one_of("d", " (dot) ", " [dot] ", " dot ", "."), end),
-            F.concat(one_of("b", "card ", "visa no. ", "credit card: "), card),
-            F.concat(one_of("f", "tel. ", "call ", "phone: ", "mobile "), local),
+            F.concat(one_of("a", "write to ", "mail ", "contact ", "ask ", "it is ", ""), mailbox, one_of("t", " (at) ", " [at] ", " at ", " @ "), host, one_of("d", " (dot) ", " [dot] ", " dot ", "."), end),
+            F.concat(one_of("b", "card ", "visa no. ", "credit card: ", "pay with ", "my card is "), card),
+            F.concat(one_of("f", "tel. ", "call ", "phone: ", "mobile ", "my number is ", "ring anna on ", "reach us on ", "text me: ", "dial "), local),
         ),
         pick("kind", 3) + 1,
     )
     no = F.element_at(
         F.array(
-            F.concat(one_of("a", "look at ", "he pointed at ", "they met at "), host, one_of("d", " dot ", " dot by ", ". ", "."), one_of("e", "and", "dot", "line", "Then")),
+            F.concat(one_of("a", "look at ", "he pointed at ", "they met at ", "write to us at ", "contact him at "), host, one_of("d", " dot by ", ". ", ". "), one_of("e", "and", "dot", "line", "Then", "It", "At", "de", "es")),
             F.concat(one_of("b", "order ", "serial ", "item ", ""), card),
-            F.concat(one_of("f", "version ", "date ", "total ", "page ", ""), together(one_of("s", " ", "-", "."), number("5", 4), number("6", 2), number("7", 2))),
-            F.concat(one_of("f", "isbn ", "build ", "part ", "call id_", "sum of ", ""), local),
+            F.concat(one_of("f", "version ", "date ", "total ", "page ", "", "call me: ", "phone him by ", "population ", "the call of "), other),
+            F.concat(one_of("f", "isbn ", "build ", "part ", "call id_", "sum of ", "order ", "invoice "), local),
         ),
         pick("kind", 4) + 1,
     )

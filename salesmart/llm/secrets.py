@@ -21,38 +21,58 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
-# Tokens long enough to judge, with a digit and a letter; white space or quotes part them.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
+# Tokens long enough to judge, with a digit and a letter; white space, dots or quotes
+# part them. UUIDs name things and are no secrets.
+UUID = "[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![A-Za-z0-9+/_=-])"
+TOKEN = (
+    rf"(?<![A-Za-z0-9+/_=-])(?!{UUID})(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
+    "[A-Za-z0-9+/_=-]{16,}+"
+)
 KEYWORDS = ("password", "passwd", "secret", "token", "api")
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 STATES = len(ALPHABET) + 1  # the last stands for any other character
-# Parts of the identifiers that the ordinary model learns from.
+# Parts of the identifiers that the ordinary model learns from: words of English,
+# German, French and Spanish, with the endings and clusters that are common there.
 WORDS = (
     "user order item account payment customer address status count total index value name date time report file "
     "image page content section chapter version update delete create insert select table column group number list "
-    "map key set get default config option service client server request response session handler manager"
+    "map key set get default config option service client server request response session handler manager "
+    "how what which build backup final main test java com example source package download article blog news "
+    "think through right world light school young because python spark cluster quick week jazz proxy query "
+    "gesellschaft versicherung rechts schutz schiff fahrt dampf donau kraft werk zeitung wirtschaft straße "
+    "schule sprache zwischen geschichte entwicklung möglichkeit haupt bahnhof arbeits platz stück verkehr "
+    "bibliothèque maison travail jour nouveau quelque toujours beaucoup gouvernement entreprise développement "
+    "livre rouge chaque voyage histoire connaissance "
+    "ciudad trabajo tiempo desarrollo gobierno empresa siempre mucho nuevo historia biblioteca conocimiento "
+    "lluvia pequeño viaje izquierda"
 ).split()
 FALSE_ALARMS = 0.001
 
 
 def examples(spark: SparkSession, rows: int = 20_000) -> DataFrame:
-    """``id, text, label``: random strings (1) in hexadecimal and base 64, and
-    identifiers put together from common words and numbers (0). ``rows``
-    bounds the sample."""
+    """``id, text, label``: random strings (1) in hexadecimal, base 64 and capital
+    letters, and names put together from common words and numbers (0): snake, kebab
+    and camel case, capitals, paths with a date, and compound words. ``rows`` bounds
+    the sample."""
     pick = lambda salt, n: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
     word = lambda salt: F.element_at(F.array(*map(F.lit, WORDS)), pick(salt, len(WORDS)) + 1)
     digest = F.sha2(F.col("id").cast("string"), 512)
-    random = F.when(pick("form", 4) == 0, F.substring(digest, 1, 40)).otherwise(
-        F.substring(F.base64(F.unhex(digest)), 1, 40)
-    )
+    base64 = F.base64(F.unhex(digest))
+    form = lambda *texts: F.element_at(F.array(*texts), pick("form", len(texts)) + 1)
+    size = 16 + pick("size", 30)
+    random = F.substring(form(digest, base64, base64, F.regexp_replace(base64, "[+/=]", ""), F.upper(digest)), F.lit(1), size)
     parts = [word(k) for k in "abcd"]
     number = pick("n", 3000).cast("string")
-    identifier = (
-        F.when(pick("form", 4) == 0, F.concat_ws("_", *parts, number))
-        .when(pick("form", 4) == 1, F.concat_ws("-", *parts, number))
-        .when(pick("form", 4) == 2, F.concat(parts[0], *map(F.initcap, parts[1:]), number))
-        .otherwise(F.upper(F.concat_ws("_", *parts, number)))
+    month = F.lpad((pick("month", 12) + 1).cast("string"), 2, "0")
+    identifier = form(
+        F.concat_ws("_", *parts, number),
+        F.concat_ws("-", *parts, number),
+        F.concat(parts[0], *map(F.initcap, parts[1:]), number),
+        F.upper(F.concat_ws("_", *parts, number)),
+        F.concat_ws("/", parts[0], (2000 + pick("year", 40)).cast("string"), month, F.concat_ws("-", *parts[1:])),
+        F.concat(F.initcap(parts[0]), *parts[1:], number),
+        F.concat_ws("/", *parts[:3], F.concat(F.initcap(parts[3]), F.initcap(parts[0]), number)),
     )
     label = (F.col("id") % 2).cast("int")
     return spark.range(rows).select("id", F.when(label == 1, random).otherwise(identifier).alias("text"), label.alias("label"))
@@ -67,13 +87,13 @@ def states(text: Column) -> Column:
 
 
 def ratio(text: Column, weights: Column) -> Column:
-    """Mean log-likelihood ratio of a text's character pairs; over 0: random."""
+    """Log-likelihood ratio of a text's character pairs; over 0: random. It adds
+    up over the pairs, so a short text needs clearer signs than a long one."""
     return let(
         states(text),
         lambda s: F.aggregate(
             F.sequence(F.lit(1), F.size(s) - 1), F.lit(0.0), lambda a, i: a + weights[s[i - 1] * STATES + s[i]]
-        )
-        / (F.size(s) - 1),
+        ),
     )
 
 
