@@ -7,6 +7,7 @@ import tempfile
 
 import pandas as pd
 
+from salesmart.operators import cleaning
 from salesmart.plans import catalog
 from salesmart.plans.inputs import MartInputs
 
@@ -73,3 +74,19 @@ def test_salted_lookup_equals_left_join(spark):
     plain = lookup(facts, dim, "key", broadcast=False).toPandas()
     salted = lookup_salting_hot_keys(facts, dim, "key", share=0.1, salts=8).toPandas()
     assert_same_rows(salted[plain.columns.tolist()], plain)
+
+
+def test_rows_stay_in_place_when_few_ids_repeat(spark, monkeypatch, capsys):
+    """Only the repeated ids are sent around; a shuffle does the same when they are many."""
+    rows = [(line, None if line % 50 == 0 else f"t{line // 2 if line < 20 else line}") for line in range(200)]
+    df = spark.createDataFrame(rows, "line long, id string")
+    first = {}
+    for line, key in rows:
+        first.setdefault(key, line)
+    few = cleaning.keep_first_by_unique_order(df, "id", "line")
+    assert sorted(r["line"] for r in few.collect()) == sorted(first.values())
+    few.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    monkeypatch.setattr(cleaning, "REPEATED_KEYS_LIMIT", 0)
+    many = cleaning.keep_first_by_unique_order(df, "id", "line")
+    assert sorted(r["line"] for r in many.collect()) == sorted(first.values())
