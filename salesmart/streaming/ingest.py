@@ -33,11 +33,16 @@ def _stream_path(raw_dir: str, name: str) -> str:
     return f"{raw_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def raw_transaction_stream(spark: SparkSession, raw_dir: str, files_per_trigger: int = 1) -> DataFrame:
+# Bytes that a batch takes in at most, or one file: every batch looks up earlier ids, so
+# their number follows the amount of data, not the number of files.
+BATCH_BYTES = 1 << 30
+
+
+def raw_transaction_stream(spark: SparkSession, raw_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Raw transactions as a stream of Parquet files, with null tokens as NULL."""
     stream = (
         spark.readStream.schema(RAW_TXN_DDL)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(_stream_path(raw_dir, "transactions"))
     )
     return cleaning.tokenize_transactions(stream)
@@ -58,8 +63,8 @@ class FirstCopies:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = batch.groupBy("txn_id").agg(F.min_by(F.struct(*RAW_TXN_COLUMNS), F.col("line_no")).alias("first"))
-        self.write(first.select("first.*"), "first_copies", batch_id)
+        first = cleaning.keep_first_by_unique_order(batch, "txn_id", "line_no")
+        self.write(first.select(*RAW_TXN_COLUMNS), "first_copies", batch_id)
         copies = self.table(spark, "first_copies", RAW_TXN_DDL, batch_id)
         new = copies.where(F.col("batch") == batch_id).drop("batch")
         earlier = copies.where(F.col("batch") < batch_id).select(F.col("txn_id").alias("_id"), F.col("line_no").alias("_line"))
@@ -172,11 +177,11 @@ def run_stream(
     checkpoint_dir: str,
     *,
     available_now: bool = True,
-    files_per_trigger: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ):
     """Start the stream into ``sink``; with ``available_now`` process all
     available input and stop."""
-    stream = raw_transaction_stream(spark, raw_dir, files_per_trigger)
+    stream = raw_transaction_stream(spark, raw_dir, batch_bytes)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     q = writer.start()

@@ -98,6 +98,19 @@ def test_files_in_any_order_and_a_rerun(spark, sf0001):
     )
 
 
+def test_small_files_share_a_batch(spark, sf0001, tmp_path):
+    """Batches follow the amount of data; however it is cut, the rows are the same."""
+    for t in DIMS:
+        spark.read.parquet(f"{sf0001}/{t}.parquet").write.parquet(f"{tmp_path}/{t}.parquet")
+    spark.read.parquet(f"{sf0001}/transactions.parquet").repartition(3).write.parquet(f"{tmp_path}/transactions.parquet")
+    expected = MartInputs(spark, str(tmp_path)).fact.toPandas()
+    for name, last, options in (("one", 0, {}), ("each", 2, {"batch_bytes": 1})):
+        root = f"{tmp_path}/{name}"
+        sink = ingest.run_fact_ingest(spark, str(tmp_path), root, f"{root}/checkpoint", **options)
+        assert sink.last_batch(spark) == last
+        assert_same_rows(sink.result(spark).toPandas(), expected)
+
+
 def _copies(spark, *rows):
     """Raw transactions, made up for the test: line, landing time, id, time and amount."""
     full = [(n, pd.Timestamp(landed).to_pydatetime(), i, "c", "p", ts, usd, "USD", "paid") for n, landed, i, ts, usd in rows]
