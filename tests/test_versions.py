@@ -67,3 +67,28 @@ def test_restore_and_failed_publication(published):
     assert [versions.open(d)["fact_transactions"].count() for d in dates] == counts
     with pytest.raises(UnknownVersion):
         versions.open(date(1999, 1, 1))
+
+
+def test_versions_share_their_rows(spark, tmp_path):
+    """Each row is written once, also when an earlier line of its transaction lands later."""
+    landed = [(5, "a", "2024-01-03"), (6, "b", "2024-01-04"), (7, "b", "2024-02-04"), (8, "c", "2024-02-05"), (2, "a", "2024-03-06")]
+    rows = ", ".join(
+        f"({line}L, timestamp_ntz'{day} 10:00:00', '{i}', 'c', 'p', '2024-01-02 10:00:00', '{line}', 'USD', 'paid')"
+        for line, i, day in landed
+    )
+    tables = {
+        "transactions": f"{rows} t(line_no, landed_at, txn_id, customer_id, product_id, ts, amount, currency, status)",
+        "customers": "('c', 'DE', '2024-01-01', 'web') t(customer_id, country, signup_ts, marketing_source)",
+        "products": "('p', 'toys', '1') t(product_id, category, price_list)",
+        "exchange_rates": "('USD', 1D) t(currency, rate_to_usd)",
+        "country_region": "('DE', 'EU') t(country, region)",
+    }
+    for name, values in tables.items():
+        spark.sql(f"select * from values {values}").write.parquet(f"{tmp_path}/{name}.parquet")
+    versions = MartVersions(spark, f"{tmp_path}/mart")
+    dates = history.publish_month_ends(MartInputs(spark, str(tmp_path)), versions)
+    amounts = [sorted(r["amount"] for r in versions.open(d)["fact_transactions"].collect()) for d in dates]
+    assert amounts == [[5, 6], [5, 6, 8], [2, 6, 8]]
+    assert [versions.open(d)["agg_daily"].first()["total_usd"] for d in dates] == [11, 19, 16]
+    files = spark.read.text(f"{tmp_path}/mart/facts/*/*/*")
+    assert files.where("value not like 'txn_id%'").count() == 4
