@@ -1,8 +1,8 @@
 """Transactions read as a stream into published tables that equal those of a batch run.
 
 Files land in any order, so the first copy of a transaction may arrive after a
-re-sent one. Each micro-batch stores its own first copies, which are the record
-of seen ids, and appends the cleaned rows of those that no earlier batch has
+re-sent one. Each micro-batch stores the ids of its own first copies, which are
+the record of seen ids, and appends the cleaned rows of those that no earlier batch has
 seen. A copy that comes before the one loaded so far takes its place: the new
 row is appended, and the line number of the old one is listed as replaced.
 
@@ -22,7 +22,6 @@ from salesmart.operators import cleaning, mart
 from salesmart.sources import raw as raw_source
 from salesmart.sources.outputs import AGG_DAILY_SCHEMA, FACT_SCHEMA
 
-RAW_TXN_COLUMNS = [c for c, _ in raw_source.RAW_SCHEMAS["transactions"]]
 RAW_TXN_DDL = ", ".join(f"{c} {t}" for c, t in raw_source.RAW_SCHEMAS["transactions"])
 
 
@@ -33,6 +32,9 @@ def _stream_path(raw_dir: str, name: str) -> str:
     return f"{raw_dir.rstrip('/')}/{name}.parque[t]"
 
 
+# What is kept of each first copy: enough to know it again.
+COPY_DDL = "txn_id string, line_no long, landed_at timestamp_ntz"
+
 # Bytes that a batch takes in at most, or one file: every batch looks up earlier ids, so
 # their number follows the amount of data, not the number of files.
 BATCH_BYTES = 1 << 30
@@ -63,19 +65,25 @@ class FirstCopies:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = cleaning.keep_first_by_unique_order(batch, "txn_id", "line_no")
-        self.write(first.select(*RAW_TXN_COLUMNS), "first_copies", batch_id)
-        copies = self.table(spark, "first_copies", RAW_TXN_DDL, batch_id)
-        new = copies.where(F.col("batch") == batch_id).drop("batch")
-        earlier = copies.where(F.col("batch") < batch_id).select(F.col("txn_id").alias("_id"), F.col("line_no").alias("_line"))
-        seen = new.join(earlier, new["txn_id"].eqNullSafe(earlier["_id"])).groupBy("line_no").agg(F.min("_line").alias("loaded"))
-        self.write(seen, "seen_again", batch_id)
-        seen = self.seen_again(spark, batch_id).where(F.col("batch") == batch_id)
-        new = new.join(seen.where("loaded <= line_no"), "line_no", "left_anti")
+        new = cleaning.keep_first_by_unique_order(batch, "txn_id", "line_no")
+        self.write(new.select("txn_id", "line_no", "landed_at"), "first_copies", batch_id)
+        if self.last_batch(spark) >= 0:
+            self.write(self.find_seen(spark, batch_id), "seen_again", batch_id)
+            seen = self.seen_again(spark, batch_id).where(F.col("batch") == batch_id)
+            new = new.join(seen.where("loaded <= line_no"), "line_no", "left_anti")
         self.write(self.load(cleaning.clean_first_copies(new, self.rates)), self.rows, batch_id)
         self.publish(spark, batch_id)
         self.write(spark.range(1), "published", batch_id)
 
+    def find_seen(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The first copies of batch ``batch_id`` whose ids earlier batches had,
+        with the line that was ``loaded`` before."""
+        copies = self.table(spark, "first_copies", COPY_DDL, batch_id)
+        new = copies.where(F.col("batch") == batch_id).select("txn_id", "line_no")
+        earlier = copies.where(F.col("batch") < batch_id).select(F.col("txn_id").alias("_id"), F.col("line_no").alias("_line"))
+        seen = new.join(earlier, new["txn_id"].eqNullSafe(earlier["_id"]))
+        return seen.groupBy("line_no").agg(F.min("_line").alias("loaded"))
+
     def load(self, staged: DataFrame) -> DataFrame:
         """The rows to append for new staged transactions."""
         raise NotImplementedError
@@ -95,7 +103,8 @@ class FirstCopies:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return spark.createDataFrame([], columns)
+            # Known to be empty when a join is planned, so the other side isn't shuffled.
+            return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in columns])
 
     def seen_again(self, spark: SparkSession, last: int) -> DataFrame:
         """New first copies of ids that earlier batches had: ``line_no``, and
