@@ -15,24 +15,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions import hour_start, ntz_epoch_micros
+from salesmart.functions import hour_start
+from salesmart.operators.joins import broadcast_if_small
+from salesmart.operators.util import materialize
 from salesmart.sources import raw as raw_source
-from salesmart.streaming.ingest import RAW_TXN_DDL, FirstCopies, run_stream
+from salesmart.streaming.ingest import COPY_DDL, FirstCopies, run_stream
 
-_HOUR_MICROS = 3_600_000_000
 
+def _deadline(allowance_hours: int) -> Column:
+    """Latest arrival on time for ``window_start``: the window's end plus the allowance."""
+    return F.col("window_start") + F.make_dt_interval(hours=F.lit(allowance_hours + 1))
 
-def _close_micros(window_start, allowance_hours: int):
-    """Arrival deadline of a window (its end plus the allowance), in epoch micros."""
-    return ntz_epoch_micros(window_start) + F.lit((allowance_hours + 1) * _HOUR_MICROS)
 
-
-def _windowed(batch: DataFrame, allowance_hours: int) -> DataFrame:
-    start = hour_start("ts")
-    on_time = ntz_epoch_micros("landed_at") <= _close_micros(start, allowance_hours)
+def _windowed(rows: DataFrame, allowance_hours: int) -> DataFrame:
     return (
-        batch.withColumn("_on", on_time)
-        .groupBy(start.alias("window_start"))
+        rows.withColumn("_on", F.col("landed_at") <= _deadline(allowance_hours))
+        .groupBy("window_start")
         .agg(
             F.count_if("_on").alias("n"),
             F.coalesce(F.sum(F.when(F.col("_on"), F.col("amount_usd"))), F.lit(0.0)).alias("total_usd"),
@@ -46,7 +44,7 @@ class HourlyWindows(FirstCopies):
     corrections to those that were closed before."""
 
     rows = "hourly_rows"
-    row_schema = "line_no long, window_start timestamp_ntz, ts timestamp_ntz, landed_at timestamp_ntz, amount_usd double"
+    row_schema = "line_no long, window_start timestamp_ntz, landed_at timestamp_ntz, amount_usd double"
     windows = "window_start timestamp_ntz, n long, total_usd double, late_n long"
 
     def __init__(self, root: str, rates: DataFrame, allowance_hours: int = 48):
@@ -54,19 +52,20 @@ class HourlyWindows(FirstCopies):
         self.allowance = allowance_hours
 
     def load(self, staged: DataFrame) -> DataFrame:
-        return staged.select("line_no", hour_start("ts").alias("window_start"), "ts", "landed_at", "amount_usd")
+        return staged.select("line_no", hour_start("ts").alias("window_start"), "landed_at", "amount_usd")
 
     def closed(self, spark: SparkSession, last: int) -> Column:
         """Whether a window was closed after batch ``last``."""
-        copies = self.table(spark, "first_copies", RAW_TXN_DDL, last)
-        clock = copies.agg(F.max(ntz_epoch_micros("landed_at"))).first()[0]
-        return F.lit(False) if clock is None else _close_micros("window_start", self.allowance) < F.lit(clock)
+        clock = self.table(spark, "first_copies", COPY_DDL, last).agg(F.max("landed_at")).first()[0]
+        return F.lit(False) if clock is None else _deadline(self.allowance) < F.lit(str(clock)).cast("timestamp_ntz")
 
     def publish(self, spark: SparkSession, batch_id: int) -> None:
         before, now = self.closed(spark, batch_id - 1), self.closed(spark, batch_id)
         rows = self.current(spark, batch_id)
         due = rows.where(now & ~before).select("window_start")
         due = due.union(self.touched(spark, batch_id, "window_start").where(before)).distinct()
+        # One row an hour: the rows to count stay where they are.
+        due, _ = broadcast_if_small(materialize(due))
         counted = _windowed(rows.join(due, "window_start", "left_semi"), self.allowance)
         # A window that has lost its only row is corrected to zero.
         self.write(due.join(counted, "window_start", "left").fillna(0), "hourly_sales", batch_id)

@@ -162,3 +162,15 @@ def test_each_batch_publishes(spark):
         (ten, 1, 1),
         ("2024-01-07 23:00:00", 1, 0),
     }
+
+
+def test_first_batch_looks_nothing_up(spark, tmp_path):
+    """Only what identifies a copy is kept of it, and without earlier batches
+    no id is looked up; the next batch still finds the ids of the first."""
+    rates = spark.createDataFrame([("USD", 1.0)], "currency string, rate_to_usd double")
+    windows = hourly.HourlyWindows(str(tmp_path), rates)
+    windows(_copies(spark, (5, "2024-01-01 10:30", "a", "2024-01-01 10:10:00", "10")), 0)
+    assert set(spark.read.parquet(f"{tmp_path}/first_copies").columns) == {"txn_id", "line_no", "landed_at", "batch"}
+    assert not os.path.exists(f"{tmp_path}/seen_again")
+    windows(_copies(spark, (8, "2024-01-01 11:30", "a", "2024-01-01 10:20:00", "99")), 1)
+    assert [tuple(r) for r in windows.result(spark).select("n", "total_usd", "late_n").collect()] == [(1, 10.0, 0)]
