@@ -76,3 +76,16 @@ def test_an_empty_rate_folder_is_an_error(spark, tmp_path):
     (tmp_path / "exchange_rates.parquet").mkdir()
     with pytest.raises(AnalysisException):
         read_rates(spark, str(tmp_path))
+
+
+def test_published_outputs_are_compressed(spark, tmp_path):
+    """The published tables are gzipped, and every text is read back as it was."""
+    from salesmart.sources.outputs import AGG_DAILY_SCHEMA, read_csv_table, write_outputs
+
+    texts = ["a, b", 'say "x"', "two\nlines", " end ", None]
+    df = spark.createDataFrame([(None, t, "DE", "toys", n, 0.1 * n) for n, t in enumerate(texts)], AGG_DAILY_SCHEMA)
+    write_outputs({"agg_daily": df}, str(tmp_path))
+    parts = [f for f in os.listdir(f"{tmp_path}/agg_daily") if f.startswith("part-")]
+    assert parts and all(f.endswith(".csv.gz") for f in parts)
+    back = read_csv_table(spark, f"{tmp_path}/agg_daily", AGG_DAILY_SCHEMA)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[4]) == list(map(tuple, df.collect()))
