@@ -52,9 +52,12 @@ def refund_features(staged: DataFrame, products: DataFrame, customers: DataFrame
     prod = _one_per_key(products, "product_id", ["category"])
     cust = _one_per_key(customers, "customer_id", ["country", "marketing_source"])
     regions, _ = broadcast_if_small(_one_per_key(region_map.where(F.col("country").isNotNull()), "country", ["region"]))
-    t = staged.join(prod, "product_id", "left").join(cust, "customer_id", "left").join(regions, "country", "left")
-    for key in HISTORY:
-        t = t.join(_history(staged, key), [key, "date"], "left")
+    # Every transaction has its key and date in the history, so what is known of the
+    # key comes along and the transactions are shuffled once for each key.
+    t = staged
+    for key, dim in (("product_id", prod), ("customer_id", cust)):
+        t = t.join(_history(staged, key).join(dim, key, "left"), [key, "date"], "left")
+    t = t.join(regions, "country", "left")
     return t.select(
         "line_no",
         "txn_id",

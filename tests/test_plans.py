@@ -6,8 +6,13 @@ from __future__ import annotations
 import contextlib
 import io
 
-from salesmart.operators import reports
+import pytest
+from pyspark.sql import functions as F
+
+from salesmart.operators import cleaning, distributions, mart, models, reports, restatement
+from salesmart.plans import catalog, jobs
 from salesmart.plans.inputs import MartInputs
+from tests.compare import assert_same_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -19,11 +24,19 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
-def test_fact_plan(spark, sf001):
+def test_fact_plan(spark, sf001, monkeypatch):
+    plan = _plan(MartInputs(spark, sf001).fact)
+    assert not any(node in plan for node in PYTHON_NODES)
+    # Rates, the region map and the ids that repeat are broadcast after their size
+    # check; the keep-first compares with their first line and shuffles no row.
+    assert plan.count("BroadcastExchange") >= 3
+    assert "isnull(_first" in plan
+    assert "hashpartitioning(line_no" not in plan
+    assert "Window" not in plan
+    # With too many repeated ids it is a partial hash aggregate plus a semi-join.
+    monkeypatch.setattr(cleaning, "REPEATED_KEYS_LIMIT", 0)
     plan = _plan(MartInputs(spark, sf001).fact)
     assert not any(node in plan for node in PYTHON_NODES)
-    # Rates and the region map are broadcast after their size check; the
-    # keep-first is a partial hash aggregate plus a semi-join, not a window.
     assert plan.count("BroadcastExchange") >= 2
     assert "LeftSemi" in plan
     assert "partial_min(line_no" in plan
@@ -36,3 +49,10 @@ def test_report_scan_is_pruned(spark, sf001):
     # landed_at is not needed by the report, so no transactions scan reads it.
     assert not read_schemas
     assert "PushedFilters" in plan
+
+
+def test_refund_features_shuffle_transactions_once_per_key(spark, sf0001):
+    m = MartInputs(spark, sf0001)
+    plan = _plan(models.refund_features(m.transactions, m.products, m.customers, m.region_map))
+    # The joins above the first scan are those of the transactions themselves.
+    assert plan.split("Scan ExistingRDD")[0].count("Join") == 3
