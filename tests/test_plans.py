@@ -51,6 +51,15 @@ def test_report_scan_is_pruned(spark, sf001):
     assert "PushedFilters" in plan
 
 
+def test_outliers_are_filtered_without_a_join(spark, sf0001):
+    report = MartInputs(spark, sf0001).report
+    joins = [
+        _plan(df).split("===== Subqueries")[0].split("\n\n")[0].count("Join")
+        for df in (report, distributions.category_box_outliers(report))
+    ]
+    assert joins[0] == joins[1] > 0
+
+
 def test_refund_features_shuffle_transactions_once_per_key(spark, sf0001):
     m = MartInputs(spark, sf0001)
     plan = _plan(models.refund_features(m.transactions, m.products, m.customers, m.region_map))
