@@ -51,6 +51,14 @@ def test_report_scan_is_pruned(spark, sf001):
     assert "PushedFilters" in plan
 
 
+@pytest.fixture
+def counted_ids(monkeypatch):
+    """Grows by one whenever the repeated transaction ids are looked for."""
+    calls, real = [], cleaning.repeated_keys
+    monkeypatch.setattr(cleaning, "repeated_keys", lambda *args: calls.append(args) or real(*args))
+    return calls
+
+
 def test_outliers_are_filtered_without_a_join(spark, sf0001):
     report = MartInputs(spark, sf0001).report
     joins = [
@@ -65,3 +73,8 @@ def test_refund_features_shuffle_transactions_once_per_key(spark, sf0001):
     plan = _plan(models.refund_features(m.transactions, m.products, m.customers, m.region_map))
     # The joins above the first scan are those of the transactions themselves.
     assert plan.split("Scan ExistingRDD")[0].count("Join") == 3
+
+
+def test_profile_counts_ids_once(spark, sf0001, tmp_path, counted_ids):
+    assert jobs.clean_and_profile(spark, sf0001, str(tmp_path / "s")).count() == len(jobs.PROFILE_METRICS)
+    assert len(counted_ids) == 1
