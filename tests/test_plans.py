@@ -78,3 +78,8 @@ def test_refund_features_shuffle_transactions_once_per_key(spark, sf0001):
 def test_profile_counts_ids_once(spark, sf0001, tmp_path, counted_ids):
     assert jobs.clean_and_profile(spark, sf0001, str(tmp_path / "s")).count() == len(jobs.PROFILE_METRICS)
     assert len(counted_ids) == 1
+
+
+def test_staged_tables_are_well_compressed(spark, sf0001, tmp_path):
+    jobs.stage(spark, sf0001, str(tmp_path), names=("products",))
+    assert list((tmp_path / "products").glob("*.zstd.parquet"))
