@@ -80,6 +80,16 @@ def test_profile_counts_ids_once(spark, sf0001, tmp_path, counted_ids):
     assert len(counted_ids) == 1
 
 
+def test_two_readings_take_one_pass(spark, sf0001, counted_ids):
+    rows = catalog.parsing_restatement(spark, sf0001).toPandas()
+    assert len(counted_ids) == 1
+    one, other = MartInputs(spark, sf0001), MartInputs(
+        spark, sf0001, comma="decimal", formats=("dd/MM/yyyy", "dd/MM/yyyy HH:mm")
+    )
+    each = restatement.compare_daily(one.agg_daily, other.agg_daily, "current", "documented").toPandas()
+    assert_same_rows(rows, each)
+
+
 def test_staged_tables_are_well_compressed(spark, sf0001, tmp_path):
     jobs.stage(spark, sf0001, str(tmp_path), names=("products",))
     assert list((tmp_path / "products").glob("*.zstd.parquet"))
