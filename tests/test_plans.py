@@ -90,6 +90,13 @@ def test_two_readings_take_one_pass(spark, sf0001, counted_ids):
     assert_same_rows(rows, each)
 
 
+def test_daily_aggregate_needs_no_id_text(spark, sf0001):
+    m = MartInputs(spark, sf0001)
+    marked = mart.without_id_text(m.transactions)
+    assert {r[0] for r in marked.select("txn_id").distinct().collect()} <= {"", None}
+    assert_same_rows(m.agg_daily.toPandas(), mart.build_agg_daily(m.fact).toPandas())
+
+
 def test_staged_tables_are_well_compressed(spark, sf0001, tmp_path):
     jobs.stage(spark, sf0001, str(tmp_path), names=("products",))
     assert list((tmp_path / "products").glob("*.zstd.parquet"))
