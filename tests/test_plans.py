@@ -97,6 +97,14 @@ def test_daily_aggregate_needs_no_id_text(spark, sf0001):
     assert_same_rows(m.agg_daily.toPandas(), mart.build_agg_daily(m.fact).toPandas())
 
 
+def test_only_late_landings_are_joined(spark, sf0001):
+    m = MartInputs(spark, sf0001)
+    txns = restatement.with_late_landings(m.transactions)
+    assert txns.where(F.col("landed_at") < F.date_add("date", 1).cast("timestamp_ntz")).count() == 0
+    whole = restatement.late_rows(mart.enrich(m.transactions, m.products, m.customers, m.region_map))
+    assert_same_rows(catalog.late_row_restatement(spark, sf0001).toPandas(), whole.toPandas())
+
+
 def test_staged_tables_are_well_compressed(spark, sf0001, tmp_path):
     jobs.stage(spark, sf0001, str(tmp_path), names=("products",))
     assert list((tmp_path / "products").glob("*.zstd.parquet"))
