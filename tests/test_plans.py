@@ -80,6 +80,11 @@ def test_profile_counts_ids_once(spark, sf0001, tmp_path, counted_ids):
     assert len(counted_ids) == 1
 
 
+def test_reconciliation_counts_ids_once(spark, sf0001, counted_ids):
+    assert all(r["passed"] for r in catalog.mart_reconciliation(spark, sf0001).collect() if r["check_name"] == "rows_balance")
+    assert len(counted_ids) == 1
+
+
 def test_two_readings_take_one_pass(spark, sf0001, counted_ids):
     rows = catalog.parsing_restatement(spark, sf0001).toPandas()
     assert len(counted_ids) == 1
