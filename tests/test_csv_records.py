@@ -61,3 +61,13 @@ def test_only_a_header_or_nothing(spark, tmp_path):
     write(tmp_path / "t.csv", [])
     df, got = read(spark, tmp_path / "t.csv")
     assert got == [] and df.columns == ["id", "text", "n", "line_no"]
+
+
+def test_numbered_rows_are_not_shuffled(spark, tmp_path, capsys):
+    write(tmp_path / "t.csv", [(f"T{i}", "x", str(i)) for i in range(50)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read_csv(spark, str(tmp_path / "t.csv"), "line_no").explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
