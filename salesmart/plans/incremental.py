@@ -14,12 +14,14 @@ After each run the fact table equals a full refresh over all landed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import cleaning
 from salesmart.sources import raw as raw_source
-from salesmart.streaming.ingest import FactTable, static_dimensions
+from salesmart.streaming.ingest import COPY_DDL, FactTable, static_dimensions
 
 
 class LandedBatches(FactTable):
@@ -32,6 +34,15 @@ class LandedBatches(FactTable):
         days = self.table(spark, "landing_days", self.days, self.last_batch(spark))
         return days.groupBy("day").agg(F.max_by("rows", "batch").alias("taken"))
 
+    def find_repeated(self, landed: DataFrame) -> None:
+        """Find the ids that ``landed`` has several times, or that were seen before, so
+        that the batches made of ``landed`` look up only these."""
+        spark = landed.sparkSession
+        seen = self.table(spark, "first_copies", COPY_DDL, self.last_batch(spark))
+        copies = landed.select("txn_id", "line_no").union(seen.select("txn_id", "line_no"))
+        repeated, small = cleaning.repeated_keys(copies, "txn_id", "line_no")
+        self.repeated = repeated if small else None
+
     def merge(self, landed: DataFrame, days: DataFrame) -> None:
         """Merge the rows of ``landed`` as the next batch; ``days`` are theirs."""
         batch = self.last_batch(landed.sparkSession) + 1
@@ -59,17 +70,32 @@ class IncrementalFact:
         batches: dict[int, list[int]] = {}
         for d in sorted(days):
             batches.setdefault(d // self.days_per_batch, []).append(d)
+        landed = self.by_batch(day, list(days)) if batches else None
         out = []
-        for group in batches.values():
-            # Landing times as constants reach the scan, which then skips other days.
-            start, end = (F.timestamp_seconds(F.lit(d * 86_400)).cast("timestamp_ntz") for d in (group[0], group[-1] + 1))
-            rows = self.raw.where((F.col("landed_at") >= start) & (F.col("landed_at") < end) & day.isin(group))
+        for number, group in batches.items():
+            rows = landed.where(F.col("landed_batch") == number).drop("landed_batch")
             counted = self.spark.createDataFrame([(d, days[d]) for d in group], LandedBatches.days)
-            out.append((group[0], cleaning.tokenize_transactions(rows), counted))
+            out.append((group[0], rows, counted))
         return out
 
+    def by_batch(self, day: Column, days: list[int]) -> DataFrame:
+        """The rows that landed on ``days``, written in one folder for each batch, so
+        that a batch reads its own rows only, however long the history is."""
+        rows = cleaning.tokenize_transactions(self.raw.where(day.isin(days)))
+        rows = rows.withColumn("landed_batch", F.floor(day / self.days_per_batch).cast("int"))
+        folder = f"{self.table.root}/landed"
+        writer = rows.write.mode("overwrite").option("compression", "zstd").partitionBy("landed_batch")
+        writer.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def run(self, most: int | None = None) -> DataFrame:
         """Merge what has landed, at most ``most`` batches of it, and return the fact table."""
-        for _, rows, days in self.pending()[:most]:
-            self.table.merge(rows, days)
+        batches = self.pending()[:most]
+        if len(batches) > 1:
+            self.table.find_repeated(reduce(DataFrame.union, [rows for _, rows, _ in batches]))
+        try:
+            for _, rows, days in batches:
+                self.table.merge(rows, days)
+        finally:
+            self.table.repeated = None  # other rows may follow
         return self.table.result(self.spark)

@@ -59,6 +59,8 @@ class FirstCopies:
 
     rows: str
     row_schema: str | StructType
+    # The ids that occur more than once so far (``_key``), when they are known and few.
+    repeated: DataFrame | None = None
 
     def __init__(self, root: str, rates: DataFrame):
         self.root, self.rates = root.rstrip("/"), rates
@@ -79,6 +81,8 @@ class FirstCopies:
         """The first copies of batch ``batch_id`` whose ids earlier batches had,
         with the line that was ``loaded`` before."""
         copies = self.table(spark, "first_copies", COPY_DDL, batch_id)
+        if self.repeated is not None:
+            copies = copies.join(self.repeated, F.col("txn_id").eqNullSafe(F.col("_key")), "left_semi")
         new = copies.where(F.col("batch") == batch_id).select("txn_id", "line_no")
         earlier = copies.where(F.col("batch") < batch_id).select(F.col("txn_id").alias("_id"), F.col("line_no").alias("_line"))
         seen = new.join(earlier, new["txn_id"].eqNullSafe(earlier["_id"]))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.incremental import IncrementalFact
 from salesmart.plans.inputs import MartInputs
+from salesmart.streaming.ingest import FactTable
 from tests.compare import assert_same_rows
 
 DIMENSIONS = ("customers", "products", "exchange_rates", "country_region")
@@ -52,3 +53,21 @@ def test_growing_table(spark, sf0001, tmp_path):
         spark.catalog.clearCache()
         found = IncrementalFact(spark, f"{tmp_path}/raw", f"{tmp_path}/mart").run()
         assert_same_rows(found.toPandas(), MartInputs(spark, f"{tmp_path}/raw").fact.toPandas())
+
+
+def test_a_batch_reads_its_own_rows(spark, sf0001, tmp_path):
+    job = IncrementalFact(spark, sf0001, str(tmp_path), days_per_batch=60)
+    files = [{r[0] for r in rows.select(F.input_file_name()).distinct().collect()} for _, rows, _ in job.pending()]
+    assert len(files) > 1
+    assert sum(map(len, files)) == len(set.union(*files))
+
+
+def test_only_repeated_ids_are_looked_up(spark, sf0001, tmp_path, monkeypatch):
+    found = []
+    real = FactTable.find_seen
+    monkeypatch.setattr(FactTable, "find_seen", lambda self, *a: found.append(self.repeated) or real(self, *a))
+    job = IncrementalFact(spark, sf0001, str(tmp_path), days_per_batch=60)
+    assert_same_rows(job.run().toPandas(), MartInputs(spark, sf0001).fact.toPandas())
+    ids = MartInputs(spark, sf0001).repeated_ids[0].count()
+    assert found and all(repeated.count() == ids for repeated in found)
+    assert job.table.repeated is None
