@@ -33,13 +33,13 @@ def test_fact_plan(spark, sf001, monkeypatch):
     assert "isnull(_first" in plan
     assert "hashpartitioning(line_no" not in plan
     assert "Window" not in plan
-    # With too many repeated ids it is a partial hash aggregate plus a semi-join.
+    # With too many repeated ids the later lines are broadcast, and still no row is shuffled.
     monkeypatch.setattr(cleaning, "REPEATED_KEYS_LIMIT", 0)
     plan = _plan(MartInputs(spark, sf001).fact)
     assert not any(node in plan for node in PYTHON_NODES)
-    assert plan.count("BroadcastExchange") >= 2
-    assert "LeftSemi" in plan
-    assert "partial_min(line_no" in plan
+    assert plan.count("BroadcastExchange") >= 3
+    assert "LeftAnti" in plan
+    assert "hashpartitioning(line_no" not in plan
     assert "Window" not in plan
 
 

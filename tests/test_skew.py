@@ -77,7 +77,7 @@ def test_salted_lookup_equals_left_join(spark):
 
 
 def test_rows_stay_in_place_when_few_ids_repeat(spark, monkeypatch, capsys):
-    """Only the repeated ids are sent around; a shuffle does the same when they are many."""
+    """Only the repeated ids are sent around or, when they are many, the numbers of their later rows."""
     rows = [(line, None if line % 50 == 0 else f"t{line // 2 if line < 20 else line}") for line in range(200)]
     df = spark.createDataFrame(rows, "line long, id string")
     first = {}
@@ -90,3 +90,8 @@ def test_rows_stay_in_place_when_few_ids_repeat(spark, monkeypatch, capsys):
     monkeypatch.setattr(cleaning, "REPEATED_KEYS_LIMIT", 0)
     many = cleaning.keep_first_by_unique_order(df, "id", "line")
     assert sorted(r["line"] for r in many.collect()) == sorted(first.values())
+    many.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    monkeypatch.setattr(cleaning, "LATER_ROWS_LIMIT", 0)
+    most = cleaning.keep_first_by_unique_order(df, "id", "line")
+    assert sorted(r["line"] for r in most.collect()) == sorted(first.values())
