@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from salesmart.operators import restatement
-from salesmart.plans import jobs
+from salesmart.plans import catalog, jobs
 from salesmart.plans.inputs import MartInputs
 from salesmart.sources import raw as raw_source
 from salesmart.sources.outputs import read_outputs
@@ -113,3 +113,14 @@ def test_failed_report_write_is_retried(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "write_reports", flaky)
     _, tables = jobs.daily_refresh(spark, sf0001, str(tmp_path / "s"), str(tmp_path / "o"))
     assert len(calls) == 2 and tables["one"].count() == 3
+
+
+@pytest.mark.parametrize("query", [catalog.build_reports, catalog.report_insights])
+def test_reports_share_only_the_columns_they_use(spark, sf0001, monkeypatch, query):
+    shared = []
+    for module in (jobs, catalog):
+        real = module.materialize
+        monkeypatch.setattr(module, "materialize", lambda df, real=real: shared.append(df.columns) or real(df))
+    assert query(spark, sf0001).count() > 0
+    report = next(columns for columns in shared if "marketing_source" in columns)
+    assert "amount_usd" in report and not {"customer_id", "product_id", "signup_ts", "currency"} & set(report)
